@@ -160,3 +160,102 @@ def dim_bike(spark: SparkSession, source_dir: str, clock: Clock = now) -> DataFr
     from tripmart.operators.dimensions import dim_bike as build
 
     return build(read_table(spark, source_dir, "bike"), clock()).frame
+
+
+def lookup_bike_2020(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tripmart.operators.trips import lookup_bike
+
+    dims = star_dimensions(spark, source_dir)
+    return lookup_bike(read_table(spark, source_dir, "trips_2020"), dims.bike, key="bikeid").select("bikeid", "bike_id")
+
+
+def lookup_user_type_2020(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tripmart.operators.trips import lookup_user_type
+
+    dims = star_dimensions(spark, source_dir)
+    return lookup_user_type(read_table(spark, source_dir, "trips_2020"), dims.user_type, key="usertype").select(
+        "usertype", "user_type_id"
+    )
+
+
+def lookup_stations_2020(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tripmart.operators.trips import lookup_stations, normalize_trips
+
+    dims = star_dimensions(spark, source_dir)
+    return lookup_stations(normalize_trips(read_table(spark, source_dir, "trips_2020")), dims.station).select(
+        "start_station_nk", "end_station_nk", "start_station_id", "end_station_id"
+    )
+
+
+def lookup_dates_2020(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tripmart.operators.dimensions import date_dimension
+    from tripmart.operators.trips import lookup_dates, split_timestamps
+
+    df = split_timestamps(read_table(spark, source_dir, "trips_2020"))
+    return lookup_dates(df, date_dimension(spark)).select("starttime", "stoptime", "start_date", "stop_date")
+
+
+def lookup_times_2020(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tripmart.operators.dimensions import time_dimension
+    from tripmart.operators.trips import lookup_times, split_timestamps
+
+    df = split_timestamps(read_table(spark, source_dir, "trips_2020"))
+    return lookup_times(df, time_dimension(spark)).select("starttime", "stoptime", "start_time", "stop_time")
+
+
+def project_fact_2020(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Qualifying trips_2020 rows (not de-duplicated) after all lookups, as the eleven fact columns."""
+    from tripmart.operators.trips import filter_trips
+
+    dims = star_dimensions(spark, source_dir)
+    return trip_fact_rows(filter_trips(read_table(spark, source_dir, "trips_2020")), dims)
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tripmart.operators.checks import check_not_null as check
+
+    return check({
+        "user_type": (read_table(spark, source_dir, "user_type"), ["user_type_id"]),
+        "station": (read_table(spark, source_dir, "station"), ["station_id"]),
+        "bike": (read_table(spark, source_dir, "bike"), ["bike_id"]),
+    })
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tripmart.operators.checks import check_unique as check
+
+    ut = read_table(spark, source_dir, "user_type")
+    return check([
+        ("user_type", ut, "user_type_id"),
+        ("station", read_table(spark, source_dir, "station"), "station_id"),
+        ("bike", read_table(spark, source_dir, "bike"), "bike_id"),
+        ("user_type", ut, "user_type_name"),
+    ])
+
+
+def check_foreign_keys(spark: SparkSession, source_dir: str, clock: Clock = now) -> DataFrame:
+    """Orphan ids of both facts, built with ids as the warehouse builds them."""
+    from tripmart.operators.checks import check_foreign_keys as check, fact_foreign_keys
+
+    rows, dims = fact_and_dimensions(spark, source_dir, clock)
+    fact = number_trip_fact(rows, clock())
+    usage = number_bike_usage(reports.bike_usage(fact), clock())
+    return check(fact_foreign_keys(fact, usage, dims))
+
+
+def month_slice_read(spark: SparkSession, source_dir: str, year: str = "2020", month: str = "7") -> DataFrame:
+    """Write the trip fact partitioned by year and month text, then read one month back."""
+    from tripmart.session import new_work_dir
+    from tripmart.sources.partitioned import read_month, write_partitioned
+
+    path = new_work_dir(spark, "month-slice") + "/fact_trip_data"
+    write_partitioned(trip_fact(spark, source_dir), path, ("year", "month"))
+    return read_month(spark, path, FACT_SCHEMA_DDL, {"year": year, "month": month})
+
+
+# The trip fact's declared columns, used to read partitions back with text partition values.
+FACT_SCHEMA_DDL = (
+    "trip_id bigint, trip_duration int, start_date int, start_time int, stop_date int, stop_time int, "
+    "start_station_id bigint, end_station_id bigint, bike_id bigint, user_type_id bigint, year string, "
+    "month string, created_at timestamp_ntz"
+)

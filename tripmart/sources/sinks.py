@@ -1,0 +1,63 @@
+"""Loads that replace a table's content: full refresh, and reloads that cascade to facts.
+
+A replace is validated before the target is emptied: the frame is first
+checkpointed (computed in full into the reliable checkpoint folder), so a
+frame that fails to compute leaves the target as it was, and the write
+never reads the path it overwrites.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+from pyspark.errors import AnalysisException
+
+from tripmart.session import checkpoint_root
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` in full into the checkpoint folder and cut its lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def load_full_refresh(df: DataFrame, path: str, validated: bool = False) -> int:
+    """Replace the Parquet table at ``path`` with ``df``; return the rows written.
+
+    A rerun replaces rather than adds. ``validated`` says the frame is
+    already backed by a checkpoint and need not be materialized again.
+    """
+    fixed = df if validated else materialize(df)
+    rows = fixed.count()
+    fixed.write.mode("overwrite").parquet(path)
+    return rows
+
+
+def empty_table(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Replace the table at ``path`` with no rows of ``schema``."""
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+
+
+def load_cascade(
+    df: DataFrame, path: str, dependents: Sequence[tuple[str, StructType]], validated: bool = False
+) -> int:
+    """Reload a dimension: empty every dependent fact table, then replace the dimension.
+
+    The new ids restart at 1, so facts pointing at the old ids are
+    emptied first. Nothing is touched if ``df`` fails to compute.
+    """
+    fixed = df if validated else materialize(df)
+    for dep_path, schema in dependents:
+        empty_table(df.sparkSession, dep_path, schema)
+    return load_full_refresh(fixed, path, validated=True)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True if a Parquet table can be read at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
