@@ -74,3 +74,19 @@ def day_minutes(ts: Column | str) -> Column:
     """Minutes since midnight (0-1439) of a zone-free timestamp."""
     x = _col(ts)
     return (F.hour(x) * 60 + F.minute(x)).cast("int")
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-free timestamp, read from its fields.
+
+    Unlike a cast to a zoned timestamp, this never moves a wall-clock time
+    that falls in a daylight-saving gap of the session time zone.
+    """
+    x = _col(ts)
+    seconds = F.extract(F.lit("SECOND"), x)
+    return (
+        F.unix_date(x.cast("date")).cast("bigint") * F.lit(86_400_000_000)
+        + F.hour(x).cast("bigint") * F.lit(3_600_000_000)
+        + F.minute(x).cast("bigint") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("bigint")
+    )

@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.parsing import int32_from_text, local_timestamp_from_text
+from tripmart.functions.parsing import epoch_micros, int32_from_text, local_timestamp_from_text
 from tripmart.operators.dimensions import BROADCAST_ROWS
 from tripmart.operators.trips import (
     StarDimensions,
@@ -93,7 +93,7 @@ def duration_mismatch(files: Mapping[str, DataFrame], tolerance_seconds: float =
     d = int32_from_text("tripduration")
     s = local_timestamp_from_text("starttime")
     e = local_timestamp_from_text("stoptime")
-    gap = (F.timestamp_diff("MICROSECOND", s, e) / F.lit(1_000_000.0)).cast("double")
+    gap = ((epoch_micros(e) - epoch_micros(s)) / F.lit(1_000_000.0)).cast("double")
     return (
         t.select("source_file", "tripduration", "starttime", "stoptime", d.alias("__d"), gap.alias("gap_seconds"))
         .where(F.col("__d").isNotNull() & F.col("gap_seconds").isNotNull())
