@@ -64,40 +64,70 @@ class ForeignKey:
     fact: DataFrame
     fk_column: str
     row_id: str
+    parent_name: str
     parent: DataFrame
     parent_key: str
     parent_rows: int | None = None
 
 
 def check_foreign_keys(rules: Sequence[ForeignKey]) -> DataFrame:
-    """fact_table, fk_column, fk_value, row_id for every non-NULL id with no parent."""
+    """fact_table, fk_column, fk_value, row_id for every non-NULL id with no parent.
+
+    Each fact is read once: its id columns are unpivoted into (column,
+    value, parent) rows and anti-joined in one go against the tagged keys
+    of all parents. Parents of known small size are broadcast together; a
+    large parent is checked with its own shuffled anti-join.
+    """
+    small = [r for r in rules if r.parent_rows is not None and r.parent_rows <= BROADCAST_ROWS]
+    large = [r for r in rules if r not in small]
     parts = []
-    for r in rules:
-        ids = r.fact.where(F.col(r.fk_column).isNotNull()).select(
-            F.lit(r.fact_table).alias("fact_table"), F.lit(r.fk_column).alias("fk_column"),
-            F.col(r.fk_column).cast("bigint").alias("fk_value"), F.col(r.row_id).cast("bigint").alias("row_id"),
-        )
-        parent = r.parent.select(F.col(r.parent_key).cast("bigint").alias("__pk"))
-        if r.parent_rows is not None and r.parent_rows <= BROADCAST_ROWS:
-            parent = F.broadcast(parent)
-        parts.append(ids.join(parent, F.col("fk_value") == F.col("__pk"), "left_anti"))
+    for group, broadcast in ((small, True), *(([r], False) for r in large)):
+        if group:
+            parts += _orphans(group, broadcast)
     return _union(parts)
 
 
+def _orphans(rules: Sequence[ForeignKey], broadcast: bool) -> list[DataFrame]:
+    parents = {}
+    for r in rules:
+        parents.setdefault(r.parent_name, r.parent.select(
+            F.lit(r.parent_name).alias("__p"), F.col(r.parent_key).cast("bigint").alias("__k")))
+    keys = _union(list(parents.values()))
+    if broadcast:
+        keys = F.broadcast(keys)
+    by_fact: dict[str, list[ForeignKey]] = {}
+    for r in rules:
+        by_fact.setdefault(r.fact_table, []).append(r)
+    out = []
+    for fact_table, fks in by_fact.items():
+        ids = F.array(*[
+            F.struct(F.lit(r.fk_column).alias("fk_column"), F.col(r.fk_column).cast("bigint").alias("fk_value"),
+                     F.lit(r.parent_name).alias("parent"))
+            for r in fks
+        ])
+        rows = fks[0].fact.select(F.explode(ids).alias("f"), F.col(fks[0].row_id).cast("bigint").alias("row_id"))
+        rows = rows.select(F.lit(fact_table).alias("fact_table"), "f.fk_column", "f.fk_value", "f.parent", "row_id")
+        rows = rows.where(F.col("fk_value").isNotNull())
+        cond = (F.col("parent") == F.col("__p")) & (F.col("fk_value") == F.col("__k"))
+        out.append(rows.join(keys, cond, "left_anti").select("fact_table", "fk_column", "fk_value", "row_id"))
+    return out
+
+
 def fact_foreign_keys(fact: DataFrame | None, usage: DataFrame | None, dims) -> list[ForeignKey]:
     """The nine foreign keys of fact_trip_data and fact_bike_usage against the star's dimensions."""
+    st, bk, ut = dims.station, dims.bike, dims.user_type
     rules = []
     if fact is not None:
         rules += [
-            ForeignKey("fact_trip_data", fact, "start_station_id", "trip_id", dims.station.frame, "station_id", dims.station.rows),
-            ForeignKey("fact_trip_data", fact, "end_station_id", "trip_id", dims.station.frame, "station_id", dims.station.rows),
-            ForeignKey("fact_trip_data", fact, "bike_id", "trip_id", dims.bike.frame, "bike_id", dims.bike.rows),
-            ForeignKey("fact_trip_data", fact, "user_type_id", "trip_id", dims.user_type.frame, "user_type_id", dims.user_type.rows),
-            ForeignKey("fact_trip_data", fact, "start_date", "trip_id", dims.dates, "date_id", 0),
-            ForeignKey("fact_trip_data", fact, "stop_date", "trip_id", dims.dates, "date_id", 0),
-            ForeignKey("fact_trip_data", fact, "start_time", "trip_id", dims.times, "time_id", 0),
-            ForeignKey("fact_trip_data", fact, "stop_time", "trip_id", dims.times, "time_id", 0),
+            ForeignKey("fact_trip_data", fact, "start_station_id", "trip_id", "dim_station", st.frame, "station_id", st.rows),
+            ForeignKey("fact_trip_data", fact, "end_station_id", "trip_id", "dim_station", st.frame, "station_id", st.rows),
+            ForeignKey("fact_trip_data", fact, "bike_id", "trip_id", "dim_bike", bk.frame, "bike_id", bk.rows),
+            ForeignKey("fact_trip_data", fact, "user_type_id", "trip_id", "dim_user_type", ut.frame, "user_type_id", ut.rows),
+            ForeignKey("fact_trip_data", fact, "start_date", "trip_id", "dim_date", dims.dates, "date_id", 0),
+            ForeignKey("fact_trip_data", fact, "stop_date", "trip_id", "dim_date", dims.dates, "date_id", 0),
+            ForeignKey("fact_trip_data", fact, "start_time", "trip_id", "dim_time", dims.times, "time_id", 0),
+            ForeignKey("fact_trip_data", fact, "stop_time", "trip_id", "dim_time", dims.times, "time_id", 0),
         ]
     if usage is not None:
-        rules.append(ForeignKey("fact_bike_usage", usage, "bike_id", "usage_id", dims.bike.frame, "bike_id", dims.bike.rows))
+        rules.append(ForeignKey("fact_bike_usage", usage, "bike_id", "usage_id", "dim_bike", bk.frame, "bike_id", bk.rows))
     return rules

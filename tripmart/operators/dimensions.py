@@ -43,16 +43,29 @@ class Dimension:
 
 def natural_key_stats(source: DataFrame, key: str) -> dict[str, int]:
     """Rows, NULL keys, repeated key values and keys outside 32 bits, in one job."""
-    k = F.col(key)
-    per_key = source.groupBy(k.alias("k")).agg(F.count(F.lit(1)).alias("c"))
-    in_range = F.col("k").try_cast("int").isNotNull()
-    row = per_key.agg(
+    return natural_key_stats_many({"t": (source, key)})["t"]
+
+
+def natural_key_stats_many(tables: dict[str, tuple[DataFrame, str]]) -> dict[str, dict[str, int]]:
+    """``natural_key_stats`` of several tables from one job over their union."""
+    parts = [
+        df.select(F.lit(name).alias("t"), F.col(key).cast("decimal(38,0)").alias("k"))
+        for name, (df, key) in tables.items()
+    ]
+    keys = parts[0]
+    for p in parts[1:]:
+        keys = keys.unionByName(p)
+    per_key = keys.groupBy("t", "k").agg(F.count(F.lit(1)).alias("c"))
+    in_range = F.col("k").between(-(2**31), 2**31 - 1)
+    rows = per_key.groupBy("t").agg(
         F.coalesce(F.sum("c"), F.lit(0)).alias("rows"),
         F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("c"))), F.lit(0)).alias("null_keys"),
         F.count_if(F.col("k").isNotNull() & (F.col("c") > 1)).alias("repeated_keys"),
         F.count_if(F.col("k").isNotNull() & ~in_range).alias("out_of_range_keys"),
-    ).first()
-    return {k2: int(v) for k2, v in row.asDict().items()}
+    ).collect()
+    found = {r["t"]: {k: int(v) for k, v in r.asDict().items() if k != "t"} for r in rows}
+    empty = {"rows": 0, "null_keys": 0, "repeated_keys": 0, "out_of_range_keys": 0}
+    return {name: found.get(name, dict(empty)) for name in tables}
 
 
 def build_dimension(
@@ -63,6 +76,7 @@ def build_dimension(
     attributes: Sequence[str],
     load_time: datetime | None,
     table_name: str,
+    stats: dict[str, int] | None = None,
 ) -> Dimension:
     """Validate the natural key, then number rows by it and stamp the load time.
 
@@ -70,7 +84,7 @@ def build_dimension(
     values, NULLs, blanks and case. Raises ``KeyViolation`` if a key is
     NULL, repeated or beyond 32 bits.
     """
-    stats = natural_key_stats(source, source_key)
+    stats = stats or natural_key_stats(source, source_key)
     bad = {k: v for k, v in stats.items() if k != "rows" and v}
     if bad:
         raise KeyViolation(f"{table_name}.{source_key}: {bad}")
@@ -81,20 +95,34 @@ def build_dimension(
     return Dimension(numbered, stats["rows"], id_col, nk_col)
 
 
+# Per loaded dimension: source key, natural key, surrogate id and attributes.
+LOADED_DIMENSIONS = {
+    "user_type": ("user_type_id", "user_type_nk", "user_type_id", ("user_type_name",)),
+    "station": ("station_id", "station_nk", "station_id", ("station_name", "latitude", "longitude")),
+    "bike": ("bike_id", "bike_nk", "bike_id", ("type", "model", "purchase_date")),
+}
+
+
+def build_loaded_dimensions(sources: dict[str, DataFrame], load_time: datetime | None) -> dict[str, Dimension]:
+    """Validate the natural keys of several source tables in one job, then build their dimensions."""
+    stats = natural_key_stats_many({n: (df, LOADED_DIMENSIONS[n][0]) for n, df in sources.items()})
+    out = {}
+    for name, df in sources.items():
+        source_key, nk, id_col, attrs = LOADED_DIMENSIONS[name]
+        out[name] = build_dimension(df, source_key, nk, id_col, attrs, load_time, name, stats[name])
+    return out
+
+
 def dim_user_type(source: DataFrame, load_time: datetime | None) -> Dimension:
-    return build_dimension(source, "user_type_id", "user_type_nk", "user_type_id", ["user_type_name"], load_time, "user_type")
+    return build_loaded_dimensions({"user_type": source}, load_time)["user_type"]
 
 
 def dim_station(source: DataFrame, load_time: datetime | None) -> Dimension:
-    return build_dimension(
-        source, "station_id", "station_nk", "station_id", ["station_name", "latitude", "longitude"], load_time, "station"
-    )
+    return build_loaded_dimensions({"station": source}, load_time)["station"]
 
 
 def dim_bike(source: DataFrame, load_time: datetime | None) -> Dimension:
-    return build_dimension(
-        source, "bike_id", "bike_nk", "bike_id", ["type", "model", "purchase_date"], load_time, "bike"
-    )
+    return build_loaded_dimensions({"bike": source}, load_time)["bike"]
 
 
 def date_dimension(spark: SparkSession, first: date = CALENDAR_FIRST, last: date = CALENDAR_LAST) -> DataFrame:

@@ -19,10 +19,8 @@ from pyspark.sql import functions as F
 from tripmart.functions.parsing import int32_from_text, local_timestamp_from_text, minute_code
 from tripmart.operators.dimensions import (
     Dimension,
+    build_loaded_dimensions,
     date_dimension,
-    dim_bike,
-    dim_station,
-    dim_user_type,
     lookup,
     time_dimension,
 )
@@ -187,11 +185,12 @@ def build_dimensions(
     dates: DataFrame | None = None,
     times: DataFrame | None = None,
 ) -> StarDimensions:
-    """Build (and validate) the three loaded dimensions; generate the calendar and clock."""
+    """Build (and validate, in one job) the three loaded dimensions; generate the calendar and clock."""
+    loaded = build_loaded_dimensions({"user_type": user_type, "station": station, "bike": bike}, load_time)
     return StarDimensions(
-        dim_user_type(user_type, load_time),
-        dim_station(station, load_time),
-        dim_bike(bike, load_time),
+        loaded["user_type"],
+        loaded["station"],
+        loaded["bike"],
         dates if dates is not None else date_dimension(spark),
         times if times is not None else time_dimension(spark),
     )

@@ -19,7 +19,9 @@ from pyspark.sql.types import (
 )
 
 from tripmart.operators.checks import ForeignKeyViolation, check_foreign_keys, fact_foreign_keys
-from tripmart.operators.dimensions import date_dimension, time_dimension
+from tripmart.operators.dimensions import (
+    LOADED_DIMENSIONS, Dimension, build_dimension, date_dimension, natural_key_stats_many, time_dimension,
+)
 from tripmart.operators.schema import stamp_ingest_time
 from tripmart.operators.trips import (
     StarDimensions, combine_trips, bike_usage_rows, number_bike_usage, number_trip_fact,
@@ -27,7 +29,7 @@ from tripmart.operators.trips import (
 )
 from tripmart.session import new_work_dir, now
 from tripmart.sources.audit import AuditLog
-from tripmart.sources.sinks import load_cascade, load_full_refresh, materialize, table_exists
+from tripmart.sources.sinks import empty_table, load_cascade, load_full_refresh, materialize, table_exists
 from tripmart.sources.tables import INPUT_TABLES, read_table
 
 Clock = Callable[[], object]
@@ -93,16 +95,19 @@ def staging_refresh(
     Returns table_name, row_count and column_count per staging table.
     """
     frames = {}
-    for name, extract in extractors.items():
-        with audit.step("staging", "extraction", SOURCE_LABELS.get(name, "source_db"), name):
-            frames[name] = extract()
     report = []
-    for name, df in frames.items():
-        target = STAGING_TABLES.get(name, name)
-        with audit.step("staging", "load", SOURCE_LABELS.get(name, "source_db"), target):
-            stamped = stamp_ingest_time(df, clock())
-            rows = load_full_refresh(stamped, layout.staging(target))
-        report.append((target, rows, len(stamped.columns)))
+    try:
+        for name, extract in extractors.items():
+            with audit.step("staging", "extraction", SOURCE_LABELS.get(name, "source_db"), name):
+                frames[name] = extract()
+        for name, df in frames.items():
+            target = STAGING_TABLES.get(name, name)
+            with audit.step("staging", "load", SOURCE_LABELS.get(name, "source_db"), target):
+                stamped = stamp_ingest_time(df, clock())
+                rows = load_full_refresh(stamped, layout.staging(target))
+            report.append((target, rows, len(stamped.columns)))
+    finally:
+        audit.flush()
     return spark.createDataFrame(report, "table_name string, row_count bigint, column_count int")
 
 
@@ -112,7 +117,7 @@ def ensure_calendar(spark: SparkSession, layout: WarehouseLayout) -> tuple[DataF
     for name, build in (("dim_date", date_dimension), ("dim_time", time_dimension)):
         path = layout.warehouse(name)
         if not table_exists(spark, path):
-            load_full_refresh(build(spark), path)
+            build(spark).write.mode("overwrite").parquet(path)
         out.append(spark.read.parquet(path))
     return out[0], out[1]
 
@@ -124,6 +129,13 @@ def warehouse_refresh(
 
     Returns table_name and row_count per table written.
     """
+    try:
+        return _rebuild_warehouse(spark, layout, audit, clock)
+    finally:
+        audit.flush()
+
+
+def _rebuild_warehouse(spark: SparkSession, layout: WarehouseLayout, audit: AuditLog, clock: Clock) -> DataFrame:
     dates, times = ensure_calendar(spark, layout)
     src = {}
     for name in ("user_type", "station", "bike"):
@@ -134,10 +146,13 @@ def warehouse_refresh(
             [spark.read.parquet(layout.staging(STAGING_TABLES[f])) for f in ("trips_2019", "trips_2020")]
         )
     load_time = clock()
+    stats = natural_key_stats_many({n: (src[n], LOADED_DIMENSIONS[n][0]) for n in src})
     dims = {}
-    for name, dim_name in (("user_type", "dim_user_type"), ("station", "dim_station"), ("bike", "dim_bike")):
-        with audit.step("warehouse", "transform", "staging", dim_name):
-            dims[dim_name] = _build_one(name, src[name], load_time)
+    for name in ("user_type", "station", "bike"):
+        with audit.step("warehouse", "transform", "staging", f"dim_{name}"):
+            source_key, nk, id_col, attrs = LOADED_DIMENSIONS[name]
+            built = build_dimension(src[name], source_key, nk, id_col, attrs, load_time, name, stats[name])
+            dims[f"dim_{name}"] = Dimension(materialize(built.frame), built.rows, id_col, nk)
     star = StarDimensions(dims["dim_user_type"], dims["dim_station"], dims["dim_bike"], dates, times)
     with audit.step("warehouse", "transform", "staging", "fact_trip_data"):
         fact = number_trip_fact(trip_fact_rows(combined, star), load_time)
@@ -145,16 +160,18 @@ def warehouse_refresh(
     with audit.step("warehouse", "transform", "warehouse", "fact_bike_usage"):
         usage = number_bike_usage(bike_usage_rows(fact), load_time)
         _raise_on_orphans(check_foreign_keys(fact_foreign_keys(None, usage, star)))
-    facts = [(layout.warehouse("fact_trip_data"), FACT_TRIP_SCHEMA),
-             (layout.warehouse("fact_bike_usage"), FACT_USAGE_SCHEMA)]
+    # Every dimension is replaced, so the facts that reference them are emptied once, first.
+    for path, schema in ((layout.warehouse("fact_trip_data"), FACT_TRIP_SCHEMA),
+                         (layout.warehouse("fact_bike_usage"), FACT_USAGE_SCHEMA)):
+        empty_table(spark, path, schema)
     report = []
     for dim_name, dim in dims.items():
         with audit.step("warehouse", "load", "staging", dim_name):
-            report.append((dim_name, load_cascade(dim.frame, layout.warehouse(dim_name), facts)))
+            report.append((dim_name, load_full_refresh(dim.frame, layout.warehouse(dim_name), validated=True)))
     with audit.step("warehouse", "load", "staging", "fact_trip_data"):
-        report.append(("fact_trip_data", load_full_refresh(fact, layout.warehouse("fact_trip_data"))))
+        report.append(("fact_trip_data", load_full_refresh(fact, layout.warehouse("fact_trip_data"), validated=True)))
     with audit.step("warehouse", "load", "warehouse", "fact_bike_usage"):
-        report.append(("fact_bike_usage", load_full_refresh(usage, layout.warehouse("fact_bike_usage"))))
+        report.append(("fact_bike_usage", load_full_refresh(usage, layout.warehouse("fact_bike_usage"), validated=True)))
     return spark.createDataFrame(report, "table_name string, row_count bigint")
 
 
@@ -185,7 +202,7 @@ def full_refresh(
 
 def _fresh(spark: SparkSession, label: str) -> tuple[WarehouseLayout, AuditLog]:
     layout = WarehouseLayout(new_work_dir(spark, label))
-    return layout, AuditLog(spark, layout.audit)
+    return layout, AuditLog(spark, layout.audit, buffered=True)
 
 
 def run_staging_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

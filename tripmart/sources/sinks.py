@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
@@ -30,9 +31,9 @@ def load_full_refresh(df: DataFrame, path: str, validated: bool = False) -> int:
     already backed by a checkpoint and need not be materialized again.
     """
     fixed = df if validated else materialize(df)
-    rows = fixed.count()
-    fixed.write.mode("overwrite").parquet(path)
-    return rows
+    written = Observation("rows written")
+    fixed.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return int(written.get["rows"])
 
 
 def empty_table(spark: SparkSession, path: str, schema: StructType) -> None:
