@@ -27,6 +27,7 @@ CASES = [
     ("dim_user_type", S.DIM_USER_TYPE),
     ("dim_station", S.DIM_STATION),
     ("dim_bike", S.DIM_BIKE),
+    ("bike_monthly_usage", S.BIKE_MONTHLY_USAGE),
 ]
 
 

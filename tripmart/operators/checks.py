@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.dimensions import BROADCAST_ROWS
+from tripmart.operators.dimensions import BROADCAST_ROWS, CALENDAR_DAYS, CLOCK_MINUTES
 
 
 class ForeignKeyViolation(ValueError):
@@ -123,10 +123,10 @@ def fact_foreign_keys(fact: DataFrame | None, usage: DataFrame | None, dims) ->
             ForeignKey("fact_trip_data", fact, "end_station_id", "trip_id", "dim_station", st.frame, "station_id", st.rows),
             ForeignKey("fact_trip_data", fact, "bike_id", "trip_id", "dim_bike", bk.frame, "bike_id", bk.rows),
             ForeignKey("fact_trip_data", fact, "user_type_id", "trip_id", "dim_user_type", ut.frame, "user_type_id", ut.rows),
-            ForeignKey("fact_trip_data", fact, "start_date", "trip_id", "dim_date", dims.dates, "date_id", 0),
-            ForeignKey("fact_trip_data", fact, "stop_date", "trip_id", "dim_date", dims.dates, "date_id", 0),
-            ForeignKey("fact_trip_data", fact, "start_time", "trip_id", "dim_time", dims.times, "time_id", 0),
-            ForeignKey("fact_trip_data", fact, "stop_time", "trip_id", "dim_time", dims.times, "time_id", 0),
+            ForeignKey("fact_trip_data", fact, "start_date", "trip_id", "dim_date", dims.dates, "date_id", CALENDAR_DAYS),
+            ForeignKey("fact_trip_data", fact, "stop_date", "trip_id", "dim_date", dims.dates, "date_id", CALENDAR_DAYS),
+            ForeignKey("fact_trip_data", fact, "start_time", "trip_id", "dim_time", dims.times, "time_id", CLOCK_MINUTES),
+            ForeignKey("fact_trip_data", fact, "stop_time", "trip_id", "dim_time", dims.times, "time_id", CLOCK_MINUTES),
         ]
     if usage is not None:
         rules.append(ForeignKey("fact_bike_usage", usage, "bike_id", "usage_id", "dim_bike", bk.frame, "bike_id", bk.rows))

@@ -23,6 +23,10 @@ from tripmart.operators.schema import timestamp_literal
 CALENDAR_FIRST = date(1998, 1, 1)
 CALENDAR_LAST = date(2077, 12, 31)
 
+# Rows of the generated calendar and clock.
+CALENDAR_DAYS = (CALENDAR_LAST - CALENDAR_FIRST).days + 1
+CLOCK_MINUTES = 1440
+
 # Dimensions with at most this many rows are broadcast to lookups.
 BROADCAST_ROWS = 2_000_000
 
@@ -134,7 +138,7 @@ def date_dimension(spark: SparkSession, first: date = CALENDAR_FIRST, last: date
 
 def time_dimension(spark: SparkSession) -> DataFrame:
     """One row per minute of the day (1,440), with 8 clock attributes."""
-    return spark.range(1440).select(*time_attributes(F.col("id")))
+    return spark.range(CLOCK_MINUTES).select(*time_attributes(F.col("id")))
 
 
 def lookup(

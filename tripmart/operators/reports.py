@@ -270,3 +270,14 @@ def distinct_bikes_approx(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
 def bike_usage(fact: DataFrame) -> DataFrame:
     """Trips and seconds ridden per bike id, all NULL ids forming one group."""
     return fact.groupBy("bike_id").agg(*_duration_measures(mean=False))
+
+
+def bike_monthly_usage(fact: DataFrame) -> DataFrame:
+    """Trips and seconds ridden per bike and start month (yyyymm), to follow wear over time.
+
+    Trips with a NULL bike id or start date are left out."""
+    return (
+        fact.where(F.col("bike_id").isNotNull() & F.col("start_date").isNotNull())
+        .groupBy("bike_id", F.floor(F.col("start_date") / 100).cast("int").alias("start_month"))
+        .agg(*_duration_measures(mean=False))
+    )

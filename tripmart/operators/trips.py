@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.parsing import int32_from_text, local_timestamp_from_text, minute_code
 from tripmart.operators.dimensions import (
+    CALENDAR_DAYS,
+    CLOCK_MINUTES,
     Dimension,
     build_loaded_dimensions,
     date_dimension,
@@ -119,22 +121,17 @@ def lookup_dates(df: DataFrame, dates: DataFrame, columns: Sequence[str] = ("sta
 
     A date outside the calendar, or NULL, gives NULL. The calendar is a
     fixed, bounded table and is broadcast."""
-    side = dates.select("date_actual", "date_id")
     for c in columns:
-        df = lookup(df.withColumnRenamed(c, f"__tm_{c}"), F.col(f"__tm_{c}"), side, "date_actual", "date_id", c, 0)
-        df = df.drop(f"__tm_{c}")
+        df = df.withColumnRenamed(c, f"__tm_{c}")
+        df = lookup(df, F.col(f"__tm_{c}"), dates, "date_actual", "date_id", c, CALENDAR_DAYS).drop(f"__tm_{c}")
     return df
 
 
 def lookup_times(df: DataFrame, times: DataFrame, columns: Sequence[str] = ("start_time", "stop_time")) -> DataFrame:
     """Replace each hhmm code by the clock's ``time_id``; codes with no clock row give NULL."""
-    side = times.select("time_id")
     for c in columns:
-        df = lookup(
-            df.withColumnRenamed(c, f"__tm_{c}"), F.col(f"__tm_{c}"), side.withColumn("v", F.col("time_id")),
-            "time_id", "v", c, 0,
-        )
-        df = df.drop(f"__tm_{c}")
+        df = df.withColumnRenamed(c, f"__tm_{c}")
+        df = lookup(df, F.col(f"__tm_{c}"), times, "time_id", "time_id", c, CLOCK_MINUTES).drop(f"__tm_{c}")
     return df
 
 

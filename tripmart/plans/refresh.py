@@ -20,7 +20,8 @@ from pyspark.sql.types import (
 
 from tripmart.operators.checks import ForeignKeyViolation, check_foreign_keys, fact_foreign_keys
 from tripmart.operators.dimensions import (
-    LOADED_DIMENSIONS, Dimension, build_dimension, date_dimension, natural_key_stats_many, time_dimension,
+    LOADED_DIMENSIONS, Dimension, build_dimension, build_loaded_dimensions, date_dimension, natural_key_stats_many,
+    time_dimension,
 )
 from tripmart.operators.schema import stamp_ingest_time
 from tripmart.operators.trips import (
@@ -175,13 +176,6 @@ def _rebuild_warehouse(spark: SparkSession, layout: WarehouseLayout, audit: Audi
     return spark.createDataFrame(report, "table_name string, row_count bigint")
 
 
-def _build_one(name: str, source: DataFrame, load_time):
-    from tripmart.operators import dimensions
-
-    builder = {"user_type": dimensions.dim_user_type, "station": dimensions.dim_station, "bike": dimensions.dim_bike}
-    return builder[name](source, load_time)
-
-
 def _raise_on_orphans(violations: DataFrame) -> None:
     found = violations.limit(5).collect()
     if found:
@@ -234,7 +228,7 @@ def reload_dimension(
     spark: SparkSession, layout: WarehouseLayout, audit: AuditLog, name: str, source: DataFrame, clock: Clock = now
 ) -> int:
     """Reload one loaded dimension from ``source``: ids restart at 1 and the facts are emptied."""
-    dim = _build_one(name, source, clock())
+    dim = build_loaded_dimensions({name: source}, clock())[name]
     facts = [(layout.warehouse("fact_trip_data"), FACT_TRIP_SCHEMA),
              (layout.warehouse("fact_bike_usage"), FACT_USAGE_SCHEMA)]
     with audit.step("warehouse", "load", "staging", f"dim_{name}"):

@@ -259,3 +259,8 @@ FACT_SCHEMA_DDL = (
     "start_station_id bigint, end_station_id bigint, bike_id bigint, user_type_id bigint, year string, "
     "month string, created_at timestamp_ntz"
 )
+
+
+def bike_monthly_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    fact, _ = fact_and_dimensions(spark, source_dir)
+    return reports.bike_monthly_usage(fact)

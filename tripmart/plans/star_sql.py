@@ -179,3 +179,8 @@ GROUP BY 1, 2, 3"""
 DIM_USER_TYPE = f"WITH {DIMENSIONS} SELECT * FROM dim_user_type"
 DIM_STATION = f"WITH {DIMENSIONS} SELECT * FROM dim_station"
 DIM_BIKE = f"WITH {DIMENSIONS} SELECT * FROM dim_bike"
+
+BIKE_MONTHLY_USAGE = TRIP_FACT_ROWS + """
+SELECT bike_id, CAST(start_date // 100 AS INTEGER) AS start_month, CAST(count(*) AS BIGINT) AS trip_count,
+       CAST(sum(trip_duration) AS BIGINT) AS total_duration
+FROM fact WHERE bike_id IS NOT NULL AND start_date IS NOT NULL GROUP BY 1, 2"""
