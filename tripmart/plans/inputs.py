@@ -12,7 +12,8 @@ from tripmart.operators.schema import ColumnSpec, apply_column_defaults, conform
 from tripmart.operators.keys import with_dense_ids
 from tripmart.operators.trips import filter_trips, normalize_trips, split_timestamps
 from tripmart.plans.star import Clock, combined_trips as _combined, star_dimensions
-from tripmart.session import now
+from tripmart.session import new_work_dir, now
+from tripmart.sources.sinks import load_full_refresh
 from tripmart.sources.tables import INPUT_TABLES, read_table, read_trip_files
 
 
@@ -121,8 +122,14 @@ def scan_columns(spark: SparkSession, source_dir: str, table: str = "station",
     return read_table(spark, source_dir, table).select(*columns)
 
 
-def quarantine_bad_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.quarantine_bad_trips(read_trip_files(spark, source_dir))
+def quarantine_bad_trips(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Write every broken rule of every raw trip row to a quarantine table and return it.
+
+    ``target`` defaults to a fresh folder under the checkpoint root."""
+    path = target or new_work_dir(spark, "quarantine") + "/quarantine_trips"
+    rows = quality.quarantine_bad_trips(read_trip_files(spark, source_dir))
+    load_full_refresh(rows, path, validated=target is None)
+    return spark.read.parquet(path)
 
 
 def duplicate_trip_report(spark: SparkSession, source_dir: str) -> DataFrame:
