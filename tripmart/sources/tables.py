@@ -42,13 +42,30 @@ SHARED_TRIP_COLUMNS = tuple(c for c in TRIP_COLUMNS if c != "postal_code")
 FILE_YEARS = {"trips_2019": 2019, "trips_2020": 2020}
 
 
+# The declared layout of each input. Reading with it skips a schema-inference
+# job per table and rejects a file whose columns have other types.
+INPUT_SCHEMAS = {
+    "user_type": "user_type_id bigint, user_type_name string",
+    "station": "station_id bigint, station_name string, latitude double, longitude double",
+    "bike": "bike_id bigint, type string, model string, purchase_date date",
+    "trips_2019": ", ".join(f"{c} string" for c in SHARED_TRIP_COLUMNS),
+    "trips_2020": ", ".join(f"{c} string" for c in TRIP_COLUMNS),
+}
+
+
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one input table stored as ``<source_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(source_dir, name))
+def read_table(spark: SparkSession, source_dir: str, name: str, declared: bool = True) -> DataFrame:
+    """Read one input table stored as ``<source_dir>/<name>.parquet``.
+
+    Known inputs are read with their declared layout unless ``declared`` is
+    False, in which case the file's own schema is used."""
+    reader = spark.read
+    if declared and name in INPUT_SCHEMAS:
+        reader = reader.schema(INPUT_SCHEMAS[name])
+    return reader.parquet(table_path(source_dir, name))
 
 
 def align_trip_columns(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
