@@ -76,8 +76,43 @@ def _content_counts(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias(name))
 
 
+def _first_copies(touched: DataFrame, buckets: int) -> DataFrame:
+    """Trip ids of the first ``__drop`` copies of each content in ``touched``.
+
+    Copies of one content are spread over ``buckets`` buckets by trip id;
+    each bucket is ranked on its own and the per-bucket counts (one row per
+    content and bucket) give each bucket's offset, so even a content with a
+    third of all rows is ranked by many tasks.
+    """
+    b = touched.withColumn("__b", F.pmod(F.col("trip_id"), F.lit(buckets)))
+    local = F.row_number().over(Window.partitionBy("__key", "__b").orderBy("trip_id"))
+    ranked = b.withColumn("__local", local)
+    sizes = b.groupBy("__key", "__b").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy("__key").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        F.col("__key").alias("__okey"), F.col("__b").alias("__ob"), F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off")
+    )
+    joined = ranked.join(offsets, F.col("__key").eqNullSafe(F.col("__okey")) & (F.col("__b") == F.col("__ob")))
+    return joined.where(F.col("__off") + F.col("__local") <= F.col("__drop")).select(F.col("trip_id").alias("__tid"))
+
+
+def _expand_copies(positive: DataFrame, chunk: int = 100_000) -> DataFrame:
+    """One row per added copy: ``__delta`` copies of each content.
+
+    A large count is first cut into chunks that are spread over tasks, and
+    each chunk is expanded where it lands, so no task makes all copies of
+    one content."""
+    chunks = positive.select(
+        *FACT_COLUMNS, "__delta",
+        F.explode(F.sequence(F.lit(0), F.floor((F.col("__delta") - 1) / chunk).cast("int"))).alias("__chunk"),
+    ).repartition("__chunk", *FACT_COLUMNS)
+    size = F.least(F.lit(chunk), F.col("__delta") - F.col("__chunk") * chunk).cast("int")
+    return chunks.select(*FACT_COLUMNS, F.explode(F.sequence(F.lit(1), size)).alias("__copy")).drop("__copy")
+
+
 def merge_trip_file(
-    fact: DataFrame, previous: DataFrame, delivered: DataFrame, dims: StarDimensions, load_time: datetime
+    fact: DataFrame, previous: DataFrame, delivered: DataFrame, dims: StarDimensions, load_time: datetime,
+    buckets: int = 64,
 ) -> DataFrame:
     """Apply a re-delivered trip file to the trip fact without a reload.
 
@@ -85,7 +120,7 @@ def merge_trip_file(
     ``delivered`` the new copy, both stamped. Each turns into fact rows the
     way the full build does (qualifying rows, distinct within the file,
     looked up). Per fact content, the difference in copies is applied:
-    surplus old copies are removed (highest trip ids first), new copies are
+    surplus old copies are removed (which of the identical copies is open), new copies are
     appended with ids after the current maximum. Untouched rows keep their
     ids and stamps.
     """
@@ -99,16 +134,15 @@ def merge_trip_file(
     delta = materialize(delta)
 
     removals = delta.where(F.col("__delta") < 0)
-    keyed = fact.withColumn("__key", F.struct(*[F.col(c) for c in FACT_COLUMNS]))
-    rem = removals.select(F.struct(*[F.col(c) for c in FACT_COLUMNS]).alias("__rkey"), (-F.col("__delta")).alias("__drop"))
-    touched = keyed.join(rem, F.col("__key").eqNullSafe(F.col("__rkey")), "inner")
-    order = Window.partitionBy("__key").orderBy(F.desc("trip_id"))
-    dropped = touched.withColumn("__rn", F.row_number().over(order)).where(F.col("__rn") <= F.col("__drop"))
-    kept = fact.join(dropped.select(F.col("trip_id").alias("__tid")), F.col("trip_id") == F.col("__tid"), "left_anti")
-
-    additions = delta.where(F.col("__delta") > 0).select(
-        *FACT_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("__delta"))).alias("__copy")
-    ).drop("__copy")
+    key = F.struct(*[F.col(c) for c in FACT_COLUMNS])
+    rem = removals.select(key.alias("__rkey"), (-F.col("__delta")).alias("__drop"))
+    touched = fact.select("trip_id", key.alias("__key")).join(
+        rem, F.col("__key").eqNullSafe(F.col("__rkey")), "inner"
+    )
+    dropped = _first_copies(touched, buckets)
+    kept = fact.join(dropped, F.col("trip_id") == F.col("__tid"), "left_anti")
+
+    additions = _expand_copies(delta.where(F.col("__delta") > 0))
     top = fact.agg(F.max("trip_id")).first()[0] or 0
     added = number_trip_fact(additions, load_time).select(
         (F.col("trip_id") + F.lit(top)).alias("trip_id"), *FACT_COLUMNS, "created_at"
