@@ -31,7 +31,7 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_report_matches_sql(spark, folder, name, sql):
     src = data_dir(folder)
@@ -40,7 +40,7 @@ def test_report_matches_sql(spark, folder, name, sql):
     assert_same_rows(df, duck(src), sql, cols)
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_trip_fact_rows_and_ids(spark, folder):
     src = data_dir(folder)
     fact = star.trip_fact(spark, src)
