@@ -21,8 +21,14 @@ def test_large_dimension_paths_match(spark, monkeypatch):
     small_fact, small_dims = star.fact_and_dimensions(spark, src)
     expected_fact = multiset(small_fact)
     expected_bikes = multiset(small_dims.bike.frame.drop("created_at"))
-    monkeypatch.setattr(dimensions, "BROADCAST_ROWS", 0)
+    small_flows = star.station_flows(spark, src)
+    small_flows = spark.createDataFrame(small_flows.collect(), small_flows.schema)
     monkeypatch.setattr(keys, "SMALL_ROWS", 0)
-    big_fact, big_dims = star.fact_and_dimensions(spark, src)
-    assert multiset(big_dims.bike.frame.drop("created_at")) == expected_bikes
-    assert multiset(big_fact) == expected_fact
+    spark.conf.set(dimensions.BROADCAST_ROWS_SETTING, "0")
+    try:
+        big_fact, big_dims = star.fact_and_dimensions(spark, src)
+        assert multiset(big_dims.bike.frame.drop("created_at")) == expected_bikes
+        assert multiset(big_fact) == expected_fact
+        assert multiset(star.station_flows(spark, src)) == multiset(small_flows)
+    finally:
+        spark.conf.unset(dimensions.BROADCAST_ROWS_SETTING)

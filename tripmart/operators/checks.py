@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.dimensions import BROADCAST_ROWS, CALENDAR_DAYS, CLOCK_MINUTES
+from tripmart.operators.dimensions import CALENDAR_DAYS, CLOCK_MINUTES, fits_broadcast
 
 
 class ForeignKeyViolation(ValueError):
@@ -78,7 +78,7 @@ def check_foreign_keys(rules: Sequence[ForeignKey]) -> DataFrame:
     of all parents. Parents of known small size are broadcast together; a
     large parent is checked with its own shuffled anti-join.
     """
-    small = [r for r in rules if r.parent_rows is not None and r.parent_rows <= BROADCAST_ROWS]
+    small = [r for r in rules if fits_broadcast(r.fact.sparkSession, r.parent_rows)]
     large = [r for r in rules if r not in small]
     parts = []
     for group, broadcast in ((small, True), *(([r], False) for r in large)):

@@ -27,8 +27,20 @@ CALENDAR_LAST = date(2077, 12, 31)
 CALENDAR_DAYS = (CALENDAR_LAST - CALENDAR_FIRST).days + 1
 CLOCK_MINUTES = 1440
 
-# Dimensions with at most this many rows are broadcast to lookups.
+# Dimensions with at most this many rows are broadcast to lookups, unless the
+# session sets ``spark.tripmart.broadcastRows``.
 BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS_SETTING = "spark.tripmart.broadcastRows"
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The largest row count of a table that may be broadcast to every task."""
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
+
+
+def fits_broadcast(spark: SparkSession, rows: int | None) -> bool:
+    """True if a table of exactly or at most ``rows`` rows may be broadcast."""
+    return rows is not None and rows <= broadcast_limit(spark)
 
 
 class KeyViolation(ValueError):
@@ -153,13 +165,13 @@ def lookup(
     """Left-join ``df`` to ``dim`` on ``key = dim_key`` and add ``dim_value`` as ``out_col``.
 
     Every row of ``df`` is kept; an unknown or NULL key gives NULL. A
-    dimension with a known row count up to ``BROADCAST_ROWS`` is broadcast.
+    dimension with a known row count up to the broadcast limit is broadcast.
     A larger one is shuffle-joined on the non-NULL keys only, so NULL keys
     never pile into one task; skewed keys are split by adaptive execution.
     """
     k = f"__tm_k_{out_col}"
     side = dim.select(F.col(dim_key).alias(k), F.col(dim_value).alias(out_col))
-    if dim_rows is not None and dim_rows <= BROADCAST_ROWS:
+    if fits_broadcast(df.sparkSession, dim_rows):
         return df.join(F.broadcast(side), key == F.col(k), "left").drop(k)
     probe = f"__tm_probe_{out_col}"
     keyed = df.withColumn(probe, key)

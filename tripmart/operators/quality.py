@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.parsing import epoch_micros, int32_from_text, local_timestamp_from_text
-from tripmart.operators.dimensions import BROADCAST_ROWS
+from tripmart.operators.dimensions import broadcast_limit
 from tripmart.operators.trips import (
     StarDimensions,
     filter_trips,
@@ -34,8 +34,9 @@ def _rows_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def _maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    return F.broadcast(df) if _rows_at_most(df, limit) else df
+def _maybe_broadcast(df: DataFrame) -> DataFrame:
+    """Broadcast ``df`` only once its row count is proven to be within the limit."""
+    return F.broadcast(df) if _rows_at_most(df, broadcast_limit(df.sparkSession)) else df
 
 
 def _non_null_array(*items: Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.operators.dimensions import BROADCAST_ROWS, Dimension
+from tripmart.operators.dimensions import Dimension, fits_broadcast
 
 
 def _duration_measures(total: bool = True, mean: bool = True) -> list:
@@ -39,7 +39,7 @@ def _with_clock(fact: DataFrame, times: DataFrame, *attrs: str) -> DataFrame:
 
 def _dim_side(dim: Dimension, *cols: str) -> DataFrame:
     side = dim.frame.select(*cols)
-    return F.broadcast(side) if dim.rows <= BROADCAST_ROWS else side
+    return F.broadcast(side) if fits_broadcast(side.sparkSession, dim.rows) else side
 
 
 def trips_by_weekday(fact: DataFrame, dates: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def station_flows(fact: DataFrame, stations: Dimension) -> DataFrame:
         .groupBy("sid")
         .agg(F.sum("dep").cast("bigint").alias("departures"), F.sum("arr").cast("bigint").alias("arrivals"))
     )
-    side = counts if stations.rows > BROADCAST_ROWS else F.broadcast(counts)
+    side = F.broadcast(counts) if fits_broadcast(counts.sparkSession, stations.rows) else counts
     joined = stations.frame.select("station_id", "station_nk", "station_name").join(
         side, F.col("station_id") == F.col("sid"), "left"
     )
