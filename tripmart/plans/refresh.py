@@ -87,6 +87,27 @@ def parquet_extractors(spark: SparkSession, source_dir: str) -> dict[str, Extrac
     return {name: (lambda n=name: read_table(spark, source_dir, n)) for name in INPUT_TABLES}
 
 
+def jdbc_extractors(
+    spark: SparkSession, url: str, properties: Mapping[str, str] | None = None,
+    tables: tuple[str, ...] = ("user_type", "station", "bike"), num_partitions: int | None = None,
+) -> dict[str, Extractor]:
+    """Readers of the operator's tables over JDBC, sliced by their key when ``num_partitions`` is given."""
+    from tripmart.sources.jdbc import read_jdbc
+
+    keys = {"user_type": "user_type_id", "station": "station_id", "bike": "bike_id"}
+    return {
+        t: (lambda t=t: read_jdbc(spark, url, t, properties, partition_column=keys.get(t), num_partitions=num_partitions))
+        for t in tables
+    }
+
+
+def csv_extractors(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, Extractor]:
+    """Readers of trip extracts delivered as CSV files, e.g. ``{"trips_2019": "/in/2019/*.csv"}``."""
+    from tripmart.sources.csv import read_csv_text
+
+    return {name: (lambda p=path: read_csv_text(spark, p)) for name, path in paths.items()}
+
+
 def staging_refresh(
     spark: SparkSession, extractors: Mapping[str, Extractor], layout: WarehouseLayout, audit: AuditLog,
     clock: Clock = now,
