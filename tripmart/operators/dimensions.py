@@ -169,12 +169,19 @@ def lookup(
     A larger one is shuffle-joined on the non-NULL keys only, so NULL keys
     never pile into one task; skewed keys are split by adaptive execution.
     """
-    k = f"__tm_k_{out_col}"
-    side = dim.select(F.col(dim_key).alias(k), F.col(dim_value).alias(out_col))
+    # The dimension side has the same columns in every role, so a dimension
+    # looked up twice (start and end, start and stop) is broadcast once.
+    side = dim.select(F.col(dim_key).alias("__tm_key"), F.col(dim_value).alias("__tm_value"))
     if fits_broadcast(df.sparkSession, dim_rows):
-        return df.join(F.broadcast(side), key == F.col(k), "left").drop(k)
+        joined = df.join(F.broadcast(side), key == side["__tm_key"], "left")
+        return joined.drop(side["__tm_key"]).withColumnRenamed("__tm_value", out_col)
     probe = f"__tm_probe_{out_col}"
     keyed = df.withColumn(probe, key)
-    matched = keyed.where(F.col(probe).isNotNull()).join(side, F.col(probe) == F.col(k), "left").drop(k)
-    missing = keyed.where(F.col(probe).isNull()).withColumn(out_col, F.lit(None).cast(side.schema[out_col].dataType))
+    matched = (
+        keyed.where(F.col(probe).isNotNull())
+        .join(side, F.col(probe) == side["__tm_key"], "left")
+        .drop(side["__tm_key"])
+        .withColumnRenamed("__tm_value", out_col)
+    )
+    missing = keyed.where(F.col(probe).isNull()).withColumn(out_col, F.lit(None).cast(side.schema["__tm_value"].dataType))
     return matched.unionByName(missing).drop(probe)
