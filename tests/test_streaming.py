@@ -75,3 +75,16 @@ def test_incremental_ingest_equals_trip_fact(spark, tmp_path, parts):
     fact, _ = star.fact_and_dimensions(spark, data_dir(SRC))
     same(got.drop("source_file"), fact)
     assert set(r[0] for r in got.select("source_file").distinct().collect()) == set(TRIP_FILES)
+
+
+def test_sources_follow_table_layout(spark, tmp_path):
+    src = data_dir(SRC)
+    single = ts.table_sources(spark, src)
+    assert [(s.folder, s.glob) for s in single] == [(src, f"{n}.parquet") for n in TRIP_FILES]
+    folder = tmp_path / "tables"
+    for n, df in read_trip_files(spark, src).items():
+        df.repartition(3).write.parquet(str(folder / f"{n}.parquet"))
+    split = ts.table_sources(spark, str(folder))
+    assert all(s.glob is None and s.folder.endswith(f"{s.name}.parquet") for s in split)
+    got = ts.run_trip_stream_dedup(spark, str(folder))
+    same(got, tagged_trips(read_trip_files(spark, src)).distinct())

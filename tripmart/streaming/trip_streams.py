@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from tripmart.functions.parsing import int32_from_text, local_timestamp_from_text
 from tripmart.operators.trips import StarDimensions, filter_trips, looked_up_trips
 from tripmart.session import new_work_dir
-from tripmart.sources.tables import TRIP_COLUMNS, TRIP_FILES, align_trip_columns, read_table
+from tripmart.sources.tables import TRIP_COLUMNS, TRIP_FILES, align_trip_columns, read_table, table_path
 
 
 @dataclass(frozen=True)
@@ -32,9 +32,16 @@ class StreamSource:
     glob: str | None = None
 
 
-def table_sources(source_dir: str, names=TRIP_FILES) -> list[StreamSource]:
-    """Stream each ``<source_dir>/<name>.parquet`` as it is, one file per extract."""
-    return [StreamSource(n, source_dir, f"{n}.parquet") for n in names]
+def table_sources(spark: SparkSession, source_dir: str, names=TRIP_FILES) -> list[StreamSource]:
+    """Stream each ``<source_dir>/<name>.parquet``: a folder of files as it grows, or a
+    single file (streamed from its parent folder, narrowed to that file name)."""
+    out = []
+    for n in names:
+        path = table_path(source_dir, n)
+        files = spark.read.parquet(path).inputFiles()
+        single = len(files) == 1 and files[0].rstrip("/").endswith(f"/{n}.parquet")
+        out.append(StreamSource(n, source_dir, f"{n}.parquet") if single else StreamSource(n, path))
+    return out
 
 
 def read_stream(spark: SparkSession, source: StreamSource, schema: StructType, max_files: int | None = None) -> DataFrame:
@@ -127,21 +134,21 @@ def _folders(spark: SparkSession, label: str) -> tuple[str, str]:
 
 def run_trip_stream_hourly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     table, ckpt = _folders(spark, "hourly-counts")
-    trips = tagged_stream(spark, table_sources(source_dir), _schemas(spark, source_dir))
+    trips = tagged_stream(spark, table_sources(spark, source_dir), _schemas(spark, source_dir))
     run_to_table(hourly_counts(trips), table, ckpt, complete=True)
     return spark.read.parquet(table)
 
 
 def run_station_stream_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     table, ckpt = _folders(spark, "station-totals")
-    trips = tagged_stream(spark, table_sources(source_dir), _schemas(spark, source_dir))
+    trips = tagged_stream(spark, table_sources(spark, source_dir), _schemas(spark, source_dir))
     run_to_table(station_totals(trips), table, ckpt, complete=True)
     return spark.read.parquet(table)
 
 
 def run_trip_stream_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     table, ckpt = _folders(spark, "dedup")
-    trips = tagged_stream(spark, table_sources(source_dir), _schemas(spark, source_dir))
+    trips = tagged_stream(spark, table_sources(spark, source_dir), _schemas(spark, source_dir))
     run_to_table(distinct_trips(trips), table, ckpt, complete=False)
     return spark.read.parquet(table).select("source_file", *TRIP_COLUMNS)
 
@@ -151,6 +158,6 @@ def run_incremental_trip_ingest(spark: SparkSession, source_dir: str) -> DataFra
 
     table, ckpt = _folders(spark, "fact-ingest")
     dims = star_dimensions(spark, source_dir)
-    trips = tagged_stream(spark, table_sources(source_dir), _schemas(spark, source_dir))
+    trips = tagged_stream(spark, table_sources(spark, source_dir), _schemas(spark, source_dir))
     run_to_table(fact_increments(trips, dims), table, ckpt, complete=False)
     return spark.read.parquet(table)
