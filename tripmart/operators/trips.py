@@ -28,7 +28,7 @@ from tripmart.operators.dimensions import (
 )
 from tripmart.operators.keys import with_dense_ids
 from tripmart.operators.schema import stamp_ingest_time, timestamp_literal
-from tripmart.sources.tables import TRIP_COLUMNS, align_trip_columns
+from tripmart.sources.tables import align_trip_columns
 
 # The rider category and the duration bound that qualify a trip for the fact.
 QUALIFYING_USER_TYPE = "Subscriber"

@@ -11,9 +11,9 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tripmart.operators import reports
+from tripmart.operators import checks, dimensions, reports
+from tripmart.operators import trips as trip_ops
 from tripmart.operators.trips import (
     StarDimensions,
     build_dimensions,
@@ -23,7 +23,8 @@ from tripmart.operators.trips import (
     stamped_trip_files,
     trip_fact_rows,
 )
-from tripmart.session import now
+from tripmart.session import new_work_dir, now
+from tripmart.sources.partitioned import read_month, write_partitioned
 from tripmart.sources.tables import read_table, read_trip_files
 
 Clock = Callable[[], datetime]
@@ -145,76 +146,63 @@ def distinct_bikes_approx(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_user_type(spark: SparkSession, source_dir: str, clock: Clock = now) -> DataFrame:
-    from tripmart.operators.dimensions import dim_user_type as build
-
-    return build(read_table(spark, source_dir, "user_type"), clock()).frame
+    return dimensions.dim_user_type(read_table(spark, source_dir, "user_type"), clock()).frame
 
 
 def dim_station(spark: SparkSession, source_dir: str, clock: Clock = now) -> DataFrame:
-    from tripmart.operators.dimensions import dim_station as build
-
-    return build(read_table(spark, source_dir, "station"), clock()).frame
+    return dimensions.dim_station(read_table(spark, source_dir, "station"), clock()).frame
 
 
 def dim_bike(spark: SparkSession, source_dir: str, clock: Clock = now) -> DataFrame:
-    from tripmart.operators.dimensions import dim_bike as build
-
-    return build(read_table(spark, source_dir, "bike"), clock()).frame
+    return dimensions.dim_bike(read_table(spark, source_dir, "bike"), clock()).frame
 
 
 def lookup_bike_2020(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tripmart.operators.trips import lookup_bike
-
+    """Every trips_2020 row with the bike dimension's id for its bikeid."""
     dims = star_dimensions(spark, source_dir)
-    return lookup_bike(read_table(spark, source_dir, "trips_2020"), dims.bike, key="bikeid").select("bikeid", "bike_id")
+    trips = read_table(spark, source_dir, "trips_2020")
+    return trip_ops.lookup_bike(trips, dims.bike, key="bikeid").select("bikeid", "bike_id")
 
 
 def lookup_user_type_2020(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tripmart.operators.trips import lookup_user_type
-
+    """Every trips_2020 row with the user-type id of the matching name."""
     dims = star_dimensions(spark, source_dir)
-    return lookup_user_type(read_table(spark, source_dir, "trips_2020"), dims.user_type, key="usertype").select(
-        "usertype", "user_type_id"
-    )
+    trips = read_table(spark, source_dir, "trips_2020")
+    return trip_ops.lookup_user_type(trips, dims.user_type, key="usertype").select("usertype", "user_type_id")
 
 
 def lookup_stations_2020(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tripmart.operators.trips import lookup_stations, normalize_trips
-
+    """Every trips_2020 row with start and end station ids from the one station dimension."""
     dims = star_dimensions(spark, source_dir)
-    return lookup_stations(normalize_trips(read_table(spark, source_dir, "trips_2020")), dims.station).select(
+    trips = trip_ops.normalize_trips(read_table(spark, source_dir, "trips_2020"))
+    return trip_ops.lookup_stations(trips, dims.station).select(
         "start_station_nk", "end_station_nk", "start_station_id", "end_station_id"
     )
 
 
 def lookup_dates_2020(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tripmart.operators.dimensions import date_dimension
-    from tripmart.operators.trips import lookup_dates, split_timestamps
-
-    df = split_timestamps(read_table(spark, source_dir, "trips_2020"))
-    return lookup_dates(df, date_dimension(spark)).select("starttime", "stoptime", "start_date", "stop_date")
+    """Every trips_2020 row with calendar ids of its start and stop dates."""
+    trips = trip_ops.split_timestamps(read_table(spark, source_dir, "trips_2020"))
+    dates = dimensions.date_dimension(spark)
+    return trip_ops.lookup_dates(trips, dates).select("starttime", "stoptime", "start_date", "stop_date")
 
 
 def lookup_times_2020(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tripmart.operators.dimensions import time_dimension
-    from tripmart.operators.trips import lookup_times, split_timestamps
-
-    df = split_timestamps(read_table(spark, source_dir, "trips_2020"))
-    return lookup_times(df, time_dimension(spark)).select("starttime", "stoptime", "start_time", "stop_time")
+    """Every trips_2020 row with clock ids of its start and stop minutes."""
+    trips = trip_ops.split_timestamps(read_table(spark, source_dir, "trips_2020"))
+    times = dimensions.time_dimension(spark)
+    return trip_ops.lookup_times(trips, times).select("starttime", "stoptime", "start_time", "stop_time")
 
 
 def project_fact_2020(spark: SparkSession, source_dir: str) -> DataFrame:
     """Qualifying trips_2020 rows (not de-duplicated) after all lookups, as the eleven fact columns."""
-    from tripmart.operators.trips import filter_trips
-
     dims = star_dimensions(spark, source_dir)
-    return trip_fact_rows(filter_trips(read_table(spark, source_dir, "trips_2020")), dims)
+    return trip_fact_rows(trip_ops.filter_trips(read_table(spark, source_dir, "trips_2020")), dims)
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tripmart.operators.checks import check_not_null as check
-
-    return check({
+    """Source rows whose natural key is NULL, for the three loaded dimensions."""
+    return checks.check_not_null({
         "user_type": (read_table(spark, source_dir, "user_type"), ["user_type_id"]),
         "station": (read_table(spark, source_dir, "station"), ["station_id"]),
         "bike": (read_table(spark, source_dir, "bike"), ["bike_id"]),
@@ -222,10 +210,9 @@ def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tripmart.operators.checks import check_unique as check
-
+    """Repeated natural keys of the three sources, and repeated user-type names."""
     ut = read_table(spark, source_dir, "user_type")
-    return check([
+    return checks.check_unique([
         ("user_type", ut, "user_type_id"),
         ("station", read_table(spark, source_dir, "station"), "station_id"),
         ("bike", read_table(spark, source_dir, "bike"), "bike_id"),
@@ -235,22 +222,10 @@ def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, source_dir: str, clock: Clock = now) -> DataFrame:
     """Orphan ids of both facts, built with ids as the warehouse builds them."""
-    from tripmart.operators.checks import check_foreign_keys as check, fact_foreign_keys
-
     rows, dims = fact_and_dimensions(spark, source_dir, clock)
     fact = number_trip_fact(rows, clock())
     usage = number_bike_usage(reports.bike_usage(fact), clock())
-    return check(fact_foreign_keys(fact, usage, dims))
-
-
-def month_slice_read(spark: SparkSession, source_dir: str, year: str = "2020", month: str = "7") -> DataFrame:
-    """Write the trip fact partitioned by year and month text, then read one month back."""
-    from tripmart.session import new_work_dir
-    from tripmart.sources.partitioned import read_month, write_partitioned
-
-    path = new_work_dir(spark, "month-slice") + "/fact_trip_data"
-    write_partitioned(trip_fact(spark, source_dir), path, ("year", "month"))
-    return read_month(spark, path, FACT_SCHEMA_DDL, {"year": year, "month": month})
+    return checks.check_foreign_keys(checks.fact_foreign_keys(fact, usage, dims))
 
 
 # The trip fact's declared columns, used to read partitions back with text partition values.
@@ -261,6 +236,14 @@ FACT_SCHEMA_DDL = (
 )
 
 
+def month_slice_read(spark: SparkSession, source_dir: str, year: str = "2020", month: str = "7") -> DataFrame:
+    """Write the trip fact partitioned by year and month text, then read one month back."""
+    path = new_work_dir(spark, "month-slice") + "/fact_trip_data"
+    write_partitioned(trip_fact(spark, source_dir), path, ("year", "month"))
+    return read_month(spark, path, FACT_SCHEMA_DDL, {"year": year, "month": month})
+
+
 def bike_monthly_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and seconds ridden per bike and start month."""
     fact, _ = fact_and_dimensions(spark, source_dir)
     return reports.bike_monthly_usage(fact)
