@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType,
@@ -30,7 +30,8 @@ from tripmart.operators.trips import (
 )
 from tripmart.session import new_work_dir, now
 from tripmart.sources.audit import AuditLog
-from tripmart.sources.sinks import empty_table, load_cascade, load_full_refresh, materialize, table_exists
+from tripmart.sources.jdbc import read_jdbc, write_jdbc
+from tripmart.sources.sinks import empty_table, load_full_refresh, materialize, table_exists
 from tripmart.sources.tables import INPUT_TABLES, read_table
 
 Clock = Callable[[], object]
@@ -67,7 +68,12 @@ FACT_USAGE_SCHEMA = StructType(
 
 @dataclass(frozen=True)
 class WarehouseLayout:
-    """Where staging tables, warehouse tables and the audit log live under one root."""
+    """Where staging tables, warehouse tables and the audit log live: Parquet folders under one root.
+
+    Jobs reach tables only through ``read``, ``replace``, ``empty`` and
+    ``exists``, so a layout that keeps tables elsewhere (``JdbcWarehouseLayout``)
+    runs the same jobs.
+    """
 
     root: str
 
@@ -81,6 +87,56 @@ class WarehouseLayout:
     def audit(self) -> str:
         return f"{self.root}/audit/etl_log"
 
+    def _path(self, area: str, table: str) -> str:
+        return self.staging(table) if area == "staging" else self.warehouse(table)
+
+    def read(self, spark: SparkSession, area: str, table: str) -> DataFrame:
+        return spark.read.parquet(self._path(area, table))
+
+    def replace(self, df: DataFrame, area: str, table: str, validated: bool = False) -> int:
+        return load_full_refresh(df, self._path(area, table), validated=validated)
+
+    def empty(self, spark: SparkSession, area: str, table: str, schema: StructType) -> None:
+        empty_table(spark, self._path(area, table), schema)
+
+    def exists(self, spark: SparkSession, area: str, table: str) -> bool:
+        return table_exists(spark, self._path(area, table))
+
+
+@dataclass(frozen=True)
+class JdbcWarehouseLayout(WarehouseLayout):
+    """Staging and warehouse tables in a relational database; the audit log under ``root``.
+
+    Staging tables are named as they are, warehouse tables too (``dim_bike``,
+    ``fact_trip_data``). A replace empties the table (``TRUNCATE``) and
+    appends the frame, which was computed in full beforehand.
+    """
+
+    url: str = ""
+    properties: tuple[tuple[str, str], ...] = ()
+
+    def _props(self) -> dict[str, str]:
+        return dict(self.properties)
+
+    def read(self, spark: SparkSession, area: str, table: str) -> DataFrame:
+        return read_jdbc(spark, self.url, table, {**self._props(), "preferTimestampNTZ": "true"})
+
+    def replace(self, df: DataFrame, area: str, table: str, validated: bool = False) -> int:
+        fixed = df if validated else materialize(df)
+        written = Observation(f"rows written to {table}")
+        write_jdbc(fixed.observe(written, F.count(F.lit(1)).alias("rows")), self.url, table, self._props())
+        return int(written.get["rows"])
+
+    def empty(self, spark: SparkSession, area: str, table: str, schema: StructType) -> None:
+        write_jdbc(spark.createDataFrame([], schema), self.url, table, self._props())
+
+    def exists(self, spark: SparkSession, area: str, table: str) -> bool:
+        try:
+            self.read(spark, area, table).schema
+            return True
+        except Exception:
+            return False
+
 
 def parquet_extractors(spark: SparkSession, source_dir: str) -> dict[str, Extractor]:
     """Readers of the five inputs stored as Parquet under ``source_dir``."""
@@ -126,7 +182,7 @@ def staging_refresh(
             target = STAGING_TABLES.get(name, name)
             with audit.step("staging", "load", SOURCE_LABELS.get(name, "source_db"), target):
                 stamped = stamp_ingest_time(df, clock())
-                rows = load_full_refresh(stamped, layout.staging(target))
+                rows = layout.replace(stamped, "staging", target)
             report.append((target, rows, len(stamped.columns)))
     finally:
         audit.flush()
@@ -137,10 +193,9 @@ def ensure_calendar(spark: SparkSession, layout: WarehouseLayout) -> tuple[DataF
     """Generate dim_date and dim_time once; later runs read them back."""
     out = []
     for name, build in (("dim_date", date_dimension), ("dim_time", time_dimension)):
-        path = layout.warehouse(name)
-        if not table_exists(spark, path):
-            build(spark).write.mode("overwrite").parquet(path)
-        out.append(spark.read.parquet(path))
+        if not layout.exists(spark, "warehouse", name):
+            layout.replace(build(spark), "warehouse", name, validated=True)
+        out.append(layout.read(spark, "warehouse", name))
     return out[0], out[1]
 
 
@@ -162,10 +217,10 @@ def _rebuild_warehouse(spark: SparkSession, layout: WarehouseLayout, audit: Audi
     src = {}
     for name in ("user_type", "station", "bike"):
         with audit.step("warehouse", "extraction", "staging", name):
-            src[name] = spark.read.parquet(layout.staging(name))
+            src[name] = layout.read(spark, "staging", name)
     with audit.step("warehouse", "extraction", "staging", "combined_trip_data"):
         combined = combine_trips(
-            [spark.read.parquet(layout.staging(STAGING_TABLES[f])) for f in ("trips_2019", "trips_2020")]
+            [layout.read(spark, "staging", STAGING_TABLES[f]) for f in ("trips_2019", "trips_2020")]
         )
     load_time = clock()
     stats = natural_key_stats_many({n: (src[n], LOADED_DIMENSIONS[n][0]) for n in src})
@@ -183,17 +238,16 @@ def _rebuild_warehouse(spark: SparkSession, layout: WarehouseLayout, audit: Audi
         usage = number_bike_usage(bike_usage_rows(fact), load_time)
         _raise_on_orphans(check_foreign_keys(fact_foreign_keys(None, usage, star)))
     # Every dimension is replaced, so the facts that reference them are emptied once, first.
-    for path, schema in ((layout.warehouse("fact_trip_data"), FACT_TRIP_SCHEMA),
-                         (layout.warehouse("fact_bike_usage"), FACT_USAGE_SCHEMA)):
-        empty_table(spark, path, schema)
+    for table, schema in (("fact_trip_data", FACT_TRIP_SCHEMA), ("fact_bike_usage", FACT_USAGE_SCHEMA)):
+        layout.empty(spark, "warehouse", table, schema)
     report = []
     for dim_name, dim in dims.items():
         with audit.step("warehouse", "load", "staging", dim_name):
-            report.append((dim_name, load_full_refresh(dim.frame, layout.warehouse(dim_name), validated=True)))
+            report.append((dim_name, layout.replace(dim.frame, "warehouse", dim_name, validated=True)))
     with audit.step("warehouse", "load", "staging", "fact_trip_data"):
-        report.append(("fact_trip_data", load_full_refresh(fact, layout.warehouse("fact_trip_data"), validated=True)))
+        report.append(("fact_trip_data", layout.replace(fact, "warehouse", "fact_trip_data", validated=True)))
     with audit.step("warehouse", "load", "warehouse", "fact_bike_usage"):
-        report.append(("fact_bike_usage", load_full_refresh(usage, layout.warehouse("fact_bike_usage"), validated=True)))
+        report.append(("fact_bike_usage", layout.replace(usage, "warehouse", "fact_bike_usage", validated=True)))
     return spark.createDataFrame(report, "table_name string, row_count bigint")
 
 
@@ -250,10 +304,11 @@ def reload_dimension(
 ) -> int:
     """Reload one loaded dimension from ``source``: ids restart at 1 and the facts are emptied."""
     dim = build_loaded_dimensions({name: source}, clock())[name]
-    facts = [(layout.warehouse("fact_trip_data"), FACT_TRIP_SCHEMA),
-             (layout.warehouse("fact_bike_usage"), FACT_USAGE_SCHEMA)]
+    fixed = materialize(dim.frame)
     with audit.step("warehouse", "load", "staging", f"dim_{name}"):
-        return load_cascade(dim.frame, layout.warehouse(f"dim_{name}"), facts)
+        for table, schema in (("fact_trip_data", FACT_TRIP_SCHEMA), ("fact_bike_usage", FACT_USAGE_SCHEMA)):
+            layout.empty(spark, "warehouse", table, schema)
+        return layout.replace(fixed, "warehouse", f"dim_{name}", validated=True)
 
 
 WAREHOUSE_TABLES = ("dim_bike", "dim_station", "dim_user_type", "fact_trip_data", "fact_bike_usage")
@@ -263,7 +318,7 @@ def table_stats(spark: SparkSession, layout: WarehouseLayout) -> DataFrame:
     """Rows and first-column id range of each warehouse table."""
     parts = []
     for t in WAREHOUSE_TABLES:
-        df = spark.read.parquet(layout.warehouse(t))
+        df = layout.read(spark, "warehouse", t)
         first = df.columns[0]
         parts.append(df.agg(
             F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
