@@ -83,3 +83,16 @@ def test_month_slice_reads_one_partition(spark, capsys):
     fact = star.trip_fact(spark, src).where("year = '2020' AND month = '7'")
     cols = [c for c in month.columns if c not in ("trip_id", "created_at")]
     assert sorted(map(tuple, month.select(*cols).collect()), key=str) == sorted(map(tuple, fact.select(*cols).collect()), key=str)
+
+
+def test_load_cascade_empties_dependents(spark, tmp_path):
+    from tripmart.sources.sinks import load_cascade
+
+    dim_path, fact_path = str(tmp_path / "dim"), str(tmp_path / "fact")
+    spark.createDataFrame([(1, 10), (2, 20)], "id bigint, nk int").write.parquet(dim_path)
+    fact = spark.createDataFrame([(1, 1), (2, 2)], "row_id bigint, dim_id bigint")
+    fact.write.parquet(fact_path)
+    new_dim = spark.createDataFrame([(1, 5), (2, 10), (3, 20)], "id bigint, nk int")
+    assert load_cascade(new_dim, dim_path, [(fact_path, fact.schema)]) == 3
+    assert spark.read.parquet(fact_path).count() == 0
+    assert sorted(map(tuple, spark.read.parquet(dim_path).collect())) == [(1, 5), (2, 10), (3, 20)]
