@@ -186,7 +186,10 @@ def bike_relocations(files: Mapping[str, DataFrame]) -> DataFrame:
     Each bike's trips are split into one group per start day: pairs inside
     a day come from a window over that day, and the pair that crosses
     from one active day to the next comes from a window over per-day
-    first/last trips. A very busy bike thus spreads over many tasks.
+    first/last trips. A very busy bike thus spreads over many tasks: a day
+    group holds at most the trips one bike can start in a day, and the
+    second window holds one row per active day of a bike; neither grows
+    with the size of the data.
     """
     qualifying = [filter_trips(df).select(*SHARED_TRIP_COLUMNS) for df in files.values()]
     trips = qualifying[0]
