@@ -96,3 +96,23 @@ def test_load_cascade_empties_dependents(spark, tmp_path):
     assert load_cascade(new_dim, dim_path, [(fact_path, fact.schema)]) == 3
     assert spark.read.parquet(fact_path).count() == 0
     assert sorted(map(tuple, spark.read.parquet(dim_path).collect())) == [(1, 5), (2, 10), (3, 20)]
+
+
+def test_key_violation_leaves_warehouse_as_it_was(spark, tmp_path):
+    from tripmart.operators.dimensions import KeyViolation
+
+    layout, audit = fresh(spark, tmp_path)
+    src = data_dir(SRC)
+    refresh.full_refresh(spark, refresh.parquet_extractors(spark, src), layout, audit)
+    before = {t: spark.read.parquet(layout.warehouse(t)).count() for t in refresh.WAREHOUSE_TABLES}
+    # Made up for the test: the staged bike table gains a copy of one of its rows.
+    staged = spark.read.parquet(layout.staging("bike"))
+    broken = staged.unionByName(staged.limit(1))
+    layout.replace(broken, "staging", "bike")
+    with pytest.raises(KeyViolation):
+        refresh.warehouse_refresh(spark, layout, audit)
+    after = {t: spark.read.parquet(layout.warehouse(t)).count() for t in refresh.WAREHOUSE_TABLES}
+    assert after == before
+    failed = audit.read().where("status = 'failed'").collect()
+    assert [(r.step, r.process, r.table_name) for r in failed] == [("warehouse", "transform", "dim_bike")]
+    assert "repeated_keys" in failed[0].error_msg
