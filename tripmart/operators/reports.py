@@ -43,14 +43,17 @@ def _dim_side(dim: Dimension, *cols: str) -> DataFrame:
 
 
 def trips_by_weekday(fact: DataFrame, dates: DataFrame) -> DataFrame:
+    """Trips, total and mean duration per weekday name of the start date."""
     return _with_calendar(fact, dates, "day_name").groupBy("day_name").agg(*_duration_measures())
 
 
 def trips_by_hour(fact: DataFrame, times: DataFrame) -> DataFrame:
+    """Trips and mean duration per hour (00-23) of the start time."""
     return _with_clock(fact, times, "hours_24").groupBy("hours_24").agg(*_duration_measures(total=False))
 
 
 def weekend_weekday_usage(fact: DataFrame, dates: DataFrame) -> DataFrame:
+    """Trips, total and mean duration per start year and weekend indicator."""
     return (
         _with_calendar(fact, dates, "year_actual", "weekend_indr")
         .groupBy("year_actual", "weekend_indr")
@@ -59,6 +62,7 @@ def weekend_weekday_usage(fact: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def monthly_trip_summary(fact: DataFrame, dates: DataFrame) -> DataFrame:
+    """Trips, distinct bikes, total and mean duration per start year and month."""
     return (
         _with_calendar(fact, dates, "year_actual", "month_actual")
         .groupBy("year_actual", "month_actual")
@@ -72,6 +76,7 @@ def monthly_trip_summary(fact: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def quarterly_duration_stats(fact: DataFrame, dates: DataFrame) -> DataFrame:
+    """Trips and duration statistics per start year and quarter name."""
     return (
         _with_calendar(fact, dates, "year_actual", "quarter_name")
         .groupBy("year_actual", "quarter_name")
@@ -86,6 +91,7 @@ def quarterly_duration_stats(fact: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def day_night_usage(fact: DataFrame, times: DataFrame) -> DataFrame:
+    """Trips and mean duration per day/night and AM/PM of the start time."""
     return (
         _with_clock(fact, times, "day_night", "day_time_name")
         .groupBy("day_night", "day_time_name")
@@ -121,6 +127,7 @@ def station_flows(fact: DataFrame, stations: Dimension) -> DataFrame:
 
 
 def station_hourly_net_flow(fact: DataFrame) -> DataFrame:
+    """Departures (by start) and arrivals (by stop) per station and hour."""
     moves = fact.select(
         F.explode(
             F.array(
@@ -148,6 +155,7 @@ def station_hourly_net_flow(fact: DataFrame) -> DataFrame:
 
 
 def top_routes(fact: DataFrame, stations: Dimension, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent directed station pairs, ties by smaller ids."""
     pairs = (
         fact.where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
         .groupBy("start_station_id", "end_station_id")
@@ -171,6 +179,7 @@ def top_routes(fact: DataFrame, stations: Dimension, k: int = 10) -> DataFrame:
 
 
 def top_bikes(fact: DataFrame, bikes: Dimension, k: int = 10) -> DataFrame:
+    """The ``k`` bikes with the largest total duration, ties by smaller id."""
     per_bike = (
         fact.where(F.col("bike_id").isNotNull())
         .groupBy("bike_id")
@@ -194,6 +203,7 @@ def _as_date(date_id_col):
 
 
 def overnight_trips(fact: DataFrame) -> DataFrame:
+    """Per start date, trips whose stop date is later, and the largest gap in days."""
     days = F.datediff(_as_date(F.col("stop_date")), _as_date(F.col("start_date")))
     return (
         fact.where(F.col("start_date").isNotNull() & F.col("stop_date").isNotNull())
@@ -205,6 +215,7 @@ def overnight_trips(fact: DataFrame) -> DataFrame:
 
 
 def daily_active_bikes(fact: DataFrame) -> DataFrame:
+    """Per start date, trips and exact distinct non-NULL bikes."""
     return (
         fact.where(F.col("start_date").isNotNull())
         .groupBy("start_date")

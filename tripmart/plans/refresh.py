@@ -295,6 +295,7 @@ def run_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage the inputs of ``source_dir`` and rebuild the warehouse in a fresh folder."""
     layout, audit = _fresh(spark, "full")
     return full_refresh(spark, parquet_extractors(spark, source_dir), layout, audit)
 

@@ -66,94 +66,113 @@ def bike_usage(spark: SparkSession, source_dir: str, clock: Clock = now) -> Data
 
 
 def trips_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, total and mean duration per weekday of the start date."""
     fact, dims = fact_and_dimensions(spark, source_dir)
     return reports.trips_by_weekday(fact, dims.dates)
 
 
 def trips_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and mean duration per written hour of the start time."""
     fact, dims = fact_and_dimensions(spark, source_dir)
     return reports.trips_by_hour(fact, dims.times)
 
 
 def weekend_weekday_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, total and mean duration per start year, weekend against weekday."""
     fact, dims = fact_and_dimensions(spark, source_dir)
     return reports.weekend_weekday_usage(fact, dims.dates)
 
 
 def monthly_trip_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, distinct bikes, total and mean duration per calendar month of the start."""
     fact, dims = fact_and_dimensions(spark, source_dir)
     return reports.monthly_trip_summary(fact, dims.dates)
 
 
 def quarterly_duration_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and minimum, maximum, total and mean duration per start year and quarter."""
     fact, dims = fact_and_dimensions(spark, source_dir)
     return reports.quarterly_duration_stats(fact, dims.dates)
 
 
 def day_night_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and mean duration per day/night and AM/PM of the start time."""
     fact, dims = fact_and_dimensions(spark, source_dir)
     return reports.day_night_usage(fact, dims.times)
 
 
 def station_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Departures, arrivals and net inflow for every station of the dimension."""
     fact, dims = fact_and_dimensions(spark, source_dir)
     return reports.station_flows(fact, dims.station)
 
 
 def station_hourly_net_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Departures, arrivals and net inflow per station and hour of day."""
     fact, _ = fact_and_dimensions(spark, source_dir)
     return reports.station_hourly_net_flow(fact)
 
 
 def top_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most frequent start-to-end station pairs with their mean duration."""
     fact, dims = fact_and_dimensions(spark, source_dir)
     return reports.top_routes(fact, dims.station)
 
 
 def top_bikes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten bikes with the most riding time, as maintenance candidates."""
     fact, dims = fact_and_dimensions(spark, source_dir)
     return reports.top_bikes(fact, dims.bike)
 
 
 def overnight_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per start date, trips ending on a later date and the longest span in days."""
     fact, _ = fact_and_dimensions(spark, source_dir)
     return reports.overnight_trips(fact)
 
 
 def daily_active_bikes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per start date, trips and the exact number of distinct bikes used."""
     fact, _ = fact_and_dimensions(spark, source_dir)
     return reports.daily_active_bikes(fact)
 
 
 def idle_bikes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bikes of the dimension that made no qualifying trip."""
     fact, dims = fact_and_dimensions(spark, source_dir)
     return reports.idle_bikes(fact, dims.bike)
 
 
 def station_rolling_7d(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per start station and day, that day's trips and those of the 7 days ending on it."""
     fact, _ = fact_and_dimensions(spark, source_dir)
     return reports.station_rolling_7d(fact)
 
 
 def duration_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median and 90th percentile duration per start station from a mergeable sketch."""
     fact, _ = fact_and_dimensions(spark, source_dir)
     return reports.duration_quantiles_approx(fact)
 
 
 def distinct_bikes_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct bikes per start station from a bounded-size sketch."""
     fact, _ = fact_and_dimensions(spark, source_dir)
     return reports.distinct_bikes_approx(fact)
 
 
 def dim_user_type(spark: SparkSession, source_dir: str, clock: Clock = now) -> DataFrame:
+    """The user-type dimension: natural key, id by ascending key, name and load stamp."""
     return dimensions.dim_user_type(read_table(spark, source_dir, "user_type"), clock()).frame
 
 
 def dim_station(spark: SparkSession, source_dir: str, clock: Clock = now) -> DataFrame:
+    """The station dimension: natural key, id by ascending key, name, coordinates and load stamp."""
     return dimensions.dim_station(read_table(spark, source_dir, "station"), clock()).frame
 
 
 def dim_bike(spark: SparkSession, source_dir: str, clock: Clock = now) -> DataFrame:
+    """The bike dimension: natural key, id by ascending key, attributes and load stamp."""
     return dimensions.dim_bike(read_table(spark, source_dir, "bike"), clock()).frame
 
 

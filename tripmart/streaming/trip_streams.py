@@ -45,6 +45,7 @@ def table_sources(spark: SparkSession, source_dir: str, names=TRIP_FILES) -> lis
 
 
 def read_stream(spark: SparkSession, source: StreamSource, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """A stream of the Parquet files of one source, with a fixed schema."""
     reader = spark.readStream.schema(schema)
     if source.glob:
         reader = reader.option("pathGlobFilter", source.glob)
@@ -133,6 +134,7 @@ def _folders(spark: SparkSession, label: str) -> tuple[str, str]:
 
 
 def run_trip_stream_hourly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream both trip files into running hourly counts; return the final table."""
     table, ckpt = _folders(spark, "hourly-counts")
     trips = tagged_stream(spark, table_sources(spark, source_dir), _schemas(spark, source_dir))
     run_to_table(hourly_counts(trips), table, ckpt, complete=True)
@@ -140,6 +142,7 @@ def run_trip_stream_hourly_counts(spark: SparkSession, source_dir: str) -> DataF
 
 
 def run_station_stream_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream both trip files into running per-station totals; return the final table."""
     table, ckpt = _folders(spark, "station-totals")
     trips = tagged_stream(spark, table_sources(spark, source_dir), _schemas(spark, source_dir))
     run_to_table(station_totals(trips), table, ckpt, complete=True)
@@ -147,6 +150,7 @@ def run_station_stream_totals(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def run_trip_stream_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream both trip files, passing each distinct row of a file on once; return the output."""
     table, ckpt = _folders(spark, "dedup")
     trips = tagged_stream(spark, table_sources(spark, source_dir), _schemas(spark, source_dir))
     run_to_table(distinct_trips(trips), table, ckpt, complete=False)
@@ -154,6 +158,7 @@ def run_trip_stream_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_incremental_trip_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream both trip files into fact rows batch by batch; return the appended table."""
     from tripmart.plans.star import star_dimensions
 
     table, ckpt = _folders(spark, "fact-ingest")
