@@ -118,3 +118,25 @@ def test_clock(spark):
     assert tuple(times[9])[:5] == (9, "00:09:00", "00", "12", "09")
     assert tuple(times[1439]) == (2359, "23:59:00", "23", "11", "59", 1439, "PM", "Night")
     assert (times[7 * 60].day_night, times[19 * 60 + 59].day_night, times[20 * 60].day_night) == ("Day", "Day", "Night")
+
+
+def test_strict_filter_fails_on_unreadable_duration(spark):
+    from tripmart.operators.trips import filter_trips
+
+    rows = [("501", "Subscriber"), ("abc", "Subscriber"), (None, "Subscriber"), ("xyz", "Customer")]
+    df = spark.createDataFrame(rows, "tripduration string, usertype string")
+    assert [r[0] for r in filter_trips(df).collect()] == ["501"]
+    with pytest.raises(Exception, match="unreadable trip duration: abc"):
+        filter_trips(df, strict=True).collect()
+    fine = spark.createDataFrame([("501", "Subscriber"), (None, "Subscriber"), ("abc", "Customer"), ("abc", None)],
+                                 "tripduration string, usertype string")
+    assert [r[0] for r in filter_trips(fine, strict=True).collect()] == ["501"]
+
+
+def test_ordered_preview_repeats(spark):
+    from tripmart.operators.profiling import preview
+
+    df = spark.range(1000).selectExpr("id", "id % 7 AS k").repartition(5)
+    first = [tuple(r) for r in preview(df, 5, ["k", "id"]).collect()]
+    assert first == [(0, 0), (7, 0), (14, 0), (21, 0), (28, 0)]
+    assert len(preview(df, 20).collect()) == 20

@@ -88,6 +88,10 @@ def profile_tables(tables: Mapping[str, DataFrame], validators=DEFAULT_VALIDATOR
     return out
 
 
-def preview(df: DataFrame, n: int = 20) -> DataFrame:
-    """The first ``n`` rows of a table, in no defined order, values untouched."""
-    return df.limit(n)
+def preview(df: DataFrame, n: int = 20, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows of a table, values untouched.
+
+    Without ``order_by`` which rows come back is open (the cheapest ``n``);
+    with it, the ``n`` smallest rows by those columns, the same on every run
+    (planned as a per-partition top-n, not a full sort)."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

@@ -59,11 +59,25 @@ FACT_COLUMNS = (
 
 
 def filter_trips(
-    df: DataFrame, user_type: str = QUALIFYING_USER_TYPE, min_duration: int = MIN_DURATION_SECONDS
+    df: DataFrame, user_type: str = QUALIFYING_USER_TYPE, min_duration: int = MIN_DURATION_SECONDS,
+    strict: bool = False,
 ) -> DataFrame:
     """Rows whose usertype equals ``user_type`` exactly and whose duration text
-    reads as a 32-bit integer strictly above ``min_duration``. Never raises."""
+    reads as a 32-bit integer strictly above ``min_duration``.
+
+    By default an unreadable or NULL duration drops the row and nothing
+    raises. With ``strict`` the job fails on the first present duration of
+    a matching row that is not such an integer, for loads that must not
+    lose rows silently.
+    """
     duration = int32_from_text("tripduration")
+    if strict:
+        matching = F.coalesce(F.col("usertype") == F.lit(user_type), F.lit(False))
+        readable = ~matching | duration.isNotNull() | F.col("tripduration").isNull()
+        duration = F.when(
+            F.assert_true(readable, F.concat(F.lit("unreadable trip duration: "), F.col("tripduration"))).isNull(),
+            duration,
+        )
     return df.where((F.col("usertype") == F.lit(user_type)) & (duration > F.lit(min_duration)))
 
 
