@@ -61,6 +61,25 @@ def test_bike_usage_laws(spark, folder):
     assert (ids[0], ids[1], ids[2]) == (1, n, n)
 
 
+def test_route_quantiles_within_bounds(spark):
+    src = data_dir("sf0.01")
+    fact, _ = star.fact_and_dimensions(spark, src)
+    durations = {}
+    for r in fact.where("start_station_id IS NOT NULL AND end_station_id IS NOT NULL").select(
+            "start_station_id", "end_station_id", "trip_duration").collect():
+        durations.setdefault((r[0], r[1]), []).append(r[2])
+    got = star.route_duration_quantiles(spark, src).collect()
+    assert len(got) == len(durations)
+    for r in got:
+        ds = durations[(r["start_station_id"], r["end_station_id"])]
+        n = len(ds)
+        assert r["trip_count"] == n
+        for q, v in ((0.5, r["p50"]), (0.9, r["p90"])):
+            at_most = sum(1 for d in ds if d <= v)
+            below = sum(1 for d in ds if d < v)
+            assert v in ds and at_most >= (q - 0.01) * n and below + 1 <= (q + 0.01) * n + 1
+
+
 def test_approximate_reports_within_bounds(spark):
     src = data_dir("sf0.01")
     fact, _ = star.fact_and_dimensions(spark, src)

@@ -292,3 +292,20 @@ def bike_monthly_usage(fact: DataFrame) -> DataFrame:
         .groupBy("bike_id", F.floor(F.col("start_date") / 100).cast("int").alias("start_month"))
         .agg(*_duration_measures(mean=False))
     )
+
+
+def route_duration_quantiles(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per directed station pair: trips, and median and 90th percentile duration from a mergeable sketch.
+
+    Slow routes show up as pairs whose median is high for their distance.
+    Trips with a NULL station id on either end are left out."""
+    q = F.percentile_approx("trip_duration", [0.5, 0.9], accuracy)
+    return (
+        fact.where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
+        .groupBy("start_station_id", "end_station_id")
+        .agg(F.count(F.lit(1)).alias("trip_count"), q.alias("q"))
+        .select(
+            "start_station_id", "end_station_id", "trip_count",
+            F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90"),
+        )
+    )

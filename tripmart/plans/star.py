@@ -266,3 +266,9 @@ def bike_monthly_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips and seconds ridden per bike and start month."""
     fact, _ = fact_and_dimensions(spark, source_dir)
     return reports.bike_monthly_usage(fact)
+
+
+def route_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median and 90th percentile duration per directed station pair, to spot slow routes."""
+    fact, _ = fact_and_dimensions(spark, source_dir)
+    return reports.route_duration_quantiles(fact)
