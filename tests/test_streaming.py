@@ -88,3 +88,17 @@ def test_sources_follow_table_layout(spark, tmp_path):
     assert all(s.glob is None and s.folder.endswith(f"{s.name}.parquet") for s in split)
     got = ts.run_trip_stream_dedup(spark, str(folder))
     same(got, tagged_trips(read_trip_files(spark, src)).distinct())
+
+
+def test_incremental_ingest_with_shuffled_lookups(spark, tmp_path, parts):
+    from tripmart.operators import dimensions
+
+    sources, schemas, _ = parts
+    dims = star.star_dimensions(spark, data_dir(SRC))
+    spark.conf.set(dimensions.BROADCAST_ROWS_SETTING, "0")
+    try:
+        got = run(spark, tmp_path, sources, schemas, lambda s: ts.fact_increments(s, dims), False, max_files=2)
+        fact, _ = star.fact_and_dimensions(spark, data_dir(SRC))
+        same(got.drop("source_file"), fact)
+    finally:
+        spark.conf.unset(dimensions.BROADCAST_ROWS_SETTING)

@@ -33,6 +33,10 @@ BROADCAST_ROWS = 2_000_000
 BROADCAST_ROWS_SETTING = "spark.tripmart.broadcastRows"
 
 
+# Distinct join-key values given to rows with a NULL key in a shuffled lookup.
+NULL_KEY_SPREAD = 1 << 16
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The largest row count of a table that may be broadcast to every task."""
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
@@ -166,8 +170,9 @@ def lookup(
 
     Every row of ``df`` is kept; an unknown or NULL key gives NULL. A
     dimension with a known row count up to the broadcast limit is broadcast.
-    A larger one is shuffle-joined on the non-NULL keys only, so NULL keys
-    never pile into one task; skewed keys are split by adaptive execution.
+    A larger one is shuffle-joined; rows with a NULL key are spread over
+    many tasks by a salt column, and skewed keys are split by adaptive
+    execution.
     """
     # The dimension side has the same columns in every role, so a dimension
     # looked up twice (start and end, start and stop) is broadcast once.
@@ -175,13 +180,14 @@ def lookup(
     if fits_broadcast(df.sparkSession, dim_rows):
         joined = df.join(F.broadcast(side), key == side["__tm_key"], "left")
         return joined.drop(side["__tm_key"]).withColumnRenamed("__tm_value", out_col)
-    probe = f"__tm_probe_{out_col}"
-    keyed = df.withColumn(probe, key)
-    matched = (
-        keyed.where(F.col(probe).isNotNull())
-        .join(side, F.col(probe) == side["__tm_key"], "left")
-        .drop(side["__tm_key"])
-        .withColumnRenamed("__tm_value", out_col)
-    )
-    missing = keyed.where(F.col(probe).isNull()).withColumn(out_col, F.lit(None).cast(side.schema["__tm_value"].dataType))
-    return matched.unionByName(missing).drop(probe)
+    # A NULL key matches nothing but would hash every such row to one task.
+    # A second join column spreads them: 0 for present keys, and for NULL
+    # keys one of NULL_KEY_SPREAD values drawn by a seeded generator (the
+    # same for a re-run task, and usable in streams); the dimension side is 0.
+    salt = f"__tm_salt_{out_col}"
+    spread = F.floor(F.rand(seed=NULL_KEY_SPREAD) * NULL_KEY_SPREAD).cast("bigint")
+    keyed = df.withColumn(salt, F.when(key.isNull(), spread).otherwise(F.lit(0)))
+    salted = side.withColumn("__tm_salt", F.lit(0).cast("bigint"))
+    cond = (key == salted["__tm_key"]) & (F.col(salt) == salted["__tm_salt"])
+    joined = keyed.join(salted, cond, "left")
+    return joined.drop(salt, "__tm_salt", "__tm_key").withColumnRenamed("__tm_value", out_col)
