@@ -14,6 +14,7 @@ from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tripmart.functions.calendar import date_attributes, time_attributes
 from tripmart.operators.keys import with_dense_ids
@@ -68,8 +69,11 @@ def natural_key_stats(source: DataFrame, key: str) -> dict[str, int]:
 
 def natural_key_stats_many(tables: dict[str, tuple[DataFrame, str]]) -> dict[str, dict[str, int]]:
     """``natural_key_stats`` of several tables from one job over their union."""
+    # Integral keys are compared as 8-byte longs; any other key type as a wide decimal.
+    integral = all(isinstance(df.schema[key].dataType, IntegralType) for df, key in tables.values())
+    key_type = "bigint" if integral else "decimal(38,0)"
     parts = [
-        df.select(F.lit(name).alias("t"), F.col(key).cast("decimal(38,0)").alias("k"))
+        df.select(F.lit(name).alias("t"), F.col(key).cast(key_type).alias("k"))
         for name, (df, key) in tables.items()
     ]
     keys = parts[0]
