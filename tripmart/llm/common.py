@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,3 +46,36 @@ def batches(rows: Iterable[pa.RecordBatch], most_bytes: int = 32 << 20) -> Itera
         step = -(-batch.num_rows // parts) if parts else batch.num_rows
         for start in range(0, batch.num_rows, step):
             yield batch.slice(start, step)
+
+
+class Numbering(dict):
+    """Numbers keys from 0 in the order in which they are first looked up; ``new`` collects them."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.new: list = []
+
+    def __missing__(self, key):
+        number = self[key] = len(self)
+        self.new.append(key)
+        return number
+
+    def numbers(self, keys: list) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, keys), np.int64, len(keys))
+
+
+def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums of consecutive stretches of ``values`` (along the first axis); 0 for empty ones."""
+    out = np.zeros((len(sizes), *values.shape[1:]), dtype=np.float64)
+    has = np.flatnonzero(sizes)
+    if len(has):
+        out[has] = np.add.reduceat(values, (np.cumsum(sizes) - sizes)[has], axis=0, dtype=np.float64)
+    return out
+
+
+def find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``keys`` in an ascending array, and whether they are there."""
+    if not len(sorted_keys):
+        return np.zeros(len(keys), dtype=np.int64), np.zeros(len(keys), dtype=bool)
+    at = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
+    return at, sorted_keys[at] == keys

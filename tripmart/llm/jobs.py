@@ -5,12 +5,14 @@ Every job is a function of the session and the folder of input tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.common import table
 from tripmart.llm.id_files import round_trip
+from tripmart.llm.language_id import fit_language_models, identify_languages
 from tripmart.llm.packing import pack_documents
+from tripmart.llm.simhash import near_duplicates
 from tripmart.llm.tokens import tokenizer_json
 from tripmart.llm.url_filter import RULE_SCHEMA, judge_urls
 
@@ -39,3 +41,21 @@ def token_id_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all documents as compressed token-id files and report each document as read back."""
     back = round_trip(table(spark, source_dir, "documents"), tokenizer_json("word_bpe_49k.json"), end_id=1)
     return back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _remainder(divisor: int) -> Column:
+    """Remainder of the CRC32 of a document's id as text, which deals documents into folds."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predict the language of every document from the labels of two thirds of them."""
+    documents = table(spark, source_dir, "documents")
+    held_out = F.coalesce(_remainder(3) == 1, F.lit(False))
+    models = fit_language_models(documents.where(~held_out))
+    return identify_languages(documents.select("doc_id", "text", held_out.alias("held_out")), models).drop("text")
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerprint every document and name its group of near copies."""
+    return near_duplicates(table(spark, source_dir, "documents"), shingle=4, most_bits=4)
