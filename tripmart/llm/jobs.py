@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.common import table
+from tripmart.llm.decontaminate import find_leaks
 from tripmart.llm.id_files import round_trip
 from tripmart.llm.language_id import fit_language_models, identify_languages
+from tripmart.llm.ngram_model import score_texts
 from tripmart.llm.packing import pack_documents
 from tripmart.llm.simhash import near_duplicates
 from tripmart.llm.tokens import tokenizer_json
@@ -59,3 +61,14 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint every document and name its group of near copies."""
     return near_duplicates(table(spark, source_dir, "documents"), shingle=4, most_bits=4)
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with how much of it is there."""
+    return find_leaks(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+
+
+def text_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every document by a word-pair model learned from six sevenths of them."""
+    held_out = F.coalesce(_remainder(7) == 2, F.lit(False))
+    return score_texts(table(spark, source_dir, "documents"), ~held_out).withColumn("held_out", ~F.col("learned"))
