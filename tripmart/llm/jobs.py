@@ -12,8 +12,10 @@ from tripmart.llm.common import table
 from tripmart.llm.decontaminate import find_leaks
 from tripmart.llm.id_files import round_trip
 from tripmart.llm.language_id import fit_language_models, identify_languages
+from tripmart.llm.neighbours import nearest_neighbours
 from tripmart.llm.ngram_model import score_texts
 from tripmart.llm.packing import pack_documents
+from tripmart.llm.quality import fit_quality, rate_documents
 from tripmart.llm.simhash import near_duplicates
 from tripmart.llm.tokens import tokenizer_json
 from tripmart.llm.url_filter import RULE_SCHEMA, judge_urls
@@ -72,3 +74,17 @@ def text_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every document by a word-pair model learned from six sevenths of them."""
     held_out = F.coalesce(_remainder(7) == 2, F.lit(False))
     return score_texts(table(spark, source_dir, "documents"), ~held_out).withColumn("held_out", ~F.col("learned"))
+
+
+def vector_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding."""
+    return nearest_neighbours(table(spark, source_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rate every document from the graded ones: toxic, poor or good."""
+    documents, labels = table(spark, source_dir, "documents"), table(spark, source_dir, "labels")
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+    rated = documents.select("doc_id", "text").join(labels.select("doc_id", grade.alias("grade")), "doc_id")
+    model = fit_quality(rated, n_grades=3)
+    return rate_documents(documents.select("doc_id", "text"), model, wanted=2).drop("text")
