@@ -27,6 +27,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bucketed(df: DataFrame, key: str, label: str) -> DataFrame:
+    """``df`` written to the shared folder in buckets of ``key``: later groups of that key need no shuffle of it."""
+    path = new_work_dir(df.sparkSession, label)
+    name = f"{label}_{path[-8:]}".replace("-", "_")
+    writer = df.write.option("compression", "zstd").option("path", path)
+    writer.bucketBy(partitions(df, 16), key).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def partitions(df: DataFrame, least: int = 1) -> int:
     """Partitions for an explicit repartition: the session's setting for shuffles."""
     return max(least, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -16,6 +16,7 @@ from tripmart.llm.neighbours import nearest_neighbours
 from tripmart.llm.ngram_model import score_texts
 from tripmart.llm.packing import pack_documents
 from tripmart.llm.quality import fit_quality, rate_documents
+from tripmart.llm.repeats import remove_repeats
 from tripmart.llm.simhash import near_duplicates
 from tripmart.llm.tokens import tokenizer_json
 from tripmart.llm.url_filter import RULE_SCHEMA, judge_urls
@@ -88,3 +89,9 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     rated = documents.select("doc_id", "text").join(labels.select("doc_id", grade.alias("grade")), "doc_id")
     model = fit_quality(rated, n_grades=3)
     return rate_documents(documents.select("doc_id", "text"), model, wanted=2).drop("text")
+
+
+def repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove all strings of 200 bytes that occur more than once, and report what each document keeps."""
+    cut = remove_repeats(table(spark, source_dir, "documents").select("doc_id", "text"), length=200)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -10,7 +10,6 @@ A very frequent word or pair thus costs one entry per batch.
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,24 +19,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.common import Numbering, batches, partitions, stored, sums, texts_of
+from tripmart.llm.common import Numbering, batches, bucketed, partitions, sums, texts_of
+from tripmart.llm.exchange import MESSAGE, exchange, messages, pack, replies, rows_of, unpack
 
-MESSAGE = "shard int, batch long, keys binary, figures binary"
-REPLY = "batch long, shard int, figures binary, summary array<double>"
 END = b"\n"  # no word holds white space; also stands for what precedes the first word
-CODEC = pa.Codec("zstd", 1)
-
-
-def pack(values: np.ndarray) -> bytes:
-    """An array with equal bytes of its items next to each other, compressed; short integers take little room."""
-    planes = np.ascontiguousarray(values.reshape(-1, 1).view(np.uint8).reshape(values.size, -1).T)
-    return values.nbytes.to_bytes(8, "little") + CODEC.compress(planes.tobytes(), asbytes=True)
-
-
-def unpack(data: bytes, kind: type) -> np.ndarray:
-    size = int.from_bytes(data[:8], "little")
-    planes = np.frombuffer(CODEC.decompress(data[8:], size, asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).reshape(-1).view(kind)
 
 
 def _encode(documents: DataFrame, learn: Column, batch_bytes: int) -> DataFrame:
@@ -97,72 +82,9 @@ class _Batch:
         return mixed ^ (mixed >> np.uint64(29))
 
 
-def _rows(table: pa.Table | pa.RecordBatch) -> Iterator[dict]:
-    for i in range(table.num_rows):
-        yield {name: table.column(name)[i].as_py() for name in table.schema.names}
-
-
-def _messages(number: int, hashes: np.ndarray, figures: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
-    """One message per shard: sorted hashes as steps, and a row of figures each."""
-    order = np.argsort(hashes)
-    hashes, figures = hashes[order], figures[order].astype(np.uint32)
-    width = (1 << 64) // shards + 1
-    cuts = np.searchsorted(hashes, np.array([i * width for i in range(shards)], dtype=np.uint64)).tolist()
-    for shard, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(hashes)])):
-        if a < b:
-            row = [[shard], [number], [pack(np.diff(hashes[a:b], prepend=np.uint64(0)))], [pack(figures[a:b].reshape(-1))]]
-            types = [pa.int32(), pa.int64(), pa.binary(), pa.binary()]
-            names = ["shard", "batch", "keys", "figures"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(row, types)], names)
-
-
-def _exchange(messages: DataFrame, width: int, label: str) -> DataFrame:
-    """Answer every message with the sums of its figures over all messages, and whether it owns the entry.
-
-    The first figure of an entry is positive where it was learned; the first
-    such message owns it. Each shard also sums up its learned entries: their
-    number, the sum of the last listed count, and how many have it at 1, 2, 3 and 4.
-    """
-
-    def answer(table: pa.Table) -> pa.Table:
-        rows = sorted(_rows(table), key=lambda r: r["batch"])
-        keys = [np.cumsum(unpack(r["keys"], np.uint64), dtype=np.uint64) for r in rows]
-        with tempfile.TemporaryFile() as file:  # the shard's arrays live outside the worker's heap
-            np.unique(np.concatenate(keys)).tofile(file)
-            file.flush()
-            entries = np.memmap(file, np.uint64, "r")
-            totals, owned = np.zeros((len(entries), width), np.int64), np.zeros(len(entries), bool)
-            owners = []
-            for key, row in zip(keys, rows):
-                at = np.searchsorted(entries, key)
-                figures = unpack(row["figures"], np.uint32).reshape(-1, width)
-                owners.append((figures[:, 0] > 0) & ~owned[at])
-                owned[at] |= figures[:, 0] > 0
-                totals[at] += figures
-            counts = totals[owned, min(1, width - 1)]
-            summary = [owned.sum(), counts.sum(), *((counts == k).sum() for k in range(1, 5)), totals[:, 0].sum()]
-            out = []
-            for key, owner, row in zip(keys, owners, rows):
-                figures = np.column_stack([totals[np.searchsorted(entries, key)], owner]).astype(np.uint32)
-                out.append((row["batch"], row["shard"], pack(figures.reshape(-1)), [float(x) for x in summary]))
-                summary = [0.0] * len(summary)
-        types = [pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.float64())]
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*out), types)], ["batch", "shard", "figures", "summary"])
-
-    return stored(messages.groupBy("shard").applyInArrow(answer, REPLY), label)
-
-
-def _replies(table: pa.Table, hashes: np.ndarray, width: int) -> np.ndarray:
-    """The answers to a batch's messages in the order of its ``hashes``."""
-    rows = sorted(_rows(table), key=lambda r: r["shard"])
-    out = np.empty((len(hashes), width + 1), np.int64)
-    out[np.argsort(hashes)] = np.concatenate([unpack(r["figures"], np.uint32).reshape(-1, width + 1) for r in rows])
-    return out
-
-
-def _summary(replies: DataFrame) -> list[float]:
+def _summary(answers: DataFrame) -> list[float]:
     sums_ = [F.coalesce(F.sum(F.col("summary")[i]), F.lit(0.0)) for i in range(7)]
-    return list(replies.agg(*sums_).first())
+    return list(answers.agg(*sums_).first())
 
 
 def _discounts(counts: list[float]) -> np.ndarray:
@@ -184,31 +106,31 @@ def score_texts(documents: DataFrame, learn: Column, batch_bytes: int = 32 << 20
     word frequency with one added to each count), score (by the model) and
     perplexity.
     """
-    encoded = stored(_encode(documents, learn, batch_bytes), "encoded-texts")
+    encoded = bucketed(_encode(documents, learn, batch_bytes), "batch", "encoded-texts")
     shards = partitions(encoded, 16)
 
     def pairs(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for batch in rows for r in _rows(batch)):
+        for row in (r for batch in rows for r in rows_of(batch)):
             batch = _Batch(row)
             counts = np.bincount(batch.pair_of, batch.learned, len(batch.pairs))
-            yield from _messages(batch.number, batch.pair_hashes(), counts[:, None], shards)
+            yield from messages(batch.number, batch.pair_hashes(), counts[:, None], shards)
 
-    pair_counts = _exchange(encoded.mapInArrow(pairs, MESSAGE), 1, "pair-counts")
+    pair_counts = exchange(encoded.mapInArrow(pairs, MESSAGE), 1, "pair-counts")
     kinds, _, *seen, _ = _summary(pair_counts)
     pair_discounts = _discounts(seen)
 
     def words(left: pa.Table, right: pa.Table) -> pa.Table:
-        batch = _Batch(next(_rows(left)))
-        count, owner = _replies(right, batch.pair_hashes(), 1).T
+        batch = _Batch(next(rows_of(left)))
+        count, owner = replies(right, batch.pair_hashes(), 1).T
         size, own = len(batch.words), owner > 0
         figures = np.column_stack(
             [np.bincount(batch.tokens, batch.learned, size), np.bincount(batch.after[own], minlength=size)]
             + [np.bincount(batch.before[own & c], minlength=size) for c in (count == 1, count == 2, count > 2)]
         )
-        return pa.Table.from_batches(_messages(batch.number, batch.words, figures, shards))
+        return pa.Table.from_batches(messages(batch.number, batch.words, figures, shards))
 
     together = encoded.groupBy("batch").cogroup(pair_counts.groupBy("batch"))
-    word_counts = _exchange(together.applyInArrow(words, MESSAGE), 5, "word-counts")
+    word_counts = exchange(together.applyInArrow(words, MESSAGE), 5, "word-counts")
     known_words, _, *seen, train_tokens = _summary(word_counts)
     word_discounts = _discounts(seen)
     # What the discounts of single words leave over is shared by all words and one unknown word.
@@ -220,10 +142,10 @@ def score_texts(documents: DataFrame, learn: Column, batch_bytes: int = 32 << 20
     )
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        batch = _Batch(next(_rows(left)))
-        is_word = np.array([r["kind"] == "word" for r in _rows(right.select(["kind"]))])
-        pair_count = _replies(right.filter(pa.array(~is_word)), batch.pair_hashes(), 1)[:, 0]
-        count, before, one, two, more, _ = _replies(right.filter(pa.array(is_word)), batch.words, 5).T
+        batch = _Batch(next(rows_of(left)))
+        is_word = np.array([r["kind"] == "word" for r in rows_of(right.select(["kind"]))])
+        pair_count = replies(right.filter(pa.array(~is_word)), batch.pair_hashes(), 1)[:, 0]
+        count, before, one, two, more, _ = replies(right.filter(pa.array(is_word)), batch.words, 5).T
         single = np.maximum(before - word_discounts[np.minimum(before, 3)], 0) / max(kinds, 1) + spare / (known_words + 1)
         left_over = np.where(count > 0, (np.column_stack([one, two, more]) @ pair_discounts[1:]) / np.maximum(count, 1), 1.0)
         own = np.maximum(pair_count - pair_discounts[np.minimum(pair_count, 3)], 0) / np.maximum(count[batch.before], 1)
