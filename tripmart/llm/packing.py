@@ -45,12 +45,15 @@ def cut_windows(places: np.ndarray, penalty: np.ndarray, window: int) -> np.ndar
     of each. Returns the chosen places, 0 included.
     """
     # Starts that make a window of exactly 2^k ids, which needs no padding.
+    index = np.full(int(places[-1]) + 1, -1, dtype=np.int32)
+    index[places] = np.arange(len(places))
     exact: dict[int, list[int]] = {}
     size = 1
     while size < window:
-        at = np.searchsorted(places, places - size)
-        for j in np.flatnonzero(places[at] == places - size).tolist():
-            exact.setdefault(j, []).append(int(at[j]))
+        start = index[np.maximum(places - size, 0)]
+        has = np.flatnonzero((start >= 0) & (places >= size))
+        for j, i in zip(has.tolist(), start[has].tolist()):
+            exact.setdefault(j, []).append(i)
         size *= 2
     where, price = places.tolist(), (penalty + WINDOW_COST).tolist()
     cost, back = [0.0] * len(where), [0] * len(where)

@@ -45,27 +45,37 @@ class ChunkEncoder:
         self.words: dict[str, bytes] = {}  # by what follows a blank, or begins with a line break
         self.chunks: dict[str, bytes] = {}
 
-    def _joined(self, memo: dict[str, bytes], parts: list[str]) -> bytes:
-        try:
-            return b"".join(map(memo.__getitem__, parts))
-        except KeyError:
-            if len(memo) > self.most:
-                memo.clear()
-            new = [p for p in set(parts) if p not in memo]
-            texts = new if memo is self.chunks else [p if p[:1] == "\n" else " " + p for p in new]
-            for part, code in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                memo[part] = array("I", code.ids).tobytes()
-            return b"".join(map(memo.__getitem__, parts))
+    def _learn(self, memo: dict[str, bytes], parts: set[str]) -> None:
+        new = list(parts)
+        texts = new if memo is self.chunks else [p if p[:1] == "\n" else " " + p for p in new]
+        for part, code in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            memo[part] = array("I", code.ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text. Single blanks and line breaks, the common case, need no pattern search."""
-        out = []
-        for text in texts:
+        for memo in (self.chunks, self.words):
+            if len(memo) > self.most:
+                memo.clear()
+        chunk, word = self.chunks.__getitem__, self.words.__getitem__
+        out, unread = [b""] * len(texts), []
+        chunks: set[str] = set()
+        words: set[str] = set()
+        for i, text in enumerate(texts):
             if any(c in text for c in (ASCII_ODD if text.isascii() else ODD)):
-                out.append(self._joined(self.chunks, CHUNK.findall(text)))
+                first, rest = CHUNK.findall(text), []
             else:
                 first, *rest = text.replace("\n", " \n").split(" ")
-                out.append(self._joined(self.chunks, [first] if first else []) + self._joined(self.words, rest))
+                first = [first] if first else []
+            try:
+                out[i] = b"".join(map(chunk, first)) + b"".join(map(word, rest))
+            except KeyError:
+                unread.append((i, first, rest))
+                chunks.update(set(first).difference(self.chunks))
+                words.update(set(rest).difference(self.words))
+        self._learn(self.chunks, chunks)
+        self._learn(self.words, words)
+        for i, first, rest in unread:
+            out[i] = b"".join(map(chunk, first)) + b"".join(map(word, rest))
         return out
 
 
