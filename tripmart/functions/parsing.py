@@ -11,17 +11,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# All patterns end with \z, as $ would also match in front of a final line break.
+
 # An optional sign followed by ASCII digits, after trimming blanks.
-INT_TEXT = r"^[+-]?[0-9]+$"
+INT_TEXT = r"\A[+-]?[0-9]+\z"
 
 # 'yyyy-MM-dd HH:mm:ss' with an optional fraction of one to six digits.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+TIMESTAMP_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 # The layout the source system promises: a fraction of one to four digits.
-LAYOUT_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,4}$"
+LAYOUT_TIMESTAMP_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,4}\z"
 
 # A calendar date written as yyyy-MM-dd.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

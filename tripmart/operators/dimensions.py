@@ -186,10 +186,10 @@ def lookup(
         return joined.drop(side["__tm_key"]).withColumnRenamed("__tm_value", out_col)
     # A NULL key matches nothing but would hash every such row to one task.
     # A second join column spreads them: 0 for present keys, and for NULL
-    # keys one of NULL_KEY_SPREAD values drawn by a seeded generator (the
-    # same for a re-run task, and usable in streams); the dimension side is 0.
+    # keys one of NULL_KEY_SPREAD values hashed from the row (the same for a
+    # re-run task, whatever the order of its rows); the dimension side is 0.
     salt = f"__tm_salt_{out_col}"
-    spread = F.floor(F.rand(seed=NULL_KEY_SPREAD) * NULL_KEY_SPREAD).cast("bigint")
+    spread = F.pmod(F.xxhash64(*df.columns), F.lit(NULL_KEY_SPREAD)).cast("bigint")
     keyed = df.withColumn(salt, F.when(key.isNull(), spread).otherwise(F.lit(0)))
     salted = side.withColumn("__tm_salt", F.lit(0).cast("bigint"))
     cond = (key == salted["__tm_key"]) & (F.col(salt) == salted["__tm_salt"])

@@ -266,14 +266,14 @@ def duration_quantiles_approx(fact: DataFrame, accuracy: int = 10_000) -> DataFr
     )
 
 
-def distinct_bikes_approx(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct bikes per start station from a HyperLogLog++ sketch of bounded size."""
+def distinct_bikes_approx(fact: DataFrame, log_buckets: int = 12) -> DataFrame:
+    """Distinct bikes per start station from a HyperLogLog sketch of 2^``log_buckets`` buckets; small counts are near exact."""
     return (
         fact.where(F.col("start_station_id").isNotNull() & F.col("bike_id").isNotNull())
         .groupBy("start_station_id")
         .agg(
             F.count(F.lit(1)).alias("trip_count"),
-            F.approx_count_distinct("bike_id", rsd).cast("double").alias("approx_bikes"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("bike_id", log_buckets)).cast("double").alias("approx_bikes"),
         )
     )
 

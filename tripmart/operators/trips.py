@@ -84,12 +84,14 @@ def filter_trips(
 def combine_trips(stamped: Sequence[DataFrame], **filter_args) -> DataFrame:
     """Distinct union of filtered, stamped trip files over 18 columns plus ``created_at``.
 
-    Files lacking ``postal_code`` get NULL. As each file carries its own
-    stamp, a row found in two files survives twice, while repeats within a
-    file collapse. Partial aggregation removes repeats before the shuffle.
+    Files lacking ``postal_code`` get NULL. A row found in two files survives
+    twice, while repeats within a file collapse. Partial aggregation removes
+    repeats before the shuffle.
     """
-    parts = [_with_trip_layout(filter_trips(df, **filter_args)) for df in stamped]
-    return reduce(DataFrame.unionByName, parts).distinct()
+    parts = [
+        _with_trip_layout(filter_trips(df, **filter_args)).withColumn("__tm_file", F.lit(i)) for i, df in enumerate(stamped)
+    ]
+    return reduce(DataFrame.unionByName, parts).distinct().drop("__tm_file")
 
 
 def _with_trip_layout(df: DataFrame) -> DataFrame:

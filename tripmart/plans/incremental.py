@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.dimensions import KeyViolation, natural_key_stats
 from tripmart.operators.keys import with_dense_ids
+from tripmart.operators.schema import timestamp_literal
 from tripmart.operators.trips import (
     StarDimensions, combine_trips, number_trip_fact, trip_fact_rows, FACT_COLUMNS,
 )
+from tripmart.session import now
 from tripmart.sources.sinks import load_full_refresh, materialize
 
 
@@ -30,6 +32,8 @@ def merge_dimension(
     Known keys keep their id and take the source's attribute values
     (NULLs included); new keys get ids after the current maximum, in
     ascending key order; keys absent from the source stay as they were.
+    Other columns of the dimension are kept; in new rows ``created_at`` is the
+    load time and the rest is NULL.
     Merging the same source twice gives the same result as once.
     """
     key = source_key or nk_col
@@ -39,17 +43,21 @@ def merge_dimension(
         raise KeyViolation(f"{key}: {bad}")
     src = source.select(F.col(key).cast("int").alias(nk_col), *[F.col(a).alias(f"__s_{a}") for a in attributes])
     src = src.withColumn("__in_src", F.lit(True))
-    old = existing.select(id_col, nk_col, *attributes)
+    others = [c for c in existing.columns if c not in (id_col, nk_col, *attributes)]
+    old = existing.select(id_col, nk_col, *attributes, *others)
     kept = old.join(src, nk_col, "left").select(
         id_col, nk_col,
         *[F.when(F.col("__in_src"), F.col(f"__s_{a}")).otherwise(F.col(a)).alias(a) for a in attributes],
+        *others,
     )
     top = existing.agg(F.max(id_col)).first()[0] or 0
     new = src.join(old.select(nk_col), nk_col, "left_anti").select(
         nk_col, *[F.col(f"__s_{a}").alias(a) for a in attributes]
     )
     numbered = with_dense_ids(new, "__n", order_by=[nk_col]).select(
-        (F.col("__n") + F.lit(top)).cast("bigint").alias(id_col), nk_col, *attributes
+        (F.col("__n") + F.lit(top)).cast("bigint").alias(id_col), nk_col, *attributes,
+        *[(timestamp_literal(now()) if c == "created_at" else F.lit(None)).cast(existing.schema[c].dataType).alias(c)
+          for c in others],
     )
     return kept.unionByName(numbered)
 

@@ -9,7 +9,7 @@ it was. Each extract, transform and load appends one audit row.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,9 +18,9 @@ from pyspark.sql.types import (
     IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType,
 )
 
-from tripmart.operators.checks import ForeignKeyViolation, check_foreign_keys, fact_foreign_keys
+from tripmart.operators.checks import ForeignKeyViolation, check_foreign_keys, check_unique, fact_foreign_keys
 from tripmart.operators.dimensions import (
-    LOADED_DIMENSIONS, Dimension, build_dimension, build_loaded_dimensions, date_dimension, natural_key_stats_many,
+    LOADED_DIMENSIONS, Dimension, KeyViolation, build_dimension, build_loaded_dimensions, date_dimension, natural_key_stats_many,
     time_dimension,
 )
 from tripmart.operators.schema import stamp_ingest_time
@@ -32,7 +32,7 @@ from tripmart.session import new_work_dir, now
 from tripmart.sources.audit import AuditLog
 from tripmart.sources.jdbc import read_jdbc, write_jdbc
 from tripmart.sources.sinks import empty_table, load_full_refresh, materialize, table_exists
-from tripmart.sources.tables import INPUT_TABLES, read_table
+from tripmart.sources.tables import INPUT_TABLES, TRIP_FILES, read_table
 
 Clock = Callable[[], object]
 Extractor = Callable[[], DataFrame]
@@ -45,6 +45,13 @@ STAGING_TABLES = {
     "trips_2019": "trip_data_2019",
     "trips_2020": "trip_data_2020",
 }
+
+
+def staging_table(name: str) -> str:
+    """The staging table of an input; further yearly trip files follow the first two."""
+    return STAGING_TABLES.get(name, name.replace("trips_", "trip_data_", 1))
+
+
 SOURCE_LABELS = {
     "user_type": "source_db",
     "station": "source_db",
@@ -179,7 +186,7 @@ def staging_refresh(
             with audit.step("staging", "extraction", SOURCE_LABELS.get(name, "source_db"), name):
                 frames[name] = extract()
         for name, df in frames.items():
-            target = STAGING_TABLES.get(name, name)
+            target = staging_table(name)
             with audit.step("staging", "load", SOURCE_LABELS.get(name, "source_db"), target):
                 stamped = stamp_ingest_time(df, clock())
                 rows = layout.replace(stamped, "staging", target)
@@ -200,33 +207,38 @@ def ensure_calendar(spark: SparkSession, layout: WarehouseLayout) -> tuple[DataF
 
 
 def warehouse_refresh(
-    spark: SparkSession, layout: WarehouseLayout, audit: AuditLog, clock: Clock = now
+    spark: SparkSession, layout: WarehouseLayout, audit: AuditLog, clock: Clock = now,
+    trip_files: Sequence[str] = TRIP_FILES,
 ) -> DataFrame:
     """Rebuild dim_user_type, dim_station, dim_bike, fact_trip_data and fact_bike_usage from staging.
 
+    The fact holds the trips of all ``trip_files``. A user-type name that
+    occurs twice would double its trips, so it raises before any write.
     Returns table_name and row_count per table written.
     """
     try:
-        return _rebuild_warehouse(spark, layout, audit, clock)
+        return _rebuild_warehouse(spark, layout, audit, clock, trip_files)
     finally:
         audit.flush()
 
 
-def _rebuild_warehouse(spark: SparkSession, layout: WarehouseLayout, audit: AuditLog, clock: Clock) -> DataFrame:
+def _rebuild_warehouse(
+    spark: SparkSession, layout: WarehouseLayout, audit: AuditLog, clock: Clock, trip_files: Sequence[str]
+) -> DataFrame:
     dates, times = ensure_calendar(spark, layout)
     src = {}
     for name in ("user_type", "station", "bike"):
         with audit.step("warehouse", "extraction", "staging", name):
             src[name] = layout.read(spark, "staging", name)
     with audit.step("warehouse", "extraction", "staging", "combined_trip_data"):
-        combined = combine_trips(
-            [layout.read(spark, "staging", STAGING_TABLES[f]) for f in ("trips_2019", "trips_2020")]
-        )
+        combined = combine_trips([layout.read(spark, "staging", staging_table(f)) for f in trip_files])
     load_time = clock()
     stats = natural_key_stats_many({n: (src[n], LOADED_DIMENSIONS[n][0]) for n in src})
     dims = {}
     for name in ("user_type", "station", "bike"):
         with audit.step("warehouse", "transform", "staging", f"dim_{name}"):
+            if name == "user_type":
+                _raise_on_repeats(check_unique([(name, src[name], "user_type_name")]))
             source_key, nk, id_col, attrs = LOADED_DIMENSIONS[name]
             built = build_dimension(src[name], source_key, nk, id_col, attrs, load_time, name, stats[name])
             dims[f"dim_{name}"] = Dimension(materialize(built.frame), built.rows, id_col, nk)
@@ -251,6 +263,12 @@ def _rebuild_warehouse(spark: SparkSession, layout: WarehouseLayout, audit: Audi
     return spark.createDataFrame(report, "table_name string, row_count bigint")
 
 
+def _raise_on_repeats(repeated: DataFrame) -> None:
+    found = repeated.limit(5).collect()
+    if found:
+        raise KeyViolation(f"repeated names that would multiply trips, e.g. {[tuple(r) for r in found]}")
+
+
 def _raise_on_orphans(violations: DataFrame) -> None:
     found = violations.limit(5).collect()
     if found:
@@ -263,7 +281,8 @@ def full_refresh(
 ) -> DataFrame:
     """Staging, then (only if staging succeeded) the warehouse; one row per table written."""
     staged = staging_refresh(spark, extractors, layout, audit, clock).collect()
-    built = warehouse_refresh(spark, layout, audit, clock).collect()
+    trip_files = [name for name in extractors if name.startswith("trips_")]
+    built = warehouse_refresh(spark, layout, audit, clock, trip_files).collect()
     rows = [("staging", r["table_name"], r["row_count"]) for r in staged]
     rows += [("warehouse", r["table_name"], r["row_count"]) for r in built]
     return spark.createDataFrame(rows, "phase string, table_name string, row_count bigint")

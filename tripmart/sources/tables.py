@@ -42,44 +42,39 @@ SHARED_TRIP_COLUMNS = tuple(c for c in TRIP_COLUMNS if c != "postal_code")
 FILE_YEARS = {"trips_2019": 2019, "trips_2020": 2020}
 
 
-# The declared layout of each input. Reading with it skips a schema-inference
-# job per table and rejects a file whose columns have other types.
-INPUT_SCHEMAS = {
-    "user_type": "user_type_id bigint, user_type_name string",
-    "station": "station_id bigint, station_name string, latitude double, longitude double",
-    "bike": "bike_id bigint, type string, model string, purchase_date date",
-    "trips_2019": ", ".join(f"{c} string" for c in SHARED_TRIP_COLUMNS),
-    "trips_2020": ", ".join(f"{c} string" for c in TRIP_COLUMNS),
-}
-
-
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str, declared: bool = True) -> DataFrame:
-    """Read one input table stored as ``<source_dir>/<name>.parquet``.
+def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Read one input table stored as ``<source_dir>/<name>.parquet``, with the columns that it has."""
+    return spark.read.parquet(table_path(source_dir, name))
 
-    Known inputs are read with their declared layout unless ``declared`` is
-    False, in which case the file's own schema is used."""
-    reader = spark.read
-    if declared and name in INPUT_SCHEMAS:
-        reader = reader.schema(INPUT_SCHEMAS[name])
-    return reader.parquet(table_path(source_dir, name))
+
+def with_plain_headers(df: DataFrame) -> DataFrame:
+    """Trip columns under their plain names: the source's CSV headers have blanks, as in ``start station id``."""
+    plain = {c: c.strip().replace(" ", "_") for c in df.columns}
+    return df.withColumnsRenamed({c: n for c, n in plain.items() if n in TRIP_COLUMNS and n not in df.columns})
 
 
 def align_trip_columns(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """All 18 trip columns in file order, then ``keep``; a missing trip column becomes NULL text."""
-    present = set(df.columns)
-    return df.select(
-        *[F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in TRIP_COLUMNS],
-        *[F.col(c) for c in keep],
-    )
+    """All 18 trip columns in file order, then ``keep``.
+
+    ``postal_code``, which older files lack, becomes NULL text; any other missing
+    trip column is an error.
+    """
+    df = with_plain_headers(df)
+    missing = [c for c in SHARED_TRIP_COLUMNS if c not in df.columns]
+    if missing:
+        raise ValueError(f"trip columns are missing: {', '.join(missing)}")
+    if "postal_code" not in df.columns:
+        df = df.withColumn("postal_code", F.lit(None).cast("string"))
+    return df.select(*TRIP_COLUMNS, *keep)
 
 
 def read_trip_files(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """Both yearly trip files, keyed by file name, with their own columns."""
-    return {name: read_table(spark, source_dir, name) for name in TRIP_FILES}
+    return {name: with_plain_headers(read_table(spark, source_dir, name)) for name in TRIP_FILES}
 
 
 def tagged_trips(frames: dict[str, DataFrame]) -> DataFrame:
