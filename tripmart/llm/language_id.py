@@ -25,6 +25,7 @@ from tripmart.llm.common import Numbering, batches, find, sums
 LETTERS = re.compile(r"[^\W\d_]+")
 BOUNDARY = "\x02"
 UNKNOWN = "und"
+SOME_WORDS = 20_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -59,7 +60,10 @@ class CharacterModels:
     limits: list[float] = field(default_factory=list)  # highest cross-entropy by log2 of the text's length
 
     def word_scores(self, words: list[str]) -> np.ndarray:
-        """Log2 probability of each word in each language."""
+        """Log2 probability of each word in each language; some words at a time, which bounds the memory."""
+        if len(words) > SOME_WORDS:
+            parts = range(0, len(words), SOME_WORDS)
+            return np.concatenate([self.word_scores(words[i : i + SOME_WORDS]) for i in parts])
         codes, at, word = _windows(words, self.order)
         total = np.zeros((len(at), len(self.languages)), dtype=np.float64)
         left = np.arange(len(at))
@@ -184,6 +188,14 @@ def fit_language_models(
             share = F.when(F.col("lang") == language, most_documents / n).otherwise(share)
     chosen = usable.withColumn("place", place / share).where("place < 1").select("text", "lang", "place")
 
+    def grams_of(language: str, some: list[str], times: np.ndarray) -> pa.RecordBatch:
+        codes, at, word = _windows(some, order)
+        window = np.column_stack([codes[at - i] for i in range(order - 1, -1, -1)])
+        _, first, group = np.unique(gram_hashes(list(window.T)), return_index=True, return_inverse=True)
+        grams = pa.array([g.tobytes().decode("utf-32-le") for g in window[first].astype("<u4")])
+        columns = [pa.array([language] * len(first)), grams, pa.array(np.bincount(group, times[word]).astype(np.int64))]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "gram", "n"])
+
     def count(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: dict[str, Counter] = defaultdict(Counter)
         for batch in batches(rows):
@@ -194,15 +206,9 @@ def fit_language_models(
             for token, n in tokens.items():
                 for word in LETTERS.findall(token.lower()):
                     plain[word] += n
-            if not plain:
-                continue
-            codes, at, word = _windows(list(plain), order)
-            window = np.column_stack([codes[at - i] for i in range(order - 1, -1, -1)])
-            _, first, group = np.unique(gram_hashes(list(window.T)), return_index=True, return_inverse=True)
-            totals = np.bincount(group, np.fromiter(plain.values(), np.float64, len(plain))[word]).astype(np.int64)
-            grams = pa.array([g.tobytes().decode("utf-32-le") for g in window[first].astype("<u4")])
-            names = pa.array([language] * len(first))
-            yield pa.RecordBatch.from_arrays([names, grams, pa.array(totals)], ["lang", "gram", "n"])
+            distinct, times = list(plain), np.fromiter(plain.values(), np.float64, len(plain))
+            for at in range(0, len(distinct), SOME_WORDS):
+                yield grams_of(language, distinct[at : at + SOME_WORDS], times[at : at + SOME_WORDS])
 
     found = (
         chosen.where("place >= 0.1 OR place < 0.0001").mapInArrow(count, "lang string, gram string, n long")
