@@ -46,7 +46,7 @@ def texts_of(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.large_binary()).to_pylist()]
 
 
-def batches(rows: Iterable[pa.RecordBatch], most_bytes: int = 32 << 20) -> Iterable[pa.RecordBatch]:
+def batches(rows: Iterable[pa.RecordBatch], most_bytes: int = 4 << 20) -> Iterable[pa.RecordBatch]:
     """The same rows in batches of bounded size, so that long texts never pile up."""
     for batch in rows:
         if not batch.num_rows:
@@ -57,6 +57,20 @@ def batches(rows: Iterable[pa.RecordBatch], most_bytes: int = 32 << 20) -> Itera
             yield batch.slice(start, step)
 
 
+_kept: dict = {}
+
+
+def kept(key, make):
+    """What ``make`` gives, kept in this worker for later tasks until another key is asked for.
+
+    Workers go on to other jobs; keeping one thing at a time bounds their memory.
+    """
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
 class Numbering(dict):
     """Numbers keys from 0 in the order in which they are first looked up; ``new`` collects them."""
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmart.llm.common import Numbering, batches, find, sums
+from tripmart.llm.common import Numbering, batches, find, kept, sums
 
 LETTERS = re.compile(r"[^\W\d_]+")
 BOUNDARY = "\x02"
@@ -125,7 +125,7 @@ def _model(languages: list[str], order: int, grams: np.ndarray, counts: np.ndarr
 class _Reader:
     """Scores texts; each distinct word is scored once per worker until the memo is full."""
 
-    def __init__(self, models: CharacterModels, most: int = 1_000_000):
+    def __init__(self, models: CharacterModels, most: int = 500_000):
         self.models, self.most = models, most
         self._clear()
 
@@ -256,12 +256,13 @@ def identify_languages(documents: DataFrame, models: CharacterModels) -> DataFra
     letter, or a cross-entropy above the calibrated limit); columns of these
     names are replaced. Equal texts get equal answers.
     """
-    kept = documents.drop("lang_pred", "score", "rejected")
+    rest = documents.drop("lang_pred", "score", "rejected")
     shared = documents.sparkSession.sparkContext.broadcast(models)  # bounded by the fitting sample
-    schema = StructType(list(kept.schema.fields)).add("lang_pred", "string").add("score", "double").add("rejected", "boolean")
+    schema = StructType(list(rest.schema.fields)).add("lang_pred", "string").add("score", "double").add("rejected", "boolean")
 
     def run(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models = shared.value
+        kept("languages", dict)  # lets go of what other jobs kept
         reader = _Reader(models)
         names = np.array([*models.languages, UNKNOWN], dtype=object)
         limits = np.array(models.limits or [np.inf])
@@ -274,4 +275,4 @@ def identify_languages(documents: DataFrame, models: CharacterModels) -> DataFra
             new = [pa.array(names[best].tolist(), pa.string()), pa.array(score), pa.array(rejected)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *new], schema.names)
 
-    return kept.mapInArrow(run, schema)
+    return rest.mapInArrow(run, schema)

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.common import batches, partitions, stored, texts_of
+from tripmart.llm.common import batches, kept, partitions, stored, texts_of
 from tripmart.llm.components import connected_components
 
 #: First bit and width of the segments.
@@ -56,6 +56,7 @@ def fingerprints(documents: DataFrame, shingle: int = 4) -> DataFrame:
     """doc_id and ``bits`` (the fingerprint as a signed long) of every row of ``documents`` (doc_id, text)."""
 
     def run(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept("fingerprints", dict)  # lets go of what other jobs kept
         for batch in batches(rows):
             bits = np.array([fingerprint(t, shingle) for t in texts_of(batch.column("text"))], dtype=np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits.view(np.int64))], ["doc_id", "bits"])

@@ -14,6 +14,8 @@ from array import array
 
 from tokenizers import Tokenizer
 
+from tripmart.llm.common import kept
+
 #: White space (if any), then text up to the next blank or line break; white
 #: space of other kinds in front of a blank is never cut from it.
 CHUNK = re.compile(r"\s*[^ \n]+(?:(?<=\s)[ \n]+[^ \n]*)*|\s+")
@@ -79,13 +81,6 @@ class ChunkEncoder:
         return out
 
 
-_encoders: dict[int, ChunkEncoder] = {}
-
-
 def encoder(definition: str) -> ChunkEncoder:
     """This worker's encoder for a tokenizer definition, kept between tasks."""
-    key = hash(definition)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = ChunkEncoder(definition)
-    return _encoders[key]
+    return kept(("encoder", hash(definition)), lambda: ChunkEncoder(definition))
