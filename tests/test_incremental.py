@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from tripmart.operators.trips import FACT_COLUMNS
+from tests.conftest import data_dir
+from tripmart.operators.schema import stamp_ingest_time
+from tripmart.operators.trips import FACT_COLUMNS, combine_trips, number_trip_fact, trip_fact_rows
+from tripmart.plans import incremental, star
 from tripmart.plans.incremental import _expand_copies, _first_copies
+from tripmart.session import now
+from tripmart.sources.tables import read_table
 
 
 def test_expand_copies_in_chunks(spark):
@@ -23,3 +29,35 @@ def test_first_copies_across_buckets(spark):
     dropped = {r[0] for r in _first_copies(touched, buckets=4).collect()}
     assert len([t for t in dropped if t < 100]) == 17
     assert {t for t in dropped if t >= 100} == {100, 101, 102, 103}
+
+
+def test_merge_stopped_between_its_writes(spark, tmp_path, monkeypatch):
+    src = data_dir("sf0.001")
+    dims, trips = star.star_dimensions(spark, src), read_table(spark, src, "trips_2020")
+    fact_path, staged_path = str(tmp_path / "fact"), str(tmp_path / "trip_data_2020")
+    staged = stamp_ingest_time(trips.where("month <> '3'"), now())
+    staged.write.parquet(staged_path)
+    number_trip_fact(trip_fact_rows(combine_trips([staged]), dims), now()).write.parquet(fact_path)
+
+    def merge(delivered):
+        return incremental.merge_trip_file_table(spark, fact_path, staged_path, delivered, dims, now())
+
+    write = incremental.load_full_refresh
+
+    def stop_at_staging(df, path, **kwargs):
+        if path == staged_path:
+            raise OSError("stopped")
+        return write(df, path, **kwargs)
+
+    delivered = trips.where("month <> '4'")
+    with monkeypatch.context() as m:
+        m.setattr(incremental, "load_full_refresh", stop_at_staging)
+        with pytest.raises(OSError):
+            merge(delivered)
+    with pytest.raises(ValueError, match="trip_data_2020"):
+        merge(trips)
+    want = trip_fact_rows(combine_trips([delivered]), dims)
+    for _ in range(2):
+        got = merge(delivered).select(*FACT_COLUMNS)
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    assert merge(trips).count() == combine_trips([trips]).count()

@@ -151,11 +151,11 @@ def lookup_times(df: DataFrame, times: DataFrame, columns: Sequence[str] = ("sta
     return df
 
 
-def lookup_stations(df: DataFrame, stations: Dimension) -> DataFrame:
+def lookup_stations(df: DataFrame, stations: Dimension, roles: Sequence[str] = ("start", "end")) -> DataFrame:
     """Add ``start_station_id`` and ``end_station_id`` from the one station
     dimension in two roles, matching the trimmed integer text of the
     ``*_station_nk`` columns to ``station_nk``."""
-    for role in ("start", "end"):
+    for role in roles:
         df = lookup(
             df, int32_from_text(f"{role}_station_nk"), stations.frame, "station_nk", "station_id",
             f"{role}_station_id", stations.rows,
@@ -209,19 +209,22 @@ def build_dimensions(
     )
 
 
-def looked_up_trips(trips: DataFrame, dims: StarDimensions) -> DataFrame:
-    """Normalize, split times and attach all eight dimension ids, keeping every row."""
+def looked_up_trips(trips: DataFrame, dims: StarDimensions, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
+    """Normalize, split times and attach the dimension ids among ``columns``, keeping every row.
+
+    The user type is always looked up, since a repeated name repeats the trip.
+    """
     df = split_timestamps(normalize_trips(trips))
-    df = lookup_dates(df, dims.dates)
-    df = lookup_times(df, dims.times)
-    df = lookup_stations(df, dims.station)
+    df = lookup_dates(df, dims.dates, [c for c in ("start_date", "stop_date") if c in columns])
+    df = lookup_times(df, dims.times, [c for c in ("start_time", "stop_time") if c in columns])
+    df = lookup_stations(df, dims.station, [r for r in ("start", "end") if f"{r}_station_id" in columns])
     df = lookup_user_type(df, dims.user_type)
-    return lookup_bike(df, dims.bike)
+    return lookup_bike(df, dims.bike) if "bike_id" in columns else df
 
 
-def trip_fact_rows(combined: DataFrame, dims: StarDimensions) -> DataFrame:
-    """The eleven fact columns for each combined trip (no ids, no stamp)."""
-    return project_fact(looked_up_trips(combined, dims))
+def trip_fact_rows(combined: DataFrame, dims: StarDimensions, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
+    """The fact columns, or only the listed ones, for each combined trip (no ids, no stamp)."""
+    return looked_up_trips(combined, dims, columns).select(*columns)
 
 
 def number_trip_fact(rows: DataFrame, load_time: datetime) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.dimensions import KeyViolation, natural_key_stats
 from tripmart.operators.keys import with_dense_ids
-from tripmart.operators.schema import timestamp_literal
+from tripmart.operators.schema import stamp_ingest_time, timestamp_literal
 from tripmart.operators.trips import (
     StarDimensions, combine_trips, number_trip_fact, trip_fact_rows, FACT_COLUMNS,
 )
@@ -162,12 +162,26 @@ def merge_trip_file_table(
     spark: SparkSession, fact_path: str, staged_path: str, delivered: DataFrame, dims: StarDimensions,
     stamp: datetime,
 ) -> DataFrame:
-    """Merge ``delivered`` into the fact table at ``fact_path`` and restage it at ``staged_path``."""
-    from tripmart.operators.schema import stamp_ingest_time
+    """Merge ``delivered`` into the fact table at ``fact_path`` and restage it at ``staged_path``.
 
+    The fact's schema records which delivery of each file it holds. If a run
+    stops between the two writes, running it again only restages the file;
+    another delivery of that file is refused until then.
+    """
+    fact, staged = spark.read.parquet(fact_path), spark.read.parquet(staged_path)
     staged_new = materialize(stamp_ingest_time(delivered, stamp))
-    merged = materialize(merge_trip_file(spark.read.parquet(fact_path), spark.read.parquet(staged_path),
-                                         staged_new, dims, stamp))
-    load_full_refresh(merged, fact_path, validated=True)
+    file, content = staged_path.rstrip("/").rsplit("/", 1)[-1], _fingerprint(staged_new)
+    applied = fact.schema["created_at"].metadata
+    if applied.get(file) != content:
+        if file in applied and applied[file] != _fingerprint(staged):
+            raise ValueError(f"{file}: the last delivery reached the fact but was not staged; run its merge again first")
+        merged = materialize(merge_trip_file(fact, staged, staged_new, dims, stamp))
+        load_full_refresh(merged.withMetadata("created_at", {**applied, file: content}), fact_path, validated=True)
     load_full_refresh(staged_new, staged_path, validated=True)
     return spark.read.parquet(fact_path)
+
+
+def _fingerprint(staged: DataFrame) -> str:
+    """Identifies the rows of a staged file, whatever their order and load time."""
+    row = F.xxhash64(*[F.col(c) for c in sorted(staged.columns) if c != "created_at"])
+    return "{}-{}".format(*staged.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(20,0)"))).first())

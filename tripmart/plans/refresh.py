@@ -125,17 +125,21 @@ class JdbcWarehouseLayout(WarehouseLayout):
     def _props(self) -> dict[str, str]:
         return dict(self.properties)
 
+    def _cascading(self) -> dict[str, str]:
+        """A dimension that facts reference can only be truncated along with them; they are empty by then."""
+        return {"cascadeTruncate": "true", **self._props()}
+
     def read(self, spark: SparkSession, area: str, table: str) -> DataFrame:
         return read_jdbc(spark, self.url, table, {**self._props(), "preferTimestampNTZ": "true"})
 
     def replace(self, df: DataFrame, area: str, table: str, validated: bool = False) -> int:
         fixed = df if validated else materialize(df)
         written = Observation(f"rows written to {table}")
-        write_jdbc(fixed.observe(written, F.count(F.lit(1)).alias("rows")), self.url, table, self._props())
+        write_jdbc(fixed.observe(written, F.count(F.lit(1)).alias("rows")), self.url, table, self._cascading())
         return int(written.get["rows"])
 
     def empty(self, spark: SparkSession, area: str, table: str, schema: StructType) -> None:
-        write_jdbc(spark.createDataFrame([], schema), self.url, table, self._props())
+        write_jdbc(spark.createDataFrame([], schema), self.url, table, self._cascading())
 
     def exists(self, spark: SparkSession, area: str, table: str) -> bool:
         try:

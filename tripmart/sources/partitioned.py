@@ -12,8 +12,8 @@ def write_partitioned(df: DataFrame, path: str, columns: Sequence[str]) -> None:
     """Replace the table at ``path`` with ``df``, one folder per value of ``columns``.
 
     Rows are first clustered by the partition values so each task writes
-    few partition folders."""
-    df.repartition(*columns).write.mode("overwrite").partitionBy(*columns).parquet(path)
+    few partition folders; adaptive execution splits a large one over tasks."""
+    df.hint("rebalance", *columns).write.mode("overwrite").partitionBy(*columns).parquet(path)
 
 
 def read_month(spark: SparkSession, path: str, schema_ddl: str, values: Mapping[str, str]) -> DataFrame:

@@ -5,7 +5,8 @@ restart resumes from the last committed batch and neither loses nor repeats
 rows. Aggregates keep their running state in the state store and rewrite
 their (small, key-bounded) result table each batch; de-duplication keeps the
 seen-row keys in state; row outputs go to a Parquet file sink, which commits
-each batch exactly once.
+each batch exactly once. A job called again with the same ``folder`` takes up
+where it stopped.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from tripmart.operators.trips import StarDimensions, filter_trips, looked_up_tri
 from tripmart.session import new_work_dir
 from tripmart.sources.tables import TRIP_COLUMNS, TRIP_FILES, align_trip_columns, read_table, table_path
 
+# New files of one extract that a batch takes at most; the rest follows in further batches.
+FILES_PER_BATCH = 200
+
 
 @dataclass(frozen=True)
 class StreamSource:
@@ -128,41 +132,50 @@ def _schemas(spark: SparkSession, source_dir: str) -> dict[str, StructType]:
     return {n: read_table(spark, source_dir, n).schema for n in TRIP_FILES}
 
 
-def _folders(spark: SparkSession, label: str) -> tuple[str, str]:
-    root = new_work_dir(spark, label)
+def _folders(spark: SparkSession, label: str, folder: str | None) -> tuple[str, str]:
+    """Where a job keeps its table and progress: ``folder``, or a new one for a single run."""
+    root = folder or new_work_dir(spark, label)
     return f"{root}/table", f"{root}/checkpoint"
 
 
-def run_trip_stream_hourly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_trip_stream_hourly_counts(
+    spark: SparkSession, source_dir: str, folder: str | None = None, max_files: int = FILES_PER_BATCH
+) -> DataFrame:
     """Stream both trip files into running hourly counts; return the final table."""
-    table, ckpt = _folders(spark, "hourly-counts")
-    trips = tagged_stream(spark, table_sources(spark, source_dir), _schemas(spark, source_dir))
+    table, ckpt = _folders(spark, "hourly-counts", folder)
+    trips = tagged_stream(spark, table_sources(spark, source_dir), _schemas(spark, source_dir), max_files)
     run_to_table(hourly_counts(trips), table, ckpt, complete=True)
     return spark.read.parquet(table)
 
 
-def run_station_stream_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_station_stream_totals(
+    spark: SparkSession, source_dir: str, folder: str | None = None, max_files: int = FILES_PER_BATCH
+) -> DataFrame:
     """Stream both trip files into running per-station totals; return the final table."""
-    table, ckpt = _folders(spark, "station-totals")
-    trips = tagged_stream(spark, table_sources(spark, source_dir), _schemas(spark, source_dir))
+    table, ckpt = _folders(spark, "station-totals", folder)
+    trips = tagged_stream(spark, table_sources(spark, source_dir), _schemas(spark, source_dir), max_files)
     run_to_table(station_totals(trips), table, ckpt, complete=True)
     return spark.read.parquet(table)
 
 
-def run_trip_stream_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_trip_stream_dedup(
+    spark: SparkSession, source_dir: str, folder: str | None = None, max_files: int = FILES_PER_BATCH
+) -> DataFrame:
     """Stream both trip files, passing each distinct row of a file on once; return the output."""
-    table, ckpt = _folders(spark, "dedup")
-    trips = tagged_stream(spark, table_sources(spark, source_dir), _schemas(spark, source_dir))
+    table, ckpt = _folders(spark, "dedup", folder)
+    trips = tagged_stream(spark, table_sources(spark, source_dir), _schemas(spark, source_dir), max_files)
     run_to_table(distinct_trips(trips), table, ckpt, complete=False)
     return spark.read.parquet(table).select("source_file", *TRIP_COLUMNS)
 
 
-def run_incremental_trip_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_incremental_trip_ingest(
+    spark: SparkSession, source_dir: str, folder: str | None = None, max_files: int = FILES_PER_BATCH
+) -> DataFrame:
     """Stream both trip files into fact rows batch by batch; return the appended table."""
     from tripmart.plans.star import star_dimensions
 
-    table, ckpt = _folders(spark, "fact-ingest")
+    table, ckpt = _folders(spark, "fact-ingest", folder)
     dims = star_dimensions(spark, source_dir)
-    trips = tagged_stream(spark, table_sources(spark, source_dir), _schemas(spark, source_dir))
+    trips = tagged_stream(spark, table_sources(spark, source_dir), _schemas(spark, source_dir), max_files)
     run_to_table(fact_increments(trips, dims), table, ckpt, complete=False)
     return spark.read.parquet(table)
