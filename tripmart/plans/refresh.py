@@ -32,12 +32,12 @@ from tripmart.session import new_work_dir, now
 from tripmart.sources.audit import AuditLog
 from tripmart.sources.jdbc import read_jdbc, write_jdbc
 from tripmart.sources.sinks import empty_table, load_full_refresh, materialize, table_exists
-from tripmart.sources.tables import INPUT_TABLES, TRIP_FILES, read_table
+from tripmart.sources.tables import INPUT_TABLES, TRIP_FILES, align_trip_columns, read_table
 
 Clock = Callable[[], object]
 Extractor = Callable[[], DataFrame]
 
-# Staging table written for each input, and the source label of each input in the audit log.
+# Staging table written for each input.
 STAGING_TABLES = {
     "user_type": "user_type",
     "station": "station",
@@ -52,13 +52,10 @@ def staging_table(name: str) -> str:
     return STAGING_TABLES.get(name, name.replace("trips_", "trip_data_", 1))
 
 
-SOURCE_LABELS = {
-    "user_type": "source_db",
-    "station": "source_db",
-    "bike": "source_db",
-    "trips_2019": "csv",
-    "trips_2020": "csv",
-}
+def source_label(name: str) -> str:
+    """Where an input comes from, as the audit log names it."""
+    return "csv" if name.startswith("trips_") else "source_db"
+
 
 FACT_TRIP_SCHEMA = StructType(
     [StructField("trip_id", LongType())]
@@ -181,17 +178,20 @@ def staging_refresh(
 ) -> DataFrame:
     """Extract every input, then replace each staging table with it plus a ``created_at`` stamp.
 
+    A trip file that lacks a column other than ``postal_code`` stops the job before any write.
     Returns table_name, row_count and column_count per staging table.
     """
     frames = {}
     report = []
     try:
         for name, extract in extractors.items():
-            with audit.step("staging", "extraction", SOURCE_LABELS.get(name, "source_db"), name):
+            with audit.step("staging", "extraction", source_label(name), name):
                 frames[name] = extract()
+                if name.startswith("trips_"):
+                    align_trip_columns(frames[name])
         for name, df in frames.items():
             target = staging_table(name)
-            with audit.step("staging", "load", SOURCE_LABELS.get(name, "source_db"), target):
+            with audit.step("staging", "load", source_label(name), target):
                 stamped = stamp_ingest_time(df, clock())
                 rows = layout.replace(stamped, "staging", target)
             report.append((target, rows, len(stamped.columns)))
