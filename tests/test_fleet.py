@@ -71,3 +71,27 @@ def test_station_overnight_stock(spark):
 def test_reports_over_whole_files(spark):
     assert fleet.fleet_peak_use(spark, data_dir(SRC)).count() > 300
     assert fleet.station_overnight_stock(spark, data_dir(SRC)).count() > 300
+
+
+def test_station_demand_forecast(spark):
+    """Closer than each station's mean, and blind to the trips of the forecast quarter."""
+    src = data_dir("sf0.01")
+    fact, dims = star.fact_and_dimensions(spark, src)
+    daily = ops.daily_departures(fact).cache()
+    first, day, last = date(2019, 1, 1), date(2020, 10, 1), date(2020, 12, 31)
+    rows = ops.demand_forecast(daily, dims.station, first, day, last).collect()
+    trips, before = Counter(), Counter()
+    names = {r.station_id: r.station_nk for r in dims.station.frame.collect()}
+    for r in daily.collect():
+        trips[names[r.start_station_id], r.start_date] = r.departures
+        before[names[r.start_station_id]] += r.departures if r.start_date < 20201001 else 0
+    assert len(rows) == len({(r.station_nk, r.start_date) for r in rows}) == 92 * len(names)
+    assert all(r.actual_departures == trips[r.station_nk, r.start_date] for r in rows)
+    error = sum((r.predicted_departures - r.actual_departures) ** 2 for r in rows)
+    plain = sum((before[r.station_nk] / (day - first).days - r.actual_departures) ** 2 for r in rows)
+    assert error < 0.97 * plain
+    blind = ops.demand_forecast(daily.where("start_date < 20201001"), dims.station, first, day, last).collect()
+    key = lambda r: (r.station_nk, r.start_date, r.predicted_departures)
+    assert sorted(map(key, blind)) == sorted(map(key, rows))
+    nothing = ops.demand_forecast(daily.where("false"), dims.station, first, day, day).collect()
+    assert {r.predicted_departures for r in nothing} == {0.0}

@@ -6,7 +6,8 @@ a busy station or bike adds map-side work and not rows to one task.
 
 from __future__ import annotations
 
-from datetime import date
+from calendar import monthrange
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -110,3 +111,57 @@ def station_overnight_stock(trips: DataFrame, first: date, last: date) -> DataFr
         .groupBy("stock_date", "station_nk")
         .agg(F.count(F.lit(1)).alias("bikes"))
     )
+
+
+def daily_departures(fact: DataFrame) -> DataFrame:
+    """Trips that left each station on each day."""
+    known = fact.where(F.col("start_station_id").isNotNull() & F.col("start_date").isNotNull())
+    return known.groupBy("start_station_id", "start_date").agg(F.count(F.lit(1)).alias("departures"))
+
+
+def season_factors(monthly: dict[int, int], since: date, first_day: date, last_day: date) -> dict[int, float]:
+    """Expected daily trips of each month (yyyymm) from ``first_day`` to ``last_day``, over the mean since ``since``.
+
+    That is the month's level a year ago times the growth since then: the trips
+    of all months that have a counterpart a year earlier, over those of the counterparts.
+    """
+    start, end = (d.year * 100 + d.month for d in (since, first_day))
+    later = sum(n for m, n in monthly.items() if m - 100 >= start)
+    earlier = sum(n for m, n in monthly.items() if m + 100 < end)
+    growth = later / earlier if earlier else 1.0
+    mean = sum(monthly.values()) / (first_day - since).days
+    months = {d.year * 100 + d.month for d in (first_day + timedelta(i) for i in range((last_day - first_day).days + 1))}
+    return {
+        m: growth * monthly.get(m - 100, 0) / monthrange(m // 100 - 1, m % 100)[1] / mean if mean else 1.0
+        for m in sorted(months)
+    }
+
+
+def demand_forecast(daily: DataFrame, stations: Dimension, since: date, first_day: date, last_day: date) -> DataFrame:
+    """Departures to expect per station and day, beside those that happened.
+
+    A station's mean from ``since`` up to ``first_day`` is scaled by the season of
+    the whole fleet, as most stations have too few trips for a season of their
+    own. ``since`` and ``first_day`` begin a month; the forecast needs a year of
+    trips and reaches up to a year ahead.
+    """
+    code = lambda d: int(d.strftime("%Y%m%d"))
+    past = daily.where(F.col("start_date").between(code(since), code(first_day) - 1))
+    month = F.floor(F.col("start_date") / 100).cast("int")
+    monthly = {r.month: r.trips for r in past.groupBy(month.alias("month")).agg(F.sum("departures").alias("trips")).collect()}
+    factors = season_factors(monthly, since, first_day, last_day)
+    season = F.create_map(*[F.lit(v) for pair in factors.items() for v in pair])
+    means = past.groupBy("start_station_id").agg((F.sum("departures") / (first_day - since).days).alias("mean"))
+    days = F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
+    return (
+        stations.frame.select(F.col("station_id").alias("start_station_id"), "station_nk")
+        .join(means, "start_station_id", "left")
+        .select("*", days.alias("day"))
+        .withColumn("start_date", F.date_format("day", "yyyyMMdd").cast("int"))
+        .join(daily, ["start_station_id", "start_date"], "left")
+        .select(
+            "station_nk", "start_date",
+            F.coalesce(F.col("mean") * season[month], F.lit(0.0)).alias("predicted_departures"),
+            F.coalesce("departures", F.lit(0)).cast("bigint").alias("actual_departures"),
+        )
+    )

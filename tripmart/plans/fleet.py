@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators import fleet
 from tripmart.plans import star
+from tripmart.sources.sinks import materialize
 from tripmart.sources.tables import TRIP_COLUMNS, read_trip_files, tagged_trips
 
 # The dates that the two yearly trip files cover.
@@ -36,3 +37,10 @@ def fleet_peak_use(spark: SparkSession, source_dir: str) -> DataFrame:
 def station_overnight_stock(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bikes standing at each station at the end of each day, estimated from the trips."""
     return fleet.station_overnight_stock(tagged_trips(read_trip_files(spark, source_dir)), FIRST_DAY, LAST_DAY)
+
+
+def station_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Departures to expect per station and day of the last quarter of 2020, to plan staff and bikes."""
+    fact, dims = star.fact_and_dimensions(spark, source_dir, columns=("start_station_id", "start_date"))
+    daily = materialize(fleet.daily_departures(fact))
+    return fleet.demand_forecast(daily, dims.station, FIRST_DAY, date(2020, 10, 1), LAST_DAY)
