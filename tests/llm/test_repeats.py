@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
+
 from tripmart.llm.repeats import remove_repeats
 
 
@@ -44,3 +46,11 @@ def test_against_all_strings(spark):
             assert (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) == want, (i, length)
             assert (r.text, r.batch) == (texts[i], "x")
     assert remove_repeats(docs.limit(0), 40).count() == 0
+
+
+@pytest.mark.parametrize("texts", [[None, "", "x", "short text", "short text"], ["long " * 50, "long " * 50, "x"]])
+def test_batches_without_a_long_text(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for n in (1, len(texts)):  # all texts in one batch, and one in each
+        got = sorted(remove_repeats(docs.repartitionByRange(n, "doc_id"), 200).collect())
+        assert [(bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in got] == list(plain(texts, 200))

@@ -24,7 +24,7 @@ CODEC = pa.Codec("zstd", 1)
 
 def pack(values: np.ndarray) -> bytes:
     """An array with equal bytes of its items next to each other, compressed; short integers take little room."""
-    planes = np.ascontiguousarray(values.reshape(-1, 1).view(np.uint8).reshape(values.size, -1).T)
+    planes = np.ascontiguousarray(values.reshape(-1, 1).view(np.uint8).reshape(values.size, values.itemsize).T)
     return values.nbytes.to_bytes(8, "little") + CODEC.compress(planes.tobytes(), asbytes=True)
 
 
@@ -91,7 +91,9 @@ def exchange(sent: DataFrame, width: int, label: str) -> DataFrame:
 
 def replies(table: pa.Table, hashes: np.ndarray, width: int) -> np.ndarray:
     """The answers to a batch's messages in the order of its ``hashes``."""
-    rows = sorted(rows_of(table), key=lambda r: r["shard"])
     out = np.empty((len(hashes), width + 1), np.int64)
+    if not len(hashes):  # such a batch sent no message
+        return out
+    rows = sorted(rows_of(table), key=lambda r: r["shard"])
     out[np.argsort(hashes)] = np.concatenate([unpack(r["figures"], np.uint32).reshape(-1, width + 1) for r in rows])
     return out
