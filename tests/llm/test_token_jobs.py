@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import AddedToken, Tokenizer
 
 from tripmart.llm import id_files, packing
 from tripmart.llm.tokens import ChunkEncoder, tokenizer_json
@@ -16,11 +17,11 @@ from tripmart.llm.tokens import ChunkEncoder, tokenizer_json
 BYTE, WORD = tokenizer_json("byte_bpe_50k.json"), tokenizer_json("word_bpe_49k.json")
 TEXTS = [
     "One sentence. Another one! And the last?\nA new line.", None, "", " ", "word " * 3000, "Ünï côdé \u00a0 text.\t\n\nEnd ",
-    "same text", "same text", "<|endoftext|> is text here", "\U0001f600" * 50,
+    "same text", "same text", "<|endoftext|> begins, <|endoftext|>\n\nends", "\U0001f600" * 50,
 ] + [f"Document {i} has some words. " * (i % 37) for i in range(60)]
 
 
-TOKENIZERS = {d: ChunkEncoder(d).tokenizer for d in (BYTE, WORD)}
+TOKENIZERS = {d: Tokenizer.from_str(d) for d in (BYTE, WORD)}
 
 
 def plain_ids(definition, text, end):
@@ -33,13 +34,22 @@ def test_chunks_give_the_ids_of_whole_texts(definition):
     encoder = ChunkEncoder(definition, most=50)
 
     @settings(max_examples=400, deadline=None)
-    @given(st.text(alphabet=" \n\t\r\x1c\x85\u00a0\u3000ab.'sS1\u0301\u00e9!\u03a3<|>", max_size=14))
+    @given(st.lists(st.sampled_from([*" \n\t\r\x1c\x85\u00a0\u3000ab.'sS1\u0301\u00e9!\u03a3<|>", "<|endoftext|>"]), max_size=14).map("".join))
     def same(text):
         assert encoder.encode([text])[0] == plain_ids(definition, text, 0)[:-4]
 
     same()
 
 
+@pytest.mark.parametrize("marker, options", [("<end of text>", {}), ("<end>", {"rstrip": True}), ("end of", {"normalized": True})])
+def test_markers_over_white_space_stay_whole(marker, options):
+    tokenizer = Tokenizer.from_str(BYTE)
+    tokenizer.add_special_tokens([AddedToken(marker, **{"normalized": False} | options)])
+    text = f"One {marker}  two{marker}\n three"
+    want = np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    assert ChunkEncoder(tokenizer.to_str()).encode(["plain text", text])[1] == want
+
+
 def documents(spark):
     rows = [(i if i else None, t, "x") for i, t in enumerate(TEXTS)]
     return spark.createDataFrame(rows, "doc_id long, text string, start string").repartition(3)

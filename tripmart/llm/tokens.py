@@ -35,14 +35,18 @@ ODD = (*ASCII_ODD, *(c for c in map(chr, range(128, 0x3001)) if c.isspace()))
 class ChunkEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
+    As in the tokenizer itself, a special token's marker in a text becomes that token.
     Each memo is emptied when it holds ``most`` chunks, which bounds its memory.
     """
 
     def __init__(self, definition: str, most: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        # Markers of special tokens that occur in a text are ordinary text.
-        self.tokenizer.encode_special_tokens = True
+        # A text with a marker that reaches over white space is not cut; other markers lie within a chunk. One that
+        # is looked for in normalized text may be spelled otherwise, so it counts as part of every text.
+        markers = self.tokenizer.get_added_tokens_decoder().values()
+        wide = [m for m in markers if m.rstrip or any(c.isspace() for c in m.content)]
+        self.uncut = ["" if m.normalized else m.content for m in wide]
         self.most = most
         self.words: dict[str, bytes] = {}  # by what follows a blank, or begins with a line break
         self.chunks: dict[str, bytes] = {}
@@ -63,6 +67,9 @@ class ChunkEncoder:
         chunks: set[str] = set()
         words: set[str] = set()
         for i, text in enumerate(texts):
+            if self.uncut and any(m in text for m in self.uncut):
+                out[i] = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+                continue
             if any(c in text for c in (ASCII_ODD if text.isascii() else ODD)):
                 first, rest = CHUNK.findall(text), []
             else:
