@@ -42,7 +42,7 @@ def rows_of(table: pa.Table | pa.RecordBatch) -> Iterator[dict]:
 def messages(number: int, hashes: np.ndarray, figures: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
     """One message per shard: sorted hashes as steps, and a row of figures each."""
     order = np.argsort(hashes)
-    hashes, figures = hashes[order], figures[order].astype(np.uint32)
+    hashes, figures = hashes[order], figures[order].astype(np.int64)
     width = (1 << 64) // shards + 1
     cuts = np.searchsorted(hashes, np.array([i * width for i in range(shards)], dtype=np.uint64)).tolist()
     for shard, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(hashes)])):
@@ -72,7 +72,7 @@ def exchange(sent: DataFrame, width: int, label: str) -> DataFrame:
             owners = []
             for key, row in zip(keys, rows):
                 at = np.searchsorted(entries, key)
-                figures = unpack(row["figures"], np.uint32).reshape(-1, width)
+                figures = unpack(row["figures"], np.int64).reshape(-1, width)
                 owners.append((figures[:, 0] > 0) & ~owned[at])
                 owned[at] |= figures[:, 0] > 0
                 totals[at] += figures
@@ -80,7 +80,7 @@ def exchange(sent: DataFrame, width: int, label: str) -> DataFrame:
             summary = [owned.sum(), counts.sum(), *((counts == k).sum() for k in range(1, 5)), totals[:, 0].sum()]
             out = []
             for key, owner, row in zip(keys, owners, rows):
-                figures = np.column_stack([totals[np.searchsorted(entries, key)], owner]).astype(np.uint32)
+                figures = np.column_stack([totals[np.searchsorted(entries, key)], owner])
                 out.append((row["batch"], row["shard"], pack(figures.reshape(-1)), [float(x) for x in summary]))
                 summary = [0.0] * len(summary)
         types = [pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.float64())]
@@ -95,5 +95,5 @@ def replies(table: pa.Table, hashes: np.ndarray, width: int) -> np.ndarray:
     if not len(hashes):  # such a batch sent no message
         return out
     rows = sorted(rows_of(table), key=lambda r: r["shard"])
-    out[np.argsort(hashes)] = np.concatenate([unpack(r["figures"], np.uint32).reshape(-1, width + 1) for r in rows])
+    out[np.argsort(hashes)] = np.concatenate([unpack(r["figures"], np.int64).reshape(-1, width + 1) for r in rows])
     return out
