@@ -15,10 +15,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tripmart.llm.common import stored
+from tripmart.llm.common import find, stored
 
 MESSAGE = "shard int, batch long, keys binary, figures binary"
 REPLY = "batch long, shard int, figures binary, summary array<double>"
+SHARD = REPLY + ", keys binary"
 CODEC = pa.Codec("zstd", 1)
 
 
@@ -42,7 +43,7 @@ def rows_of(table: pa.Table | pa.RecordBatch) -> Iterator[dict]:
 def messages(number: int, hashes: np.ndarray, figures: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
     """One message per shard: sorted hashes as steps, and a row of figures each."""
     order = np.argsort(hashes)
-    hashes, figures = hashes[order], figures[order].astype(np.int64)
+    hashes, figures = hashes[order], figures[order].astype(np.int64, copy=False)
     width = (1 << 64) // shards + 1
     cuts = np.searchsorted(hashes, np.array([i * width for i in range(shards)], dtype=np.uint64)).tolist()
     for shard, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(hashes)])):
@@ -53,12 +54,15 @@ def messages(number: int, hashes: np.ndarray, figures: np.ndarray, shards: int)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(row, types)], names)
 
 
-def exchange(sent: DataFrame, width: int, label: str) -> DataFrame:
+def exchange(sent: DataFrame, width: int, label: str, keep: str | None = None) -> DataFrame:
     """Answer every message with the sums of its figures over all messages, and whether it owns the entry.
 
     The first figure of an entry is positive where it was learned; the first
     such message owns it. Each shard also sums up its learned entries: their
     number, the sum of the last listed count, and how many have it at 1, 2, 3 and 4.
+
+    With ``keep``, a new folder, the shards' learned entries are written there
+    too, beside the answers; ``look_up`` asks them later.
     """
 
     def answer(table: pa.Table) -> pa.Table:
@@ -83,10 +87,45 @@ def exchange(sent: DataFrame, width: int, label: str) -> DataFrame:
                 figures = np.column_stack([totals[np.searchsorted(entries, key)], owner])
                 out.append((row["batch"], row["shard"], pack(figures.reshape(-1)), [float(x) for x in summary]))
                 summary = [0.0] * len(summary)
-        types = [pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.float64())]
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*out), types)], ["batch", "shard", "figures", "summary"])
+            if keep:
+                steps = np.diff(entries[owned], prepend=np.uint64(0))
+                out = [(*row, None) for row in out]
+                out.append((None, rows[0]["shard"], pack(totals[owned].reshape(-1)), None, pack(steps)))
+        return _table(out, ["batch", "shard", "figures", "summary", "keys"][: len(out[0])])
+
+    if not keep:
+        return stored(sent.groupBy("shard").applyInArrow(answer, REPLY), label)
+    sent.groupBy("shard").applyInArrow(answer, SHARD).write.option("compression", "zstd").parquet(keep)
+    return sent.sparkSession.read.schema(SHARD).parquet(keep).where("batch IS NOT NULL").drop("keys")
+
+
+def _table(rows: list[tuple], names: list[str]) -> pa.Table:
+    types = [pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.float64()), pa.binary()]
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+
+def look_up(sent: DataFrame, width: int, kept: str) -> DataFrame:
+    """Answer every message from the entries that ``exchange`` kept; others get zeros."""
+
+    def answer(left: pa.Table, right: pa.Table) -> pa.Table:
+        entries, totals = np.zeros(0, np.uint64), np.zeros((1, width), np.int64)
+        for row in rows_of(right):
+            entries = np.cumsum(unpack(row["keys"], np.uint64), dtype=np.uint64)
+            totals = np.concatenate([unpack(row["figures"], np.int64).reshape(-1, width), totals])
+        out = []
+        for row in rows_of(left):
+            at, known = find(entries, np.cumsum(unpack(row["keys"], np.uint64), dtype=np.uint64))
+            figures = np.column_stack([np.where(known[:, None], totals[at], 0), np.zeros(len(at), np.int64)])
+            out.append((row["batch"], row["shard"], pack(figures.reshape(-1)), None))
+        return _table(out, ["batch", "shard", "figures", "summary"]) if out else schema_of(REPLY).empty_table()
+
+    shards = sent.sparkSession.read.schema(SHARD).parquet(kept).where("batch IS NULL").select("shard", "keys", "figures")
+    return sent.groupBy("shard").cogroup(shards.groupBy("shard")).applyInArrow(answer, REPLY)
+
 
-    return stored(sent.groupBy("shard").applyInArrow(answer, REPLY), label)
+def schema_of(columns: str) -> pa.Schema:
+    types = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "array<double>": pa.list_(pa.float64())}
+    return pa.schema([(name, types[kind]) for name, kind in map(str.split, columns.split(", "))])
 
 
 def replies(table: pa.Table, hashes: np.ndarray, width: int) -> np.ndarray:
@@ -94,6 +133,9 @@ def replies(table: pa.Table, hashes: np.ndarray, width: int) -> np.ndarray:
     out = np.empty((len(hashes), width + 1), np.int64)
     if not len(hashes):  # such a batch sent no message
         return out
-    rows = sorted(rows_of(table), key=lambda r: r["shard"])
-    out[np.argsort(hashes)] = np.concatenate([unpack(r["figures"], np.int64).reshape(-1, width + 1) for r in rows])
+    order, at = np.argsort(hashes), 0
+    for row in sorted(rows_of(table), key=lambda r: r["shard"]):
+        figures = unpack(row["figures"], np.int64).reshape(-1, width + 1)
+        out[order[at : at + len(figures)]] = figures
+        at += len(figures)
     return out

@@ -72,7 +72,7 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def text_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score every document by a word-pair model learned from six sevenths of them."""
+    """Score every document by a model of three words at a time, learned from six sevenths of them."""
     held_out = F.coalesce(_remainder(7) == 2, F.lit(False))
     return score_texts(table(spark, source_dir, "documents"), ~held_out).withColumn("held_out", ~F.col("learned"))
 

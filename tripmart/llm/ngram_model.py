@@ -1,16 +1,20 @@
-"""Scores of texts by an interpolated modified Kneser-Ney model of word pairs.
+"""Scores of texts by an interpolated modified Kneser-Ney model of word sequences.
 
 The model outgrows any single machine, so it is kept in shards of sorted hash
-arrays. Documents are encoded in batches; a batch sends each of its distinct
-pairs once to the shard of the pair's hash, with its count in the texts to learn
-from, and gets back the count over the whole corpus. One batch owns each pair
-and adds it to the figures of its two words, which are exchanged the same way.
-A very frequent word or pair thus costs one entry per batch.
+arrays, one table per length of sequence. Documents are encoded in batches; a
+batch sends each of its distinct sequences once to the shard of the sequence's
+hash, with its count in the texts to learn from, and gets back the count over the
+whole corpus. One batch owns each sequence and adds it to the figures of the
+shorter ones at its start and end, which are exchanged next. A very frequent word
+or sequence thus costs one entry per batch. The shards stay in the model's
+folder, from where they score other texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.common import Numbering, batches, bucketed, partitions, sums, texts_of
-from tripmart.llm.exchange import MESSAGE, exchange, messages, pack, replies, rows_of, unpack
+from tripmart.llm.exchange import MESSAGE, exchange, look_up, messages, pack, replies, rows_of, schema_of, unpack
+from tripmart.session import new_work_dir
 
+ABOUT = "shards int, summaries array<array<double>>"
 END = b"\n"  # no word holds white space; also stands for what precedes the first word
 
 
@@ -62,24 +68,63 @@ def _encode(documents: DataFrame, learn: Column, batch_bytes: int) -> DataFrame:
     return chosen.mapInArrow(run, schema)
 
 
+@dataclass
+class _Grams:
+    """The distinct sequences of one length in a batch."""
+
+    hashes: np.ndarray
+    of: np.ndarray  # which of them ends at each token; -1 where the text has too few words before it
+    context: np.ndarray  # the sequence without its last word, among those one word shorter
+    ending: np.ndarray  # the sequence without its first word
+    opening: np.ndarray  # whether it begins in front of a text, so that no longer one ends with it
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct key, and which of them stands at every place; takes less memory than np.unique."""
+    order = np.argsort(keys)
+    ranked, new = keys[order], np.ones(len(keys), dtype=bool)
+    new[1:] = ranked[1:] != ranked[:-1]
+    del ranked
+    group = np.empty(len(keys), dtype=np.int32)
+    group[order] = np.cumsum(new, dtype=np.int32) - 1
+    return order[new], group
+
+
 class _Batch:
-    """An encoded batch and its distinct pairs of neighbouring words."""
+    """An encoded batch and its distinct sequences of up to ``order`` words."""
 
-    def __init__(self, row: dict):
+    def __init__(self, row: dict, order: int):
         self.doc_ids, self.number = row["doc_ids"], row["batch"]
         self.learn, self.sizes = np.array(row["learn"], dtype=bool), np.array(row["sizes"], dtype=np.int64)
-        self.words = unpack(row["words"], np.uint64)
-        self.tokens = unpack(row["tokens"], np.uint32).astype(np.int64)
-        before = np.concatenate([[0], self.tokens[:-1]])  # each text ends with END, number 0
-        pairs = before * len(self.words) + self.tokens
+        words = unpack(row["words"], np.uint64)
+        self.tokens = unpack(row["tokens"], np.int32)
         self.learned = np.repeat(self.learn, self.sizes)
-        self.pairs, self.pair_of = np.unique(pairs, return_inverse=True)
-        self.before, self.after = self.pairs // len(self.words), self.pairs % len(self.words)
+        place = np.arange(len(self.tokens), dtype=np.int32)
+        place -= np.repeat((np.cumsum(self.sizes) - self.sizes).astype(np.int32), self.sizes)
+        none = np.zeros(0, dtype=np.int32)
+        self.grams = [_Grams(words, self.tokens, none, none, np.zeros(len(words), dtype=bool))]
+        for n in range(2, order + 1):
+            last, has = self.grams[-1], place >= n - 2
+            # Each text ends with END, number 0, which also precedes the first word.
+            before = np.zeros(len(self.tokens), dtype=np.int32)
+            before[1:] = last.of[:-1]
+            keys = before[has].astype(np.int64)
+            keys *= len(words)
+            keys += self.tokens[has]
+            first, group = _distinct(keys)
+            del keys
+            of = np.full(len(self.tokens), -1, dtype=np.int32)
+            of[has] = group
+            first = np.flatnonzero(has)[first]
+            context = before[first]
+            mixed = (last.hashes[context] * np.uint64(0x9E3779B97F4A7C15)) ^ words[self.tokens[first]]
+            mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+            self.grams.append(_Grams(mixed ^ (mixed >> np.uint64(29)), of, context, last.of[first], place[first] == n - 2))
 
-    def pair_hashes(self) -> np.ndarray:
-        mixed = (self.words[self.before] * np.uint64(0x9E3779B97F4A7C15)) ^ self.words[self.after]
-        mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-        return mixed ^ (mixed >> np.uint64(29))
+    def counts(self, n: int) -> np.ndarray:
+        """How often each sequence of ``n`` words occurs in the texts to learn from."""
+        grams = self.grams[n - 1]
+        return np.bincount(grams.of[self.learned & (grams.of >= 0)], minlength=len(grams.hashes))
 
 
 def _summary(answers: DataFrame) -> list[float]:
@@ -95,68 +140,124 @@ def _discounts(counts: list[float]) -> np.ndarray:
     return np.array([0.0, *(float(np.clip(d, 0.1 * k, 0.9 * k)) for k, d in enumerate(found, 1))])
 
 
-def score_texts(documents: DataFrame, learn: Column, batch_bytes: int = 32 << 20) -> DataFrame:
+def _width(n: int, order: int) -> int:
+    """Figures of a sequence of ``n`` words: its count, and below the highest order five more.
+
+    They are the number of different words before it (in front of a text its
+    count), how many words follow it with such a figure of 1, 2 and more, and the
+    sum of theirs.
+    """
+    return 1 if n == order else 6
+
+
+def _send(encoded: DataFrame, n: int, order: int, shards: int) -> DataFrame:
+    """Messages with the counts of all sequences of ``n`` words, the other figures being 0."""
+
+    def run(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for batch in rows for r in rows_of(batch)):
+            batch = _Batch(row, n)
+            figures = np.zeros((len(batch.grams[-1].hashes), _width(n, order)), np.int64)
+            figures[:, 0] = batch.counts(n)
+            yield from messages(batch.number, batch.grams[-1].hashes, figures, shards)
+
+    return encoded.mapInArrow(run, MESSAGE)
+
+
+def _send_shorter(encoded: DataFrame, answers: DataFrame, n: int, order: int, shards: int) -> DataFrame:
+    """Messages with the figures of all sequences of ``n`` words, from the answers for those of one word more."""
+
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        batch = _Batch(next(rows_of(left)), n + 1)
+        grams, longer = batch.grams[-2:]
+        answer = replies(right, longer.hashes, _width(n + 1, order))
+        own, size, counts = answer[:, -1] > 0, len(grams.hashes), batch.counts(n)
+        seen, context = answer[own, min(1, answer.shape[1] - 2)], longer.context[own]
+        figures = np.column_stack(
+            [counts, np.where(grams.opening, counts, np.bincount(longer.ending[own], minlength=size))]
+            + [np.bincount(context[c], minlength=size) for c in (seen == 1, seen == 2, seen > 2)]
+            + [np.bincount(context, seen, size).astype(np.int64)]
+        )
+        return pa.Table.from_batches(messages(batch.number, grams.hashes, figures, shards), schema_of(MESSAGE))
+
+    return encoded.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(run, MESSAGE)
+
+
+def score_texts(
+    documents: DataFrame, learn: Column, batch_bytes: int = 32 << 20, order: int = 3, model: str | None = None
+) -> DataFrame:
     """Score every row of ``documents`` (doc_id, text) by a model learned from the rows where ``learn`` holds.
 
     Words are what ASCII white space separates, with A-Z in lower case; each text
     ends with an end token. A null text is empty, and repeated rows count and are
     scored each. Without any row to learn from, all words are equally unknown.
+    The model sees ``order`` (2 or more) words at a time. It stays in the folder
+    ``model``, which must be new, for ``score_by_model``; by default that is one
+    in the session's shared folder.
     Returns per row: doc_id, learned, n_tokens, n_known (tokens seen in learning),
     train_tokens (all that were learned from), base_score (log10 probability by
     word frequency with one added to each count), score (by the model) and
     perplexity.
     """
+    if order < 2:
+        raise ValueError("order must be 2 or more")
+    model = model or new_work_dir(documents.sparkSession, "ngram-model")
     encoded = bucketed(_encode(documents, learn, batch_bytes), "batch", "encoded-texts")
-    shards = partitions(encoded, 16)
+    shards = partitions(encoded, 16) * (order - 1)
+    answers = {order: exchange(_send(encoded, order, order, shards), 1, "", f"{model}/{order}")}
+    for n in range(order - 1, 0, -1):
+        sent = _send_shorter(encoded, answers[n + 1], n, order, shards)
+        answers[n] = exchange(sent, _width(n, order), "", f"{model}/{n}")
+    summaries = [_summary(answers[n]) for n in range(1, order + 1)]
+    about = documents.sparkSession.createDataFrame([(shards, summaries)], ABOUT)
+    about.coalesce(1).write.parquet(f"{model}/about")
+    return _score(encoded, answers, summaries)
+
+
+def score_by_model(documents: DataFrame, model: str, batch_bytes: int = 32 << 20) -> DataFrame:
+    """Score ``documents`` like ``score_texts``, by the model that it left in the folder ``model``."""
+    shards, summaries = documents.sparkSession.read.schema(ABOUT).parquet(f"{model}/about").first()
+    encoded, order = bucketed(_encode(documents, F.lit(False), batch_bytes), "batch", "encoded-texts"), len(summaries)
+    answers = {
+        n: look_up(_send(encoded, n, order, shards), _width(n, order), f"{model}/{n}") for n in range(1, order + 1)
+    }
+    return _score(encoded, answers, summaries)
 
-    def pairs(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for batch in rows for r in rows_of(batch)):
-            batch = _Batch(row)
-            counts = np.bincount(batch.pair_of, batch.learned, len(batch.pairs))
-            yield from messages(batch.number, batch.pair_hashes(), counts[:, None], shards)
-
-    pair_counts = exchange(encoded.mapInArrow(pairs, MESSAGE), 1, "pair-counts")
-    kinds, _, *seen, _ = _summary(pair_counts)
-    pair_discounts = _discounts(seen)
-
-    def words(left: pa.Table, right: pa.Table) -> pa.Table:
-        batch = _Batch(next(rows_of(left)))
-        count, owner = replies(right, batch.pair_hashes(), 1).T
-        size, own = len(batch.words), owner > 0
-        figures = np.column_stack(
-            [np.bincount(batch.tokens, batch.learned, size), np.bincount(batch.after[own], minlength=size)]
-            + [np.bincount(batch.before[own & c], minlength=size) for c in (count == 1, count == 2, count > 2)]
-        )
-        return pa.Table.from_batches(messages(batch.number, batch.words, figures, shards))
 
-    together = encoded.groupBy("batch").cogroup(pair_counts.groupBy("batch"))
-    word_counts = exchange(together.applyInArrow(words, MESSAGE), 5, "word-counts")
-    known_words, _, *seen, train_tokens = _summary(word_counts)
-    word_discounts = _discounts(seen)
+def _score(encoded: DataFrame, answers: dict[int, DataFrame], summaries: list[list[float]]) -> DataFrame:
+    order = len(summaries)
+    discounts = [_discounts(s[2:6]) for s in summaries]
+    known_words, kinds, *seen, train_tokens = summaries[0]
     # What the discounts of single words leave over is shared by all words and one unknown word.
     weights = [*seen[:2], max(known_words - sum(seen[:2]), 0)]
-    spare = (word_discounts[1:] @ weights) / kinds if kinds else 1.0
+    spare = (discounts[0][1:] @ weights) / kinds if kinds else 1.0
     schema = (
         "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double,"
         " score double, perplexity double"
     )
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        batch = _Batch(next(rows_of(left)))
-        is_word = np.array([r["kind"] == "word" for r in rows_of(right.select(["kind"]))])
-        pair_count = replies(right.filter(pa.array(~is_word)), batch.pair_hashes(), 1)[:, 0]
-        count, before, one, two, more, _ = replies(right.filter(pa.array(is_word)), batch.words, 5).T
-        single = np.maximum(before - word_discounts[np.minimum(before, 3)], 0) / max(kinds, 1) + spare / (known_words + 1)
-        left_over = np.where(count > 0, (np.column_stack([one, two, more]) @ pair_discounts[1:]) / np.maximum(count, 1), 1.0)
-        own = np.maximum(pair_count - pair_discounts[np.minimum(pair_count, 3)], 0) / np.maximum(count[batch.before], 1)
-        model = np.log10(own + left_over[batch.before] * single[batch.after])[batch.pair_of]
+        batch = _Batch(next(rows_of(left)), order)
+        size = right.column("size").to_numpy()
+        shorter = replies(right.filter(pa.array(size == 1)), batch.grams[0].hashes, _width(1, order))
+        count, before = shorter[:, 0], shorter[:, 1]
+        likely = np.maximum(before - discounts[0][np.minimum(before, 3)], 0) / max(kinds, 1) + spare / (known_words + 1)
+        model = likely[batch.tokens]
+        for n in range(2, order + 1):
+            grams, discount = batch.grams[n - 1], discounts[n - 1]
+            answer = replies(right.filter(pa.array(size == n)), grams.hashes, _width(n, order))
+            own, followers = answer[:, min(1, answer.shape[1] - 2)], np.maximum(shorter[:, 5], 1)
+            left_over = np.where(shorter[:, 5] > 0, (shorter[:, 2:5] @ discount[1:]) / followers, 1.0)
+            own = np.maximum(own - discount[np.minimum(own, 3)], 0) / followers[grams.context]
+            likely = own + left_over[grams.context] * likely[grams.ending]
+            model = np.where(grams.of >= 0, likely[grams.of], model) if len(likely) else model
+            shorter = answer
         base = np.log10((count + 1) / (train_tokens + known_words + 1))[batch.tokens]
-        total = sums(np.column_stack([model, base, count[batch.tokens] > 0]), batch.sizes)
+        total = sums(np.column_stack([np.log10(model), base, count[batch.tokens] > 0]), batch.sizes)
         columns = [
             pa.array(batch.doc_ids, pa.int64()), batch.learn, batch.sizes, total[:, 2].astype(np.int64),
             np.full(len(total), int(train_tokens)), total[:, 1], total[:, 0], 10 ** np.minimum(-total[:, 0] / batch.sizes, 300),
         ]
         return pa.table([pa.array(c) for c in columns], [c.split()[0] for c in schema.split(", ")])
 
-    answers = pair_counts.withColumn("kind", F.lit("pair")).union(word_counts.withColumn("kind", F.lit("word")))
-    return encoded.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(score, schema)
+    sized = reduce(DataFrame.union, [a.withColumn("size", F.lit(n)) for n, a in answers.items()])
+    return encoded.groupBy("batch").cogroup(sized.drop("summary").groupBy("batch")).applyInArrow(score, schema)
