@@ -15,7 +15,7 @@ from tripmart.llm.decontaminate import drop_leaks
 from tripmart.llm.language_id import fit_language_models, identify_languages
 from tripmart.llm.packing import pack_documents
 from tripmart.llm.repeats import remove_repeats
-from tripmart.llm.simhash import near_duplicates
+from tripmart.llm.simhash import without_near_copies
 from tripmart.llm.tokens import tokenizer_json
 
 
@@ -27,14 +27,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
-
-    Repeated rows of one id count as one document. Documents without an id stay.
-    """
-    groups = near_duplicates(docs, shingle=4, most_bits=4)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.where("doc_id IS NOT NULL").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).union(docs.where("doc_id IS NULL"))
+    """Keep one document of each group of near copies, the one with the smallest id if they have any."""
+    return without_near_copies(docs, shingle=4, most_bits=4)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

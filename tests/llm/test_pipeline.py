@@ -58,3 +58,12 @@ def test_whole_run_and_empty_table(spark, folder, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{empty}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{empty}/benchmark.parquet")
     assert corpus_pipeline.run(spark, empty).count() == 0
+
+
+def test_near_copies_without_ids_or_with_shared_ones(spark):
+    rng = random.Random(5)
+    a, b, c, d = (words(rng, 150) for _ in range(4))
+    rows = [(1, a), (1, b), (2, b), (None, c), (None, c), (None, c + " end"), (None, d), (3, d)]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    got = {(r.doc_id, r.text.removesuffix(" end")) for r in kept}
+    assert len(kept) == 4 and got == {(1, a), (1, b), (None, c), (3, d)}

@@ -20,6 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripmart.llm.common import batches, kept, partitions, stored, texts_of
 from tripmart.llm.components import connected_components
@@ -52,16 +53,18 @@ def fingerprint(text: bytes, shingle: int = 4, seed: int = 42) -> int:
     return int.from_bytes(np.packbits(2 * counts > len(hashes)).tobytes(), "big")
 
 
-def fingerprints(documents: DataFrame, shingle: int = 4) -> DataFrame:
-    """doc_id and ``bits`` (the fingerprint as a signed long) of every row of ``documents`` (doc_id, text)."""
+def fingerprints(documents: DataFrame, shingle: int = 4, *more: str) -> DataFrame:
+    """doc_id, columns ``more`` and ``bits`` (the fingerprint as a signed long) of every row of ``documents`` (doc_id, text)."""
+    columns = documents.select("doc_id", *more)
+    schema = StructType([*columns.schema.fields]).add("bits", "long")
 
     def run(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept("fingerprints", dict)  # lets go of what other jobs kept
         for batch in batches(rows):
             bits = np.array([fingerprint(t, shingle) for t in texts_of(batch.column("text"))], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(bits.view(np.int64))], schema.names)
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, bits long")
+    return documents.select("doc_id", *more, "text").mapInArrow(run, schema)
 
 
 def _syndrome(words: np.ndarray) -> np.ndarray:
@@ -196,6 +199,33 @@ def similar_links(distinct: DataFrame, most: int, block: int = 20_000) -> DataFr
     return dealt.repartition(parts, "key").sortWithinPartitions("key").mapInArrow(link, "a long, b long").distinct()
 
 
+def _groups(distinct: DataFrame, most_bits: int) -> DataFrame:
+    """``distinct`` (bits, least) with the ``root`` of each fingerprint's group."""
+    if not 0 <= most_bits <= MOST_BITS:
+        raise ValueError(f"most_bits must be from 0 to {MOST_BITS}")
+    roots = connected_components(similar_links(distinct, most_bits))
+    return distinct.join(roots, F.col("bits") == F.col("node"), "left").select(
+        "bits", "least", F.coalesce("root", "bits").alias("root")
+    )
+
+
+def without_near_copies(documents: DataFrame, shingle: int = 4, most_bits: int = 4) -> DataFrame:
+    """One row of each group of near copies in ``documents`` (any columns, with ``doc_id`` and ``text``).
+
+    It is the one with the smallest doc_id; rows without one come last, and the
+    text's hash decides between equal ids. Groups are those of ``near_duplicates``.
+    """
+    hashed = documents.withColumn("hash_of_text", F.xxhash64("text"))
+    marked = stored(fingerprints(hashed, shingle, "hash_of_text"), "fingerprints")
+    key = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "hash_of_text")
+    groups = _groups(marked.groupBy("bits").agg(F.min(key).alias("least")), most_bits)
+    first = groups.groupBy("root").agg(F.min("least").alias("least")).select(
+        F.col("least.doc_id").alias("first_id"), F.col("least.hash_of_text").alias("first_hash")
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("hash_of_text") == F.col("first_hash"))
+    return hashed.join(first, same, "left_semi").dropDuplicates(["doc_id", "hash_of_text"]).select(documents.columns)
+
+
 def near_duplicates(documents: DataFrame, shingle: int = 4, most_bits: int = 4) -> DataFrame:
     """Fingerprint and group of every row of ``documents`` (doc_id, text).
 
@@ -205,14 +235,8 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, most_bits: int = 4)
     rows keep a row each. A row without doc_id takes part; its group is named by
     the others, and is null if there are none. Other columns are not carried.
     """
-    if not 0 <= most_bits <= MOST_BITS:
-        raise ValueError(f"most_bits must be from 0 to {MOST_BITS}")
     marked = stored(fingerprints(documents, shingle), "fingerprints")
-    distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("least"))
-    roots = connected_components(similar_links(distinct, most_bits))
-    groups = distinct.join(roots, F.col("bits") == F.col("node"), "left").select(
-        "bits", "least", F.coalesce("root", "bits").alias("root")
-    )
+    groups = _groups(marked.groupBy("bits").agg(F.min("doc_id").alias("least")), most_bits)
     names = groups.groupBy("root").agg(F.min("least").alias("component_id"))
     named = groups.join(names, "root").select("bits", "component_id")
     return marked.join(named, "bits").select(
