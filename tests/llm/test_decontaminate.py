@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from tripmart.llm.decontaminate import drop_leaks, find_leaks
+from tripmart.llm.decontaminate import drop_leaks, find_leaks, short_items
 
 SYLLABLES = "ka lo mi ne ru ta vo xi".split()
 
@@ -37,3 +37,11 @@ def test_leaks_are_found_and_clean_texts_kept(spark):
     assert kept == {d for d, _ in docs} - {d for d, _ in want}
     assert find_leaks(frame, benchmark.limit(0)).count() == 0
     assert drop_leaks(frame.limit(0), benchmark).count() == 0
+
+
+def test_short_items_are_listed_instead_of_searched(spark):
+    benchmark = spark.createDataFrame([(1, "Yes."), (2, "Is it? No!"), (3, None), (4, "Who was first on the moon?")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "Yes, is it? No! That is all."), (2, "So who was first on the moon? He.")], "doc_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()] == [(2, 4)]
+    assert [r.doc_id for r in drop_leaks(docs, benchmark).collect()] == [1]
+    assert sorted(map(tuple, short_items(benchmark).collect())) == [(1, 1), (2, 3), (3, 0)]

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripmart.llm.common import batches
 
@@ -65,11 +66,11 @@ class Index:
 
 
 def build_index(items: list[tuple[int, str]], shingle: int = 5, block: int = 256) -> Index:
-    """BM25 index of (item_id, text); the last sentence of an item is its answer. Items without words are left out."""
+    """BM25 index of (item_id, text); the last sentence of an item is its answer. Items of fewer than ``shingle`` words are left out."""
     read = []
     for item_id, text in items:
         sentences = [w for w in map(_words, SENTENCE.split(text or "")) if w]
-        if sentences:
+        if sum(map(len, sentences)) >= shingle:
             split = sentences[:-1] or sentences
             read.append((item_id, [w for s in split for w in s], sentences[-1] if len(sentences) > 1 else []))
     read.sort(key=lambda x: len(x[1]) + len(x[2]))
@@ -211,6 +212,18 @@ def _indexes(benchmark: DataFrame, shingle: int, most_bytes: int) -> Iterator[Br
         yield benchmark.sparkSession.sparkContext.broadcast(build_index([tuple(r) for r in rows], shingle))
 
 
+def short_items(benchmark: DataFrame, shingle: int = 5) -> DataFrame:
+    """item_id and ``n_words`` of the items of ``benchmark`` (item_id, text) that are too short to be searched."""
+    schema = StructType([benchmark.schema["item_id"]]).add("n_words", "long")
+
+    def run(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            counts = pa.array([len(_words(t or "")) for t in batch.column("text").to_pylist()], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("item_id"), counts], schema.names)
+
+    return benchmark.select("item_id", "text").mapInArrow(run, schema).where(F.col("n_words") < shingle)
+
+
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, threshold: float = 0.6, overlap: float = 0.8, shingle: int = 5,
     most_bytes: int = 16 << 20,
@@ -221,8 +234,9 @@ def find_leaks(
     item's own BM25 score and holds at least ``overlap`` of the shingles of its
     question and of its answer (its last sentence, if it has several). Case and
     punctuation around words don't count. One row per row of ``documents`` and
-    item, with the best passage's figures; null and empty texts have none. A
-    benchmark of over ``most_bytes`` of text is searched in parts.
+    item, with the best passage's figures; null and empty texts have none. Items
+    of fewer than ``shingle`` words, such as a mere "Yes.", occur in clean texts
+    too and are not searched; ``short_items`` lists them. A benchmark of over ``most_bytes`` of text is searched in parts.
     """
     texts = documents.select("doc_id", "text")
     found = documents.sparkSession.createDataFrame([], SCHEMA)
