@@ -68,3 +68,9 @@ def test_characters_after_a_context_sum_to_one(labelled):
 def test_nothing_to_learn_from(labelled):
     with pytest.raises(ValueError):
         fit_language_models(labelled.limit(0))
+
+
+def test_languages_with_a_single_document(spark):
+    rows = [(i, " ".join(chr(0x4E00 + 9 * i + k) * 3 for k in range(9)), f"l{i}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert all(r.lang_pred == r.lang for r in identify_languages(docs, fit_language_models(docs)).collect())

@@ -164,6 +164,10 @@ def _length_class(n: np.ndarray) -> np.ndarray:
     return np.log2(np.maximum(n, 1)).astype(int)
 
 
+#: Labelled documents from which on a language can spare a tenth of them for calibration.
+FEW = 50
+
+
 def fit_language_models(
     labelled: DataFrame, order: int = 5, most_documents: int = 40_000, slack_bits: float = 0.5
 ) -> CharacterModels:
@@ -173,7 +177,8 @@ def fit_language_models(
     hash of their id, or on all if there are fewer; this bounds the size of the
     models. A tenth of them is left out of the counts and calibrates the
     confidence and the limits of rejection, which lie ``slack_bits`` above the
-    cross-entropy that 99.9 % of those texts keep to. Rows with a null text or
+    cross-entropy that 99.9 % of those texts keep to. A language of fewer than
+    ``FEW`` documents needs all of them for its counts. Rows with a null text or
     language are not used.
     """
     usable = labelled.select("doc_id", "text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
@@ -187,6 +192,7 @@ def fit_language_models(
         if n > most_documents:
             share = F.when(F.col("lang") == language, most_documents / n).otherwise(share)
     chosen = usable.withColumn("place", place / share).where("place < 1").select("text", "lang", "place")
+    common = F.col("lang").isin([language for language, n in sizes.items() if n >= FEW])
 
     def grams_of(language: str, some: list[str], times: np.ndarray) -> pa.RecordBatch:
         codes, at, word = _windows(some, order)
@@ -211,7 +217,7 @@ def fit_language_models(
                 yield grams_of(language, distinct[at : at + SOME_WORDS], times[at : at + SOME_WORDS])
 
     found = (
-        chosen.where("place >= 0.1 OR place < 0.0001").mapInArrow(count, "lang string, gram string, n long")
+        chosen.where(~common | F.expr("place >= 0.1 OR place < 0.0001")).mapInArrow(count, "lang string, gram string, n long")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
         .groupBy("gram").pivot("lang", languages).agg(F.first("n"))
         .toArrow()
@@ -231,7 +237,7 @@ def fit_language_models(
                 [pa.array(n), pa.array(right), pa.array(list(entropy))], ["n", "right", "entropy"]
             )
 
-    held = chosen.where("place < 0.1").mapInArrow(calibrate, "n double, right long, entropy array<double>").toArrow()
+    held = chosen.where(common & (F.col("place") < 0.1)).mapInArrow(calibrate, "n double, right long, entropy array<double>").toArrow()
     n, right = held.column("n").to_numpy(), held.column("right").to_numpy()
     entropy = np.array(held.column("entropy").to_pylist(), dtype=float).reshape(-1, len(languages))
     n, right, entropy = n[n > 0], right[n > 0], entropy[n > 0]
