@@ -12,11 +12,13 @@ from tripmart.llm.common import table
 from tripmart.llm.decontaminate import find_leaks
 from tripmart.llm.id_files import round_trip
 from tripmart.llm.language_id import fit_language_models, identify_languages
+from tripmart.llm.lexical_search import index_documents, search
 from tripmart.llm.neighbours import nearest_neighbours
 from tripmart.llm.ngram_model import score_texts
 from tripmart.llm.packing import pack_documents
 from tripmart.llm.quality import fit_quality, rate_documents
 from tripmart.llm.repeats import remove_repeats
+from tripmart.llm.resampling import resample
 from tripmart.llm.simhash import near_duplicates
 from tripmart.llm.tokens import tokenizer_json
 from tripmart.llm.url_filter import RULE_SCHEMA, judge_urls
@@ -95,3 +97,13 @@ def repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Remove all strings of 200 bytes that occur more than once, and report what each document keeps."""
     cut = remove_repeats(table(spark, source_dir, "documents").select("doc_id", "text"), length=200)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weigh every document by how much its word sequences look like the benchmark's, and draw 5 % of them."""
+    return resample(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"), percent=5)
+
+
+def documents_for_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return search(index_documents(table(spark, source_dir, "documents")), table(spark, source_dir, "benchmark"), k=10)
