@@ -3,7 +3,8 @@
 Runs of one to three words fall into buckets by their CRC32. A document weighs as much
 as its features speak for the target rather than for all documents. A head vocabulary,
 broadcast to the workers, holds the CRC of every frequent word and of every frequent pair
-of words; the CRC of other features is computed from their bytes. So the vocabulary saves time but
+of words; the CRC of other words is computed from their bytes, and that of other features
+from the CRCs of their words. So the vocabulary saves time but
 never changes a bucket, and the bucket totals are exact counts over all texts.
 """
 
@@ -17,26 +18,39 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.common import batches, find, texts_of
+from tripmart.llm.common import batches, find, stored, texts_of
 from tripmart.llm.words import word_pieces
 from tripmart.operators.keys import with_dense_ids
 
-#: How the CRC32 register changes with the next byte.
-STEPS = np.array([crc32(bytes([b]), 0xFFFFFFFF) ^ 0xFFFFFFFF for b in range(256)], dtype=np.uint32)
+#: Words of more bytes than this are rare, and pairs that end in one are hashed byte by byte.
+LONGEST = 62
 
 
-def after_blank(states: np.ndarray) -> np.ndarray:
-    """CRC32 of texts followed by a blank, from those of the texts."""
-    register = ~states
-    return ~(STEPS[(register ^ np.uint32(32)) & np.uint32(255)] ^ (register >> np.uint32(8)))
+def _shifts(longest: int) -> np.ndarray:
+    """By number of bytes, register byte and value: what a CRC32 register becomes as so many zero bytes follow."""
+    step = np.array([crc32(bytes([b]), 0xFFFFFFFF) ^ 0xFFFFFFFF for b in range(256)], dtype=np.uint32)
+    out = np.empty((longest + 1, 4, 256), np.uint32)
+    out[0] = np.arange(256, dtype=np.uint32) << (8 * np.arange(4, dtype=np.uint32))[:, None]
+    for n in range(longest):
+        out[n + 1] = step[out[n] & 255] ^ (out[n] >> 8)
+    return out
+
+
+SHIFTS = _shifts(LONGEST + 1)
+#: The same in one row, and the place in it of each number of bytes.
+FLAT, ROWS = SHIFTS.reshape(-1), np.arange(LONGEST + 2) * 1024
 
 
-def direct(words: np.ndarray, states: np.ndarray) -> np.ndarray:
-    """CRC32 of texts with the given states, each followed by its word."""
-    return np.fromiter(map(crc32, words.tolist(), states.tolist()), np.uint32, len(words))
+def joined(states: np.ndarray, more: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """CRC32 of texts with the given ``states``, each followed by one of the given size and CRC32."""
+    at = ROWS[sizes]
+    out = more ^ FLAT[at + (states & 255)]
+    for byte in (1, 2, 3):
+        out ^= FLAT[at + (256 * byte + ((states >> (8 * byte)) & 255))]
+    return out
 
 
 @dataclass
@@ -49,10 +63,11 @@ class Head:
     def __post_init__(self) -> None:
         self.numbers = {w: i for i, w in enumerate(self.words)}
         self.states = np.array([*map(crc32, self.words), 0], dtype=np.uint32)
+        self.sizes = np.array([*map(len, self.words), 0])
         self.pairs = np.sort(self.pairs)
         first, second = np.divmod(self.pairs, max(len(self.words), 1))
-        names = np.array([*self.words, b""], dtype=object)
-        self.pair_states = direct(names[second], after_blank(self.states[first]))
+        pairs = zip(first.tolist(), second.tolist())
+        self.pair_states = np.array([crc32(self.words[a] + b" " + self.words[b]) for a, b in pairs], dtype=np.uint32)
 
 
 def features(texts: Iterable[bytes], head: Head, most: int = 1 << 19) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -60,7 +75,7 @@ def features(texts: Iterable[bytes], head: Head, most: int = 1 << 19) -> Iterato
     words, owners, sizes, led = [], [], [], 0
     for text, piece in chain(word_pieces(texts), [(-1, [])]):
         if words and (len(words) > most or text < 0):
-            yield _features(np.array([*words, None], dtype=object)[:-1], np.repeat(owners, sizes), led, head)
+            yield _features(words, np.repeat(owners, sizes), led, head)
             led = min(2, sizes[-1]) if owners[-1] == text else 0
             words, owners, sizes = words[len(words) - led :], [text], [led]
         if owners and owners[-1] == text:
@@ -71,27 +86,35 @@ def features(texts: Iterable[bytes], head: Head, most: int = 1 << 19) -> Iterato
         words += piece
 
 
-def _features(words: np.ndarray, owner: np.ndarray, led: int, head: Head) -> tuple[np.ndarray, np.ndarray]:
+def _features(words: list[bytes], owner: np.ndarray, led: int, head: Head) -> tuple[np.ndarray, np.ndarray]:
     """Features that end after the first ``led`` words, which an earlier call has covered."""
-    numbers = np.fromiter(map(head.numbers.get, words.tolist(), repeat(-1)), np.int64, len(words))
-    single = head.states[numbers]
+    numbers = np.fromiter(map(head.numbers.get, words, repeat(-1)), np.int64, len(words))
+    single, sizes = head.states[numbers], head.sizes[numbers]
     tail = np.flatnonzero(numbers < 0)
-    single[tail] = direct(words[tail], np.zeros(len(tail), np.uint32))
-
-    # A pair is named by the place of its first word.
+    others = [words[i] for i in tail.tolist()]
+    single[tail] = np.fromiter(map(crc32, others), np.uint32, len(others))
+    sizes[tail] = np.fromiter(map(len, others), np.int64, len(others))
+
+    def followed(states: np.ndarray, by: int) -> np.ndarray:
+        """``states`` after a blank and the word ``by`` places on."""
+        rest = np.minimum(sizes[by:], LONGEST)
+        blank = np.full(len(rest), crc32(b" "), np.uint32)
+        out = joined(states, joined(blank, single[by:], rest), rest + 1)
+        for i in np.flatnonzero(sizes[by:] > LONGEST).tolist():
+            out[i] = crc32(b" " + words[i + by], int(states[i]))
+        return out
+
+    # A pair or triple is named by the place of its first word.
     known_words = (numbers[:-1] >= 0) & (numbers[1:] >= 0)
     at, known = find(head.pairs, np.where(known_words, numbers[:-1] * len(head.words) + numbers[1:], -1))
-    pair = np.zeros(len(at), np.uint32)
+    pair = followed(single[:-1], 1)
     pair[known] = head.pair_states[at[known]]
+    triple = followed(pair[:-1], 2)
     within = owner[:-1] == owner[1:]
-    tail = np.flatnonzero(within & ~known)
-    pair[tail] = direct(words[tail + 1], after_blank(single[tail]))
-
-    three = np.flatnonzero(within[:-1] & within[1:])
-    triple = direct(words[three + 2], after_blank(pair[three]))
-    two = np.flatnonzero(within)
-    two, three, triple = two[two + 1 >= led], three[three + 2 >= led], triple[three + 2 >= led]
-    return np.concatenate([owner[led:], owner[two], owner[three]]), np.concatenate([single[led:], pair[two], triple])
+    places = np.arange(len(words))
+    two = within & (places[1:] >= led)
+    three = within[:-1] & within[1:] & (places[2:] >= led)
+    return np.concatenate([owner[led:], owner[:-1][two], owner[:-2][three]]), np.concatenate([single[led:], pair[two], triple[three]])
 
 
 def frequent_features(texts: DataFrame, share: float = 1e-4, most: int = 20_000) -> Head:
@@ -123,11 +146,12 @@ def frequent_features(texts: DataFrame, share: float = 1e-4, most: int = 20_000)
             yield pa.RecordBatch.from_arrays(columns, ["a", "b", "n"])
 
     counted = texts.select("text").mapInArrow(work, "a binary, b binary, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
-    top = [F.desc("n"), "a", "b"]
-    words = [bytes(r.a) for r in counted.where("b IS NULL").orderBy(*top).limit(most).collect()]
-    pairs = counted.where("b IS NOT NULL").orderBy(*top).limit(most).collect()
+    order = Window.partitionBy(F.col("b").isNull()).orderBy(F.desc("n"), "a", "b")
+    top = counted.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).orderBy("place").collect()
+    words = [bytes(r.a) for r in top if r.b is None]
     number = {w: i for i, w in enumerate(words)}
-    keys = [number[a] * len(words) + number[b] for a, b, _ in ((bytes(r.a), bytes(r.b), r.n) for r in pairs) if a in number and b in number]
+    pairs = [(number.get(bytes(r.a)), number.get(bytes(r.b))) for r in top if r.b is not None]
+    keys = [a * len(words) + b for a, b in pairs if a is not None and b is not None]
     return Head(words, np.array(keys, dtype=np.int64))
 
 
@@ -197,8 +221,8 @@ def resample(
     ``target`` the totals are smoothed ones. Ranks are numbered in parallel over sorted partitions.
     """
     weighed = weigh_documents(documents, target, n_buckets)
-    scored = weighed.withColumn("score", F.col("weight") + gumbel_noise(F.col("doc_id"), seed))
+    scored = stored(weighed.withColumn("score", F.col("weight") + gumbel_noise(F.col("doc_id"), seed)), "weights")
     fits = F.col("n_words") >= least_words
     ranked = with_dense_ids(scored, "rank", order_by=[fits.cast("int").desc(), F.desc("score"), F.asc("doc_id")])
-    drawn = ranked.agg(F.count_if(fits)).first()[0] * percent // 100
+    drawn = scored.agg(F.count_if(fits)).first()[0] * percent // 100
     return ranked.withColumn("rank", F.when(F.col("rank") <= drawn, F.col("rank"))).select(*scored.columns, "rank")
