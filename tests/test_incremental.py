@@ -1,4 +1,4 @@
-"""Pieces of the trip-file merge that spread large groups of identical rows over tasks."""
+"""The merge of a re-delivered trip file, and its pieces that spread large groups of identical rows over tasks."""
 
 from __future__ import annotations
 
@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tripmart.operators.schema import stamp_ingest_time
-from tripmart.operators.trips import FACT_COLUMNS, combine_trips, number_trip_fact, trip_fact_rows
-from tripmart.plans import incremental, star
+from tripmart.operators.trips import FACT_COLUMNS, bike_usage_rows, combine_trips, trip_fact_rows
+from tripmart.plans import incremental, refresh, upkeep
 from tripmart.plans.incremental import _expand_copies, _first_copies
-from tripmart.session import now
+from tripmart.sources.audit import AuditLog
+from tripmart.sources.snapshots import Tables
 from tripmart.sources.tables import read_table
 
 
@@ -31,33 +31,48 @@ def test_first_copies_across_buckets(spark):
     assert {t for t in dropped if t >= 100} == {100, 101, 102, 103}
 
 
-def test_merge_stopped_between_its_writes(spark, tmp_path, monkeypatch):
-    src = data_dir("sf0.001")
-    dims, trips = star.star_dimensions(spark, src), read_table(spark, src, "trips_2020")
-    fact_path, staged_path = str(tmp_path / "fact"), str(tmp_path / "trip_data_2020")
-    staged = stamp_ingest_time(trips.where("month <> '3'"), now())
-    staged.write.parquet(staged_path)
-    number_trip_fact(trip_fact_rows(combine_trips([staged]), dims), now()).write.parquet(fact_path)
+def usage_of(rows):
+    return sorted(map(str, rows.select("bike_id", "trip_count", "total_duration").collect()))
 
-    def merge(delivered):
-        return incremental.merge_trip_file_table(spark, fact_path, staged_path, delivered, dims, now())
 
-    write = incremental.load_full_refresh
+def test_merge_rewrites_touched_months_and_adjusts_usage(spark, tmp_path, monkeypatch):
+    src = data_dir("sf0.001")
+    layout = refresh.WarehouseLayout(str(tmp_path / "dwh"))
+    audit = AuditLog(spark, layout.audit, buffered=True)
+    # Made up for the test: a bike that no trip names yet.
+    extract = refresh.parquet_extractors(spark, src)
+    bikes = read_table(spark, src, "bike")
+    extract["bike"] = lambda: bikes.union(spark.createDataFrame([(999_999, None, None, None)], bikes.schema))
+    refresh.full_refresh(spark, extract, layout, audit)
+    trips = read_table(spark, src, "trips_2020")
+    first = layout.open(spark)
+    old_ids = {r.trip_id for r in first.read("warehouse/fact_trip_data").collect()}
+    # Made up for the test: a correction withdraws some trips of April and adds a bike's first trips in May.
+    april, may = F.col("starttime").startswith("2020-04"), F.col("starttime").startswith("2020-05")
+    delivered = trips.where(~F.coalesce(april & F.col("bikeid").endswith("1"), F.lit(False))).withColumn(
+        "bikeid", F.when(may & F.col("bikeid").endswith("2"), F.lit("999999")).otherwise(F.col("bikeid"))
+    )
 
-    def stop_at_staging(df, path, **kwargs):
-        if path == staged_path:
-            raise OSError("stopped")
-        return write(df, path, **kwargs)
+    def stop(*_):
+        raise OSError("stopped")
 
-    delivered = trips.where("month <> '4'")
     with monkeypatch.context() as m:
-        m.setattr(incremental, "load_full_refresh", stop_at_staging)
+        m.setattr(Tables, "publish", stop)
         with pytest.raises(OSError):
-            merge(delivered)
-    with pytest.raises(ValueError, match="trip_data_2020"):
-        merge(trips)
-    want = trip_fact_rows(combine_trips([delivered]), dims)
+            incremental.merge_trip_file(spark, layout, audit, "trips_2020", delivered)
+    assert layout.open(spark).tables == first.tables
+
+    dims = upkeep.stored_dimensions(first)
+    files = [read_table(spark, src, "trips_2019"), delivered]
+    want = trip_fact_rows(combine_trips(files), dims)
     for _ in range(2):
-        got = merge(delivered).select(*FACT_COLUMNS)
-        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
-    assert merge(trips).count() == combine_trips([trips]).count()
+        got = incremental.merge_trip_file(spark, layout, audit, "trips_2020", delivered)
+        assert got.select(*FACT_COLUMNS).exceptAll(want).isEmpty() and want.exceptAll(got.select(*FACT_COLUMNS)).isEmpty()
+        ids = [r.trip_id for r in got.select("trip_id").collect()]
+        assert len(set(ids)) == len(ids) and min(set(ids) - old_ids) > max(old_ids)
+        usage = layout.read(spark, "warehouse", "fact_bike_usage")
+        assert usage_of(usage) == usage_of(bike_usage_rows(want)) and usage.select("usage_id").distinct().count() == usage.count()
+    now_at = layout.open(spark)
+    kept = [p for p in first.tables["warehouse/fact_trip_data"]["parts"] if p in now_at.tables["warehouse/fact_trip_data"]["parts"]]
+    assert {p["part"] for p in kept} == set(first.parts("warehouse/fact_trip_data")) - {202004, 202005}
+    assert now_at.read("staging/trip_data_2020").count() == delivered.count()

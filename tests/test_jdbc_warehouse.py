@@ -36,3 +36,17 @@ def test_full_refresh_into_database(spark, tmp_path):
     staged = layout.read(spark, "staging", "trip_data_2020")
     assert staged.count() == spark.read.parquet(src + "/trips_2020.parquet").count()
     assert audit.read().count() == 48
+
+
+def test_database_tables_are_emptied_from_the_facts_up(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(refresh, "write_jdbc", lambda df, url, table, *_, mode="overwrite": written.append((table, df.count(), mode)))
+    load = refresh.DatabaseTables(spark, "jdbc:none", {}).load()
+    load.replace(spark.range(3), "warehouse/dim_bike")
+    load.replace(spark.range(5), "warehouse/fact_trip_data", refresh.START_MONTH)
+    assert not written and load.read("warehouse/dim_bike").count() == 3
+    load.publish()
+    assert written == [
+        ("fact_trip_data", 0, "overwrite"), ("dim_bike", 0, "overwrite"), ("dim_bike", 3, "append"), ("fact_trip_data", 5, "append")
+    ]
+    assert load.rows("warehouse/fact_trip_data") == 5

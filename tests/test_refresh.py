@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tripmart.plans import refresh, star
 from tripmart.sources.audit import AuditLog
-from tripmart.sources.sinks import load_full_refresh
+from tripmart.sources.snapshots import Tables
 
 SRC = "sf0.001"
 
@@ -23,24 +23,24 @@ def test_full_refresh_twice(spark, tmp_path):
     extract = refresh.parquet_extractors(spark, data_dir(SRC))
     first = {(r.phase, r.table_name): r.row_count for r in refresh.full_refresh(spark, extract, layout, audit).collect()}
     assert len(first) == 10
-    fact = spark.read.parquet(layout.warehouse("fact_trip_data"))
+    fact = layout.read(spark, "warehouse", "fact_trip_data")
     assert first[("warehouse", "fact_trip_data")] == fact.count() == star.trip_fact(spark, data_dir(SRC)).count()
     log = audit.read()
     assert log.count() == 24
     assert {tuple(r) for r in log.groupBy("step").count().collect()} == {("staging", 10), ("warehouse", 14)}
     assert log.where("status <> 'success' OR error_msg IS NOT NULL").count() == 0
     assert log.select("id").distinct().count() == 24
-    stamps = spark.read.parquet(layout.staging("trip_data_2019")).select("created_at").distinct().collect()
-    other = spark.read.parquet(layout.staging("trip_data_2020")).select("created_at").distinct().collect()
+    stamps = layout.read(spark, "staging", "trip_data_2019").select("created_at").distinct().collect()
+    other = layout.read(spark, "staging", "trip_data_2020").select("created_at").distinct().collect()
     assert len(stamps) == len(other) == 1 and stamps != other
 
     before = fact.drop("trip_id", "created_at").collect()
     second = {(r.phase, r.table_name): r.row_count for r in refresh.full_refresh(spark, extract, layout, audit).collect()}
     assert second == first
-    after = spark.read.parquet(layout.warehouse("fact_trip_data")).drop("trip_id", "created_at").collect()
+    after = layout.read(spark, "warehouse", "fact_trip_data").drop("trip_id", "created_at").collect()
     assert sorted(map(tuple, before), key=str) == sorted(map(tuple, after), key=str)
     assert audit.read().count() == 48
-    ids = spark.read.parquet(layout.warehouse("fact_trip_data")).agg(F.min("trip_id"), F.max("trip_id")).first()
+    ids = layout.read(spark, "warehouse", "fact_trip_data").agg(F.min("trip_id"), F.max("trip_id")).first()
     assert tuple(ids) == (1, first[("warehouse", "fact_trip_data")])
 
 
@@ -56,14 +56,34 @@ def test_staging_failure_stops_before_warehouse(spark, tmp_path):
     assert log.where("step = 'warehouse'").count() == 0
 
 
-def test_failed_frame_keeps_target(spark, tmp_path):
-    path = str(tmp_path / "bike")
-    bike = spark.read.parquet(data_dir(SRC) + "/bike.parquet")
-    load_full_refresh(bike, path)
-    broken = bike.withColumn("type", F.assert_true(F.lit(False), "cannot compute").cast("string"))
-    with pytest.raises(Exception):
-        load_full_refresh(broken, path)
-    assert spark.read.parquet(path).count() == bike.count()
+def test_failed_staging_load_keeps_the_table(spark, tmp_path):
+    layout, audit = fresh(spark, tmp_path)
+    extract = dict(refresh.parquet_extractors(spark, data_dir(SRC)))
+    refresh.staging_refresh(spark, extract, layout, audit)
+    whole = extract["station"]
+    extract["station"] = lambda: whole().withColumn("station_name", F.raise_error(F.lit("cannot compute")).cast("string"))
+    with pytest.raises(Exception, match="cannot compute"):
+        refresh.staging_refresh(spark, extract, layout, audit)
+    assert layout.read(spark, "staging", "station").count() == whole().count()
+    failed = audit.read().where("status = 'failed'").collect()
+    assert [r.table_name for r in failed] == ["station"] and "cannot compute" in failed[0].error_msg
+
+
+def test_stopped_warehouse_load_changes_no_table(spark, tmp_path, monkeypatch):
+    layout, audit = fresh(spark, tmp_path)
+    extract = refresh.parquet_extractors(spark, data_dir(SRC))
+    refresh.full_refresh(spark, extract, layout, audit)
+    before = {t: sorted(map(str, layout.read(spark, "warehouse", t).collect())) for t in refresh.WAREHOUSE_TABLES}
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(Tables, "publish", stop)
+        with pytest.raises(OSError):
+            refresh.warehouse_refresh(spark, layout, audit)
+    assert before == {t: sorted(map(str, layout.read(spark, "warehouse", t).collect())) for t in refresh.WAREHOUSE_TABLES}
+    assert audit.read().where("status = 'failed' AND process = 'load'").count() == 5
 
 
 def test_cascade_reload(spark):
@@ -85,33 +105,20 @@ def test_month_slice_reads_one_partition(spark, capsys):
     assert sorted(map(tuple, month.select(*cols).collect()), key=str) == sorted(map(tuple, fact.select(*cols).collect()), key=str)
 
 
-def test_load_cascade_empties_dependents(spark, tmp_path):
-    from tripmart.sources.sinks import load_cascade
-
-    dim_path, fact_path = str(tmp_path / "dim"), str(tmp_path / "fact")
-    spark.createDataFrame([(1, 10), (2, 20)], "id bigint, nk int").write.parquet(dim_path)
-    fact = spark.createDataFrame([(1, 1), (2, 2)], "row_id bigint, dim_id bigint")
-    fact.write.parquet(fact_path)
-    new_dim = spark.createDataFrame([(1, 5), (2, 10), (3, 20)], "id bigint, nk int")
-    assert load_cascade(new_dim, dim_path, [(fact_path, fact.schema)]) == 3
-    assert spark.read.parquet(fact_path).count() == 0
-    assert sorted(map(tuple, spark.read.parquet(dim_path).collect())) == [(1, 5), (2, 10), (3, 20)]
-
-
 def test_key_violation_leaves_warehouse_as_it_was(spark, tmp_path):
     from tripmart.operators.dimensions import KeyViolation
 
     layout, audit = fresh(spark, tmp_path)
     src = data_dir(SRC)
     refresh.full_refresh(spark, refresh.parquet_extractors(spark, src), layout, audit)
-    before = {t: spark.read.parquet(layout.warehouse(t)).count() for t in refresh.WAREHOUSE_TABLES}
+    before = {t: layout.read(spark, "warehouse", t).count() for t in refresh.WAREHOUSE_TABLES}
     # Made up for the test: the staged bike table gains a copy of one of its rows.
-    staged = spark.read.parquet(layout.staging("bike"))
+    staged = layout.read(spark, "staging", "bike")
     broken = staged.unionByName(staged.limit(1))
     layout.replace(broken, "staging", "bike")
     with pytest.raises(KeyViolation):
         refresh.warehouse_refresh(spark, layout, audit)
-    after = {t: spark.read.parquet(layout.warehouse(t)).count() for t in refresh.WAREHOUSE_TABLES}
+    after = {t: layout.read(spark, "warehouse", t).count() for t in refresh.WAREHOUSE_TABLES}
     assert after == before
     failed = audit.read().where("status = 'failed'").collect()
     assert [(r.step, r.process, r.table_name) for r in failed] == [("warehouse", "transform", "dim_bike")]

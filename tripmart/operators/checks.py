@@ -2,8 +2,8 @@
 
 Each check is one distributed pass: NULL keys are a filter, repeated keys a
 grouped count (partially aggregated before the shuffle, so a hot key costs
-one row per partition), and orphan ids an anti-join against the parent keys,
-broadcast when the parent's size is known to be small.
+one row per partition), and orphan ids an anti-join of distinct ids against the
+parent keys, broadcast when the parent's size is known to be small.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.dimensions import CALENDAR_DAYS, CLOCK_MINUTES, fits_broadcast
+from tripmart.session import materialize
 
 
 class ForeignKeyViolation(ValueError):
@@ -70,47 +71,38 @@ class ForeignKey:
     parent_rows: int | None = None
 
 
-def check_foreign_keys(rules: Sequence[ForeignKey]) -> DataFrame:
-    """fact_table, fk_column, fk_value, row_id for every non-NULL id with no parent.
+def orphan_ids(rules: Sequence[ForeignKey]) -> DataFrame:
+    """fact_table, fk_column and fk_value of every non-NULL id with no parent, once each.
 
-    Each fact is read once: its id columns are unpivoted into (column,
-    value, parent) rows and anti-joined in one go against the tagged keys
-    of all parents. Parents of known small size are broadcast together; a
-    large parent is checked with its own shuffled anti-join.
+    Each key column is read by itself and reduced to its distinct ids before anything is
+    shuffled or joined. Parents of known small size are broadcast.
     """
-    small = [r for r in rules if fits_broadcast(r.fact.sparkSession, r.parent_rows)]
-    large = [r for r in rules if r not in small]
     parts = []
-    for group, broadcast in ((small, True), *(([r], False) for r in large)):
-        if group:
-            parts += _orphans(group, broadcast)
+    for r in rules:
+        ids = r.fact.select(F.col(r.fk_column).cast("bigint").alias("fk_value")).where("fk_value IS NOT NULL").distinct()
+        keys = r.parent.select(F.col(r.parent_key).cast("bigint").alias("__k"))
+        keys = F.broadcast(keys) if fits_broadcast(r.fact.sparkSession, r.parent_rows) else keys
+        orphans = ids.join(keys, F.col("fk_value") == F.col("__k"), "left_anti")
+        parts.append(orphans.select(F.lit(r.fact_table).alias("fact_table"), F.lit(r.fk_column).alias("fk_column"), "fk_value"))
     return _union(parts)
 
 
-def _orphans(rules: Sequence[ForeignKey], broadcast: bool) -> list[DataFrame]:
-    parents = {}
-    for r in rules:
-        parents.setdefault(r.parent_name, r.parent.select(
-            F.lit(r.parent_name).alias("__p"), F.col(r.parent_key).cast("bigint").alias("__k")))
-    keys = _union(list(parents.values()))
-    if broadcast:
-        keys = F.broadcast(keys)
-    by_fact: dict[str, list[ForeignKey]] = {}
+def check_foreign_keys(rules: Sequence[ForeignKey]) -> DataFrame:
+    """fact_table, fk_column, fk_value, row_id for every non-NULL id with no parent.
+
+    Rows are looked up only in the columns that have orphan ids, so a clean fact costs no more than ``orphan_ids``.
+    """
+    found = materialize(orphan_ids(rules))
+    counts = {(r.fact_table, r.fk_column): r["count"] for r in found.groupBy("fact_table", "fk_column").count().collect()}
+    parts = [found.withColumn("row_id", F.lit(0).cast("bigint")).limit(0)]
     for r in rules:
-        by_fact.setdefault(r.fact_table, []).append(r)
-    out = []
-    for fact_table, fks in by_fact.items():
-        ids = F.array(*[
-            F.struct(F.lit(r.fk_column).alias("fk_column"), F.col(r.fk_column).cast("bigint").alias("fk_value"),
-                     F.lit(r.parent_name).alias("parent"))
-            for r in fks
-        ])
-        rows = fks[0].fact.select(F.explode(ids).alias("f"), F.col(fks[0].row_id).cast("bigint").alias("row_id"))
-        rows = rows.select(F.lit(fact_table).alias("fact_table"), "f.fk_column", "f.fk_value", "f.parent", "row_id")
-        rows = rows.where(F.col("fk_value").isNotNull())
-        cond = (F.col("parent") == F.col("__p")) & (F.col("fk_value") == F.col("__k"))
-        out.append(rows.join(keys, cond, "left_anti").select("fact_table", "fk_column", "fk_value", "row_id"))
-    return out
+        n = counts.get((r.fact_table, r.fk_column))
+        if n:
+            orphans = found.where((F.col("fact_table") == r.fact_table) & (F.col("fk_column") == r.fk_column))
+            orphans = F.broadcast(orphans) if fits_broadcast(r.fact.sparkSession, n) else orphans
+            rows = r.fact.select(F.col(r.fk_column).cast("bigint").alias("fk_value"), F.col(r.row_id).cast("bigint").alias("row_id"))
+            parts.append(rows.join(orphans, "fk_value").select("fact_table", "fk_column", "fk_value", "row_id"))
+    return _union(parts)
 
 
 def fact_foreign_keys(fact: DataFrame | None, usage: DataFrame | None, dims) -> list[ForeignKey]:

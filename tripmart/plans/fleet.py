@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators import fleet
 from tripmart.plans import star
-from tripmart.sources.sinks import materialize
+from tripmart.session import materialize
 from tripmart.sources.tables import TRIP_COLUMNS, read_trip_files, tagged_trips
 
 # The dates that the two yearly trip files cover.

@@ -6,13 +6,13 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.dimensions import KeyViolation, natural_key_stats
 from tripmart.operators.keys import with_dense_ids
 from tripmart.plans.incremental import STATION_ATTRIBUTES
-from tripmart.sources.sinks import load_full_refresh, materialize
+from tripmart.sources.snapshots import Tables
 
 
 def apply_delivery(
@@ -46,10 +46,9 @@ def apply_delivery(
     return kept.unionByName(numbered)
 
 
-def update_station_history(spark: SparkSession, path: str, station: DataFrame, day: date) -> DataFrame:
-    """Apply the station table delivered on ``day`` to the station history at ``path``."""
+def update_station_history(tables: Tables, name: str, station: DataFrame, day: date) -> DataFrame:
+    """Apply the station table delivered on ``day`` to the station history stored as ``name``."""
     delivered = station.select(F.col("station_id").cast("int").alias("station_nk"), *STATION_ATTRIBUTES)
-    history = spark.read.parquet(path)
-    after = materialize(apply_delivery(history, delivered, "station_nk", "station_id", STATION_ATTRIBUTES, day))
-    load_full_refresh(after, path, validated=True)
-    return spark.read.parquet(path)
+    with tables.load() as load:
+        load.replace(apply_delivery(tables.read(name), delivered, "station_nk", "station_id", STATION_ATTRIBUTES, day), name)
+    return tables.read(name)

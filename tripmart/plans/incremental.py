@@ -1,9 +1,7 @@
 """Incremental maintenance: merge a source into a dimension, and a re-delivered file into the trip fact.
 
 Both keep existing surrogate ids, so facts that point at them stay valid,
-and both number new rows after the current maximum id. The merged table is
-checkpointed before it replaces the old one, so the write never reads the
-path it overwrites.
+and both number new rows after the current maximum id.
 """
 
 from __future__ import annotations
@@ -20,8 +18,11 @@ from tripmart.operators.schema import stamp_ingest_time, timestamp_literal
 from tripmart.operators.trips import (
     StarDimensions, combine_trips, number_trip_fact, trip_fact_rows, FACT_COLUMNS,
 )
-from tripmart.session import now
-from tripmart.sources.sinks import load_full_refresh, materialize
+from tripmart.plans.refresh import START_MONTH, Clock, WarehouseLayout, publish, source_label, staging_table
+from tripmart.plans.upkeep import stored_dimensions
+from tripmart.session import materialize, now
+from tripmart.sources.audit import AuditLog
+from tripmart.sources.snapshots import Tables
 
 
 def merge_dimension(
@@ -62,22 +63,15 @@ def merge_dimension(
     return kept.unionByName(numbered)
 
 
-def upsert_dimension_table(
-    spark: SparkSession, path: str, source: DataFrame, nk_col: str, id_col: str, attributes: Sequence[str],
-    source_key: str | None = None,
-) -> DataFrame:
-    """Merge ``source`` into the dimension table at ``path`` and write the result in its place."""
-    merged = materialize(merge_dimension(spark.read.parquet(path), source, nk_col, id_col, attributes, source_key))
-    load_full_refresh(merged, path, validated=True)
-    return spark.read.parquet(path)
-
-
 STATION_ATTRIBUTES = ("station_name", "latitude", "longitude")
 
 
-def upsert_station_dimension(spark: SparkSession, path: str, station: DataFrame) -> DataFrame:
-    """Merge the station source table into the station dimension at ``path``."""
-    return upsert_dimension_table(spark, path, station, "station_nk", "station_id", STATION_ATTRIBUTES, "station_id")
+def upsert_station_dimension(tables: Tables, name: str, station: DataFrame) -> DataFrame:
+    """Merge the station source table into the station dimension stored as ``name``."""
+    merged = merge_dimension(tables.read(name), station, "station_nk", "station_id", STATION_ATTRIBUTES, "station_id")
+    with tables.load() as load:
+        load.replace(merged, name)
+    return tables.read(name)
 
 
 def _content_counts(rows: DataFrame, name: str) -> DataFrame:
@@ -118,29 +112,26 @@ def _expand_copies(positive: DataFrame, chunk: int = 100_000) -> DataFrame:
     return chunks.select(*FACT_COLUMNS, F.explode(F.sequence(F.lit(1), size)).alias("__copy")).drop("__copy")
 
 
-def merge_trip_file(
-    fact: DataFrame, previous: DataFrame, delivered: DataFrame, dims: StarDimensions, load_time: datetime,
-    buckets: int = 64,
-) -> DataFrame:
-    """Apply a re-delivered trip file to the trip fact without a reload.
-
-    ``previous`` is the staged copy the fact was built from and
-    ``delivered`` the new copy, both stamped. Each turns into fact rows the
-    way the full build does (qualifying rows, distinct within the file,
-    looked up). Per fact content, the difference in copies is applied:
-    surplus old copies are removed (which of the identical copies is open), new copies are
-    appended with ids after the current maximum. Untouched rows keep their
-    ids and stamps.
+def trip_differences(previous: DataFrame, delivered: DataFrame, dims: StarDimensions) -> DataFrame:
+    """Fact contents of which a new delivery of a trip file has more or fewer copies, and how many (``__delta``).
+
+    Both deliveries turn into fact rows the way the full build does: qualifying
+    rows, distinct within the file, looked up.
     """
     old = _content_counts(trip_fact_rows(combine_trips([previous]), dims), "__old")
     new = _content_counts(trip_fact_rows(combine_trips([delivered]), dims), "__new")
     cond = [old[c].eqNullSafe(new[c]) for c in FACT_COLUMNS]
-    delta = old.join(new, cond, "full").select(
+    return old.join(new, cond, "full").select(
         *[F.coalesce(old[c], new[c]).alias(c) for c in FACT_COLUMNS],
         (F.coalesce(new["__new"], F.lit(0)) - F.coalesce(old["__old"], F.lit(0))).alias("__delta"),
     ).where(F.col("__delta") != 0)
-    delta = materialize(delta)
 
+
+def apply_differences(fact: DataFrame, delta: DataFrame, top: int, load_time: datetime, buckets: int = 64) -> DataFrame:
+    """``fact`` without surplus copies (which of the identical ones is open) and with the new ones.
+
+    New trips get ids after ``top``; the others keep their ids and stamps.
+    """
     removals = delta.where(F.col("__delta") < 0)
     key = F.struct(*[F.col(c) for c in FACT_COLUMNS])
     rem = removals.select(key.alias("__rkey"), (-F.col("__delta")).alias("__drop"))
@@ -149,39 +140,56 @@ def merge_trip_file(
     )
     dropped = _first_copies(touched, buckets)
     kept = fact.join(dropped, F.col("trip_id") == F.col("__tid"), "left_anti")
-
-    additions = _expand_copies(delta.where(F.col("__delta") > 0))
-    top = fact.agg(F.max("trip_id")).first()[0] or 0
-    added = number_trip_fact(additions, load_time).select(
+    added = number_trip_fact(_expand_copies(delta.where(F.col("__delta") > 0)), load_time).select(
         (F.col("trip_id") + F.lit(top)).alias("trip_id"), *FACT_COLUMNS, "created_at"
     )
     return kept.select("trip_id", *FACT_COLUMNS, "created_at").unionByName(added)
 
 
-def merge_trip_file_table(
-    spark: SparkSession, fact_path: str, staged_path: str, delivered: DataFrame, dims: StarDimensions,
-    stamp: datetime,
+def adjust_usage(usage: DataFrame, delta: DataFrame, load_time: datetime) -> DataFrame:
+    """Per-bike usage after the trips of ``delta`` came or went, without reading the fact.
+
+    Bikes keep their ``usage_id``, and their stamp if nothing changed; new ones get
+    ids after the highest, and bikes without a trip left have no row.
+    """
+    change = delta.groupBy(F.col("bike_id").alias("__bike")).agg(
+        F.sum("__delta").alias("__trips"), F.sum(F.col("__delta") * F.col("trip_duration")).alias("__seconds")
+    )
+    total = {"trip_count": "__trips", "total_duration": "__seconds"}
+    after = usage.join(change, F.col("bike_id").eqNullSafe(F.col("__bike")), "full").select(
+        "usage_id", F.coalesce("bike_id", "__bike").alias("bike_id"),
+        *[(F.coalesce(c, F.lit(0)) + F.coalesce(d, F.lit(0))).cast("bigint").alias(c) for c, d in total.items()],
+        F.when(F.col("__trips").isNull(), F.col("created_at")).otherwise(timestamp_literal(load_time)).alias("created_at"),
+    ).where("trip_count > 0")
+    top = usage.agg(F.max("usage_id")).first()[0] or 0
+    new = with_dense_ids(after.where("usage_id IS NULL").drop("usage_id"), "usage_id")
+    return after.where("usage_id IS NOT NULL").unionByName(new.withColumn("usage_id", F.col("usage_id") + F.lit(top)))
+
+
+def merge_trip_file(
+    spark: SparkSession, layout: WarehouseLayout, audit: AuditLog, file: str, delivered: DataFrame, clock: Clock = now
 ) -> DataFrame:
-    """Merge ``delivered`` into the fact table at ``fact_path`` and restage it at ``staged_path``.
+    """Apply a new delivery of the trip file ``file`` (``trips_2020``) to a stored warehouse; returns the trip fact.
 
-    The fact's schema records which delivery of each file it holds. If a run
-    stops between the two writes, running it again only restages the file;
-    another delivery of that file is refused until then.
+    The new file is compared with its staged copy. Only the months in which trips came
+    or went are rewritten, the usage fact is adjusted by the difference, and the staged file,
+    the trip fact and the usage fact change together. The same delivery again changes no trip.
     """
-    fact, staged = spark.read.parquet(fact_path), spark.read.parquet(staged_path)
-    staged_new = materialize(stamp_ingest_time(delivered, stamp))
-    file, content = staged_path.rstrip("/").rsplit("/", 1)[-1], _fingerprint(staged_new)
-    applied = fact.schema["created_at"].metadata
-    if applied.get(file) != content:
-        if file in applied and applied[file] != _fingerprint(staged):
-            raise ValueError(f"{file}: the last delivery reached the fact but was not staged; run its merge again first")
-        merged = materialize(merge_trip_file(fact, staged, staged_new, dims, stamp))
-        load_full_refresh(merged.withMetadata("created_at", {**applied, file: content}), fact_path, validated=True)
-    load_full_refresh(staged_new, staged_path, validated=True)
-    return spark.read.parquet(fact_path)
-
-
-def _fingerprint(staged: DataFrame) -> str:
-    """Identifies the rows of a staged file, whatever their order and load time."""
-    row = F.xxhash64(*[F.col(c) for c in sorted(staged.columns) if c != "created_at"])
-    return "{}-{}".format(*staged.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(20,0)"))).first())
+    tables, staged = layout.open(spark), staging_table(file)
+    fact, usage = "warehouse/fact_trip_data", "warehouse/fact_bike_usage"
+    load, stamp = tables.load(), clock()
+    load.replace(stamp_ingest_time(delivered, stamp), f"staging/{staged}")
+    dims = stored_dimensions(tables)
+    delta = materialize(trip_differences(tables.read(f"staging/{staged}"), load.read(f"staging/{staged}"), dims))
+    months = [r[0] for r in delta.select(F.expr(f"coalesce(int({START_MONTH}), 0)")).distinct().collect()]
+    changed = {staged: source_label(file)}
+    if months:
+        top = tables.read(fact).agg(F.max("trip_id")).first()[0] or 0
+        load.replace_parts(apply_differences(tables.read(fact, months), delta, top, stamp), fact, START_MONTH, months)
+        load.replace(adjust_usage(tables.read(usage), delta, stamp), usage)
+        changed |= {"fact_trip_data": "staging", "fact_bike_usage": "warehouse"}
+    try:
+        publish(load, audit, changed)
+    finally:
+        audit.flush()
+    return tables.read(fact)

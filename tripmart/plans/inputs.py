@@ -13,7 +13,7 @@ from tripmart.operators.keys import with_dense_ids
 from tripmart.operators.trips import filter_trips, normalize_trips, split_timestamps
 from tripmart.plans.star import Clock, combined_trips as _combined, star_dimensions
 from tripmart.session import new_work_dir, now
-from tripmart.sources.sinks import load_full_refresh
+from tripmart.sources.snapshots import Tables
 from tripmart.sources.tables import INPUT_TABLES, read_table, read_trip_files
 
 
@@ -138,11 +138,11 @@ def scan_columns(spark: SparkSession, source_dir: str, table: str = "station",
 def quarantine_bad_trips(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Write every broken rule of every raw trip row to a quarantine table and return it.
 
-    ``target`` defaults to a fresh folder under the checkpoint root."""
-    path = target or new_work_dir(spark, "quarantine") + "/quarantine_trips"
-    rows = quality.quarantine_bad_trips(read_trip_files(spark, source_dir))
-    load_full_refresh(rows, path, validated=target is None)
-    return spark.read.parquet(path)
+    ``target``, the folder of the table, defaults to a fresh one under the checkpoint root."""
+    tables = Tables(spark, target or new_work_dir(spark, "quarantine"))
+    with tables.load() as load:
+        load.replace(quality.quarantine_bad_trips(read_trip_files(spark, source_dir)), "quarantine_trips")
+    return tables.read("quarantine_trips")
 
 
 def duplicate_trip_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,23 +2,24 @@
 
 Staging copies each input unchanged, stamped with its own load time. The
 warehouse job rebuilds three loaded dimensions, the trip fact and the usage
-fact; every frame is computed and checked (natural keys, foreign keys)
-before the first target is replaced, so a violation leaves every table as
+fact; every table is written once and checked (natural keys, foreign keys)
+before readers see it, so a violation leaves every table as
 it was. Each extract, transform and load appends one audit row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType,
 )
 
-from tripmart.operators.checks import ForeignKeyViolation, check_foreign_keys, check_unique, fact_foreign_keys
+from tripmart.operators.checks import ForeignKeyViolation, check_unique, fact_foreign_keys, orphan_ids
 from tripmart.operators.dimensions import (
     LOADED_DIMENSIONS, Dimension, KeyViolation, build_dimension, build_loaded_dimensions, date_dimension, natural_key_stats_many,
     time_dimension,
@@ -28,10 +29,10 @@ from tripmart.operators.trips import (
     StarDimensions, combine_trips, bike_usage_rows, number_bike_usage, number_trip_fact,
     trip_fact_rows,
 )
-from tripmart.session import new_work_dir, now
+from tripmart.session import materialize, new_work_dir, now
 from tripmart.sources.audit import AuditLog
 from tripmart.sources.jdbc import read_jdbc, write_jdbc
-from tripmart.sources.sinks import empty_table, load_full_refresh, materialize, table_exists
+from tripmart.sources.snapshots import Load, Tables
 from tripmart.sources.tables import INPUT_TABLES, TRIP_FILES, align_trip_columns, read_table
 
 Clock = Callable[[], object]
@@ -70,81 +71,116 @@ FACT_USAGE_SCHEMA = StructType(
 )
 
 
+#: The fact's files are kept by month of start (yyyymm; 0 without a date), so that a change rewrites only its months.
+START_MONTH = "start_date div 100"
+
+
 @dataclass(frozen=True)
 class WarehouseLayout:
-    """Where staging tables, warehouse tables and the audit log live: Parquet folders under one root.
+    """Where staging tables, warehouse tables and the audit log live: Parquet tables under one root.
 
-    Jobs reach tables only through ``read``, ``replace``, ``empty`` and
-    ``exists``, so a layout that keeps tables elsewhere (``JdbcWarehouseLayout``)
-    runs the same jobs.
+    Jobs ``open`` the tables, read them by ``area/table`` (``staging/bike``) and change them through
+    a load, so a layout that keeps tables elsewhere (``JdbcWarehouseLayout``) runs the same jobs.
     """
 
     root: str
 
-    def staging(self, table: str) -> str:
-        return f"{self.root}/staging/{table}"
-
-    def warehouse(self, table: str) -> str:
-        return f"{self.root}/warehouse/{table}"
-
     @property
     def audit(self) -> str:
         return f"{self.root}/audit/etl_log"
 
-    def _path(self, area: str, table: str) -> str:
-        return self.staging(table) if area == "staging" else self.warehouse(table)
+    def open(self, spark: SparkSession) -> Tables:
+        """All tables as the newest load left them."""
+        return Tables(spark, self.root)
 
     def read(self, spark: SparkSession, area: str, table: str) -> DataFrame:
-        return spark.read.parquet(self._path(area, table))
-
-    def replace(self, df: DataFrame, area: str, table: str, validated: bool = False) -> int:
-        return load_full_refresh(df, self._path(area, table), validated=validated)
+        return self.open(spark).read(f"{area}/{table}")
 
-    def empty(self, spark: SparkSession, area: str, table: str, schema: StructType) -> None:
-        empty_table(spark, self._path(area, table), schema)
+    def replace(self, df: DataFrame, area: str, table: str) -> int:
+        """Replace a single table; returns its rows."""
+        with self.open(df.sparkSession).load() as load:
+            return load.replace(df, f"{area}/{table}")
 
     def exists(self, spark: SparkSession, area: str, table: str) -> bool:
-        return table_exists(spark, self._path(area, table))
+        return self.open(spark).exists(f"{area}/{table}")
 
 
 @dataclass(frozen=True)
 class JdbcWarehouseLayout(WarehouseLayout):
     """Staging and warehouse tables in a relational database; the audit log under ``root``.
 
-    Staging tables are named as they are, warehouse tables too (``dim_bike``,
-    ``fact_trip_data``). A replace empties the table (``TRUNCATE``) and
-    appends the frame, which was computed in full beforehand.
+    Tables have their own names there (``bike``, ``dim_bike``, ``fact_trip_data``).
     """
 
     url: str = ""
     properties: tuple[tuple[str, str], ...] = ()
 
-    def _props(self) -> dict[str, str]:
-        return dict(self.properties)
+    def open(self, spark: SparkSession) -> DatabaseTables:
+        return DatabaseTables(spark, self.url, dict(self.properties))
 
-    def _cascading(self) -> dict[str, str]:
-        """A dimension that facts reference can only be truncated along with them; they are empty by then."""
-        return {"cascadeTruncate": "true", **self._props()}
 
-    def read(self, spark: SparkSession, area: str, table: str) -> DataFrame:
-        return read_jdbc(spark, self.url, table, {**self._props(), "preferTimestampNTZ": "true"})
+class DatabaseTables:
+    """Tables of a database, with the methods of ``Tables`` that the refresh jobs need."""
 
-    def replace(self, df: DataFrame, area: str, table: str, validated: bool = False) -> int:
-        fixed = df if validated else materialize(df)
-        written = Observation(f"rows written to {table}")
-        write_jdbc(fixed.observe(written, F.count(F.lit(1)).alias("rows")), self.url, table, self._cascading())
-        return int(written.get["rows"])
+    def __init__(self, spark: SparkSession, url: str, properties: dict[str, str]):
+        self.spark, self.url, self.properties = spark, url, properties
 
-    def empty(self, spark: SparkSession, area: str, table: str, schema: StructType) -> None:
-        write_jdbc(spark.createDataFrame([], schema), self.url, table, self._cascading())
+    def read(self, name: str) -> DataFrame:
+        return read_jdbc(self.spark, self.url, name.split("/")[-1], {**self.properties, "preferTimestampNTZ": "true"})
 
-    def exists(self, spark: SparkSession, area: str, table: str) -> bool:
+    def exists(self, name: str) -> bool:
         try:
-            self.read(spark, area, table).schema
+            self.read(name).schema
             return True
         except Exception:
             return False
 
+    def load(self) -> DatabaseLoad:
+        return DatabaseLoad(self)
+
+
+class DatabaseLoad:
+    """New contents of database tables. Each is computed in full before the first table is emptied."""
+
+    def __init__(self, tables: DatabaseTables):
+        self._tables = tables
+        self._frames: dict[str, DataFrame] = {}
+        self._rows: dict[str, int] = {}
+
+    def __enter__(self) -> DatabaseLoad:
+        return self
+
+    def __exit__(self, error: type | None, *_: object) -> None:
+        if error is None:
+            self.publish()
+
+    def replace(self, df: DataFrame, name: str, by: str | None = None) -> int:
+        self._frames[name] = materialize(df)
+        self._rows[name] = self._frames[name].count()
+        return self._rows[name]
+
+    def clear(self, name: str, schema: StructType) -> None:
+        self._frames[name] = self._tables.spark.createDataFrame([], schema)
+        self._rows[name] = 0
+
+    def rows(self, name: str) -> int:
+        return self._rows[name]
+
+    def read(self, name: str) -> DataFrame:
+        return self._frames[name] if name in self._frames else self._tables.read(name)
+
+    def publish(self) -> None:
+        """Empty the tables, facts before the dimensions they refer to, then fill them in the order of the changes.
+
+        A dimension that facts reference can only be truncated along with them; they are empty by then.
+        """
+        frames, self._frames = self._frames, {}
+        url, properties = self._tables.url, self._tables.properties
+        for name, df in reversed(frames.items()):
+            write_jdbc(df.limit(0), url, name.split("/")[-1], {"cascadeTruncate": "true", **properties})
+        for name, df in frames.items():
+            write_jdbc(df, url, name.split("/")[-1], properties, mode="append")
+
 
 def parquet_extractors(spark: SparkSession, source_dir: str) -> dict[str, Extractor]:
     """Readers of the five inputs stored as Parquet under ``source_dir``."""
@@ -179,7 +215,7 @@ def staging_refresh(
     """Extract every input, then replace each staging table with it plus a ``created_at`` stamp.
 
     A trip file that lacks a column other than ``postal_code`` stops the job before any write.
-    Returns table_name, row_count and column_count per staging table.
+    A table whose load fails keeps its content. Returns table_name, row_count and column_count per staging table.
     """
     frames = {}
     report = []
@@ -189,25 +225,23 @@ def staging_refresh(
                 frames[name] = extract()
                 if name.startswith("trips_"):
                     align_trip_columns(frames[name])
+        tables = layout.open(spark)
         for name, df in frames.items():
             target = staging_table(name)
-            with audit.step("staging", "load", source_label(name), target):
+            with audit.step("staging", "load", source_label(name), target), tables.load() as load:
                 stamped = stamp_ingest_time(df, clock())
-                rows = layout.replace(stamped, "staging", target)
-            report.append((target, rows, len(stamped.columns)))
+                report.append((target, load.replace(stamped, f"staging/{target}"), len(stamped.columns)))
     finally:
         audit.flush()
     return spark.createDataFrame(report, "table_name string, row_count bigint, column_count int")
 
 
-def ensure_calendar(spark: SparkSession, layout: WarehouseLayout) -> tuple[DataFrame, DataFrame]:
-    """Generate dim_date and dim_time once; later runs read them back."""
-    out = []
-    for name, build in (("dim_date", date_dimension), ("dim_time", time_dimension)):
-        if not layout.exists(spark, "warehouse", name):
-            layout.replace(build(spark), "warehouse", name, validated=True)
-        out.append(layout.read(spark, "warehouse", name))
-    return out[0], out[1]
+def ensure_calendar(spark: SparkSession, tables: Tables | DatabaseTables, load: Load | DatabaseLoad) -> tuple[DataFrame, DataFrame]:
+    """dim_date and dim_time, generated by the first load that needs them."""
+    for name, build in (("warehouse/dim_date", date_dimension), ("warehouse/dim_time", time_dimension)):
+        if not tables.exists(name):
+            load.replace(build(spark), name)
+    return load.read("warehouse/dim_date"), load.read("warehouse/dim_time")
 
 
 def warehouse_refresh(
@@ -218,6 +252,7 @@ def warehouse_refresh(
 
     The fact holds the trips of all ``trip_files``. A user-type name that
     occurs twice would double its trips, so it raises before any write.
+    Readers see all five new tables at once, after every check has passed.
     Returns table_name and row_count per table written.
     """
     try:
@@ -229,13 +264,15 @@ def warehouse_refresh(
 def _rebuild_warehouse(
     spark: SparkSession, layout: WarehouseLayout, audit: AuditLog, clock: Clock, trip_files: Sequence[str]
 ) -> DataFrame:
-    dates, times = ensure_calendar(spark, layout)
+    tables = layout.open(spark)
+    load = tables.load()
+    dates, times = ensure_calendar(spark, tables, load)
     src = {}
     for name in ("user_type", "station", "bike"):
         with audit.step("warehouse", "extraction", "staging", name):
-            src[name] = layout.read(spark, "staging", name)
+            src[name] = tables.read(f"staging/{name}")
     with audit.step("warehouse", "extraction", "staging", "combined_trip_data"):
-        combined = combine_trips([layout.read(spark, "staging", staging_table(f)) for f in trip_files])
+        combined = combine_trips([tables.read(f"staging/{staging_table(f)}") for f in trip_files])
     load_time = clock()
     stats = natural_key_stats_many({n: (src[n], LOADED_DIMENSIONS[n][0]) for n in src})
     dims = {}
@@ -245,26 +282,27 @@ def _rebuild_warehouse(
                 _raise_on_repeats(check_unique([(name, src[name], "user_type_name")]))
             source_key, nk, id_col, attrs = LOADED_DIMENSIONS[name]
             built = build_dimension(src[name], source_key, nk, id_col, attrs, load_time, name, stats[name])
-            dims[f"dim_{name}"] = Dimension(materialize(built.frame), built.rows, id_col, nk)
-    star = StarDimensions(dims["dim_user_type"], dims["dim_station"], dims["dim_bike"], dates, times)
+            load.replace(built.frame, f"warehouse/dim_{name}")
+            dims[name] = Dimension(load.read(f"warehouse/dim_{name}"), built.rows, id_col, nk)
+    star = StarDimensions(dims["user_type"], dims["station"], dims["bike"], dates, times)
     with audit.step("warehouse", "transform", "staging", "fact_trip_data"):
-        fact = number_trip_fact(trip_fact_rows(combined, star), load_time)
-        _raise_on_orphans(check_foreign_keys(fact_foreign_keys(fact, None, star)))
+        load.replace(number_trip_fact(trip_fact_rows(combined, star), load_time), "warehouse/fact_trip_data", START_MONTH)
+        fact = load.read("warehouse/fact_trip_data")
+        _raise_on_orphans(orphan_ids(fact_foreign_keys(fact, None, star)))
     with audit.step("warehouse", "transform", "warehouse", "fact_bike_usage"):
-        usage = number_bike_usage(bike_usage_rows(fact), load_time)
-        _raise_on_orphans(check_foreign_keys(fact_foreign_keys(None, usage, star)))
-    # Every dimension is replaced, so the facts that reference them are emptied once, first.
-    for table, schema in (("fact_trip_data", FACT_TRIP_SCHEMA), ("fact_bike_usage", FACT_USAGE_SCHEMA)):
-        layout.empty(spark, "warehouse", table, schema)
-    report = []
-    for dim_name, dim in dims.items():
-        with audit.step("warehouse", "load", "staging", dim_name):
-            report.append((dim_name, layout.replace(dim.frame, "warehouse", dim_name, validated=True)))
-    with audit.step("warehouse", "load", "staging", "fact_trip_data"):
-        report.append(("fact_trip_data", layout.replace(fact, "warehouse", "fact_trip_data", validated=True)))
-    with audit.step("warehouse", "load", "warehouse", "fact_bike_usage"):
-        report.append(("fact_bike_usage", layout.replace(usage, "warehouse", "fact_bike_usage", validated=True)))
-    return spark.createDataFrame(report, "table_name string, row_count bigint")
+        load.replace(number_bike_usage(bike_usage_rows(fact), load_time), "warehouse/fact_bike_usage")
+        _raise_on_orphans(orphan_ids(fact_foreign_keys(None, load.read("warehouse/fact_bike_usage"), star)))
+    written = ["dim_user_type", "dim_station", "dim_bike", "fact_trip_data", "fact_bike_usage"]
+    publish(load, audit, {name: "warehouse" if name == "fact_bike_usage" else "staging" for name in written})
+    return spark.createDataFrame([(name, load.rows(f"warehouse/{name}")) for name in written], "table_name string, row_count bigint")
+
+
+def publish(load: Load | DatabaseLoad, audit: AuditLog, sources: Mapping[str, str]) -> None:
+    """Publish a load, with one audit row for each of its tables: all succeed or all fail."""
+    with ExitStack() as steps:
+        for table, source in sources.items():
+            steps.enter_context(audit.step("warehouse", "load", source, table))
+        load.publish()
 
 
 def _raise_on_repeats(repeated: DataFrame) -> None:
@@ -326,13 +364,12 @@ def run_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 def reload_dimension(
     spark: SparkSession, layout: WarehouseLayout, audit: AuditLog, name: str, source: DataFrame, clock: Clock = now
 ) -> int:
-    """Reload one loaded dimension from ``source``: ids restart at 1 and the facts are emptied."""
-    dim = build_loaded_dimensions({name: source}, clock())[name]
-    fixed = materialize(dim.frame)
-    with audit.step("warehouse", "load", "staging", f"dim_{name}"):
-        for table, schema in (("fact_trip_data", FACT_TRIP_SCHEMA), ("fact_bike_usage", FACT_USAGE_SCHEMA)):
-            layout.empty(spark, "warehouse", table, schema)
-        return layout.replace(fixed, "warehouse", f"dim_{name}", validated=True)
+    """Reload one loaded dimension from ``source``: ids restart at 1 and the facts, which held the old ids, are emptied."""
+    with audit.step("warehouse", "load", "staging", f"dim_{name}"), layout.open(spark).load() as load:
+        rows = load.replace(build_loaded_dimensions({name: source}, clock())[name].frame, f"warehouse/dim_{name}")
+        load.clear("warehouse/fact_trip_data", FACT_TRIP_SCHEMA)
+        load.clear("warehouse/fact_bike_usage", FACT_USAGE_SCHEMA)
+        return rows
 
 
 WAREHOUSE_TABLES = ("dim_bike", "dim_station", "dim_user_type", "fact_trip_data", "fact_bike_usage")
@@ -340,9 +377,9 @@ WAREHOUSE_TABLES = ("dim_bike", "dim_station", "dim_user_type", "fact_trip_data"
 
 def table_stats(spark: SparkSession, layout: WarehouseLayout) -> DataFrame:
     """Rows and first-column id range of each warehouse table."""
-    parts = []
+    parts, tables = [], layout.open(spark)
     for t in WAREHOUSE_TABLES:
-        df = layout.read(spark, "warehouse", t)
+        df = tables.read(f"warehouse/{t}")
         first = df.columns[0]
         parts.append(df.agg(
             F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("row_count"),

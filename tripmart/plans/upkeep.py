@@ -1,11 +1,12 @@
-"""Upkeep of a stored warehouse: purge old trips, and compare the trip fact with the staged files.
+"""Upkeep of a stored warehouse: purge old trips, go back to an earlier load, compare the trip fact with the staged files.
 
-Both work on the tables as they are stored; the raw files are not needed.
+All work on the tables as they are stored; the raw files are not needed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,21 +16,21 @@ from tripmart.operators.dimensions import LOADED_DIMENSIONS, Dimension
 from tripmart.operators.trips import (
     FACT_COLUMNS, StarDimensions, bike_usage_rows, combine_trips, number_bike_usage, trip_fact_rows,
 )
-from tripmart.plans.refresh import Clock, WarehouseLayout, staging_table
+from tripmart.plans.refresh import START_MONTH, WAREHOUSE_TABLES, Clock, WarehouseLayout, publish, staging_table
 from tripmart.session import now
 from tripmart.sources.audit import AuditLog
-from tripmart.sources.sinks import materialize
+from tripmart.sources.snapshots import Tables
 from tripmart.sources.tables import TRIP_FILES, with_plain_headers
 
 
-def stored_dimensions(spark: SparkSession, layout: WarehouseLayout) -> StarDimensions:
+def stored_dimensions(tables: Tables) -> StarDimensions:
     """The dimensions of a built warehouse, with their row counts."""
     loaded = []
     for name in ("user_type", "station", "bike"):
         _, nk, id_col, _ = LOADED_DIMENSIONS[name]
-        df = layout.read(spark, "warehouse", f"dim_{name}")
-        loaded.append(Dimension(df, df.count(), id_col, nk))
-    return StarDimensions(*loaded, *[layout.read(spark, "warehouse", t) for t in ("dim_date", "dim_time")])
+        table = f"warehouse/dim_{name}"
+        loaded.append(Dimension(tables.read(table), tables.rows(table), id_col, nk))
+    return StarDimensions(*loaded, *[tables.read(f"warehouse/{t}") for t in ("dim_date", "dim_time")])
 
 
 def purge_trips(
@@ -38,23 +39,47 @@ def purge_trips(
     """Remove stored trips that started before ``first_kept`` and rebuild the usage fact from the rest.
 
     Trips without a start date stay, and every remaining trip keeps its id and
-    stamp. Both tables are computed before the first is replaced; a run that
-    stops between the two writes is mended by running it again.
-    Returns the usage per bike with the bike's own number.
+    stamp. Whole months go without being read; at most one month is rewritten.
+    Both facts change together. Returns the usage per bike with the bike's own number.
     """
-    fact = layout.read(spark, "warehouse", "fact_trip_data")
-    recent = F.col("start_date") >= int(first_kept.strftime("%Y%m%d"))
-    kept = materialize(fact.where(F.col("start_date").isNull() | recent))
-    usage = materialize(number_bike_usage(bike_usage_rows(kept), clock()))
+    tables, fact, usage = layout.open(spark), "warehouse/fact_trip_data", "warehouse/fact_bike_usage"
+    month, load = first_kept.year * 100 + first_kept.month, tables.load()
+    old = [m for m in tables.parts(fact) if m and m < month]
+    split = [month] if first_kept.day > 1 and month in tables.parts(fact) else []
+    rest = tables.read(fact, split).where(F.col("start_date") >= int(first_kept.strftime("%Y%m%d")))
+    if old or split:
+        load.replace_parts(rest, fact, START_MONTH, [*old, *split])
+    load.replace(number_bike_usage(bike_usage_rows(load.read(fact)), clock()), usage)
     try:
-        for table, rows in (("fact_trip_data", kept), ("fact_bike_usage", usage)):
-            with audit.step("warehouse", "load", "warehouse", table):
-                layout.replace(rows, "warehouse", table, validated=True)
+        publish(load, audit, {"fact_trip_data": "warehouse", "fact_bike_usage": "warehouse"})
     finally:
         audit.flush()
-    bikes = layout.read(spark, "warehouse", "dim_bike").select("bike_id", "bike_nk")
-    stored = layout.read(spark, "warehouse", "fact_bike_usage")
-    return stored.join(bikes, "bike_id", "left").select("bike_id", "bike_nk", "trip_count", "total_duration")
+    bikes = tables.read("warehouse/dim_bike").select("bike_id", "bike_nk")
+    return tables.read(usage).join(bikes, "bike_id", "left").select("bike_id", "bike_nk", "trip_count", "total_duration")
+
+
+def restore_warehouse(spark: SparkSession, layout: WarehouseLayout, audit: AuditLog, load: int) -> DataFrame:
+    """Put the loaded tables of the warehouse back to what they were after the given load, say before a bad delivery.
+
+    Readers see all of them change at once; no row is read or copied. Returns, per
+    table, its rows before and after, and the seconds ridden that a fact holds now.
+    """
+    tables = layout.open(spark)
+    before = {t: tables.rows(f"warehouse/{t}") for t in WAREHOUSE_TABLES}
+    try:
+        with ExitStack() as steps:
+            for table in WAREHOUSE_TABLES:
+                steps.enter_context(audit.step("warehouse", "load", "warehouse", table))
+            tables.restore(load, [f"warehouse/{t}" for t in WAREHOUSE_TABLES])
+    finally:
+        audit.flush()
+    seconds = {"fact_trip_data": "trip_duration", "fact_bike_usage": "total_duration"}
+    report = []
+    for table in WAREHOUSE_TABLES:
+        rows = tables.rows(f"warehouse/{table}")
+        total = tables.read(f"warehouse/{table}").agg(F.sum(seconds[table])).first()[0] if table in seconds else None
+        report.append((table, before[table], rows, total))
+    return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_after bigint, total_duration bigint")
 
 
 def reconcile_months(
@@ -66,9 +91,10 @@ def reconcile_months(
     Equal rows are counted on both sides in one aggregation, so a trip stored
     twice never makes pairs with its copies.
     """
-    staged = [with_plain_headers(layout.read(spark, "staging", staging_table(f))) for f in trip_files]
-    expected = trip_fact_rows(combine_trips(staged), stored_dimensions(spark, layout))
-    stored = layout.read(spark, "warehouse", "fact_trip_data").select(*FACT_COLUMNS)
+    tables = layout.open(spark)
+    staged = [with_plain_headers(tables.read(f"staging/{staging_table(f)}")) for f in trip_files]
+    expected = trip_fact_rows(combine_trips(staged), stored_dimensions(tables))
+    stored = tables.read("warehouse/fact_trip_data").select(*FACT_COLUMNS)
     sides = expected.withColumn("__tm_side", F.lit(1)).unionByName(stored.withColumn("__tm_side", F.lit(-1)))
     counts = sides.groupBy(*FACT_COLUMNS).agg(
         F.count_if(F.col("__tm_side") > 0).alias("expected_trips"),
