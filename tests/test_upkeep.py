@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from tests.conftest import data_dir
-from tripmart.operators.dimensions import KeyViolation
+from tripmart.operators.dimensions import KeyViolation, check_history
 from tripmart.plans import refresh, upkeep
 from tripmart.plans.history import apply_delivery
 from tripmart.sources.audit import AuditLog
@@ -57,3 +57,12 @@ def test_trip_file_without_a_column_stops_before_any_write(spark, tmp_path):
     with pytest.raises(ValueError, match="gender"):
         refresh.staging_refresh(spark, extract, layout, AuditLog(spark, layout.audit, buffered=True))
     assert not layout.exists(spark, "staging", "user_type")
+
+
+def test_overlapping_history_is_refused(spark):
+    # Made up for the test: two rows of a station are valid in 2020; an empty period harms nothing.
+    rows = [(1, OLD, None), (2, OLD, DAY), (2, DAY, DAY), (2, DAY, None)]
+    history = spark.createDataFrame(rows, "nk int, valid_from date, valid_to date")
+    check_history(history, "nk")
+    with pytest.raises(KeyViolation, match="same time"):
+        check_history(history.union(spark.createDataFrame([(1, DAY, None)], history.schema)), "nk")

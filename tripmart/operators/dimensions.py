@@ -8,11 +8,11 @@ fits 32 bits; that is checked in one aggregate before anything else runs.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -54,12 +54,16 @@ class KeyViolation(ValueError):
 
 @dataclass(frozen=True)
 class Dimension:
-    """A dimension frame with its exact row count, used to size joins."""
+    """A dimension frame with its exact row count, used to size joins.
+
+    With ``dated``, it holds a row per period of validity, and facts get the one of their start date.
+    """
 
     frame: DataFrame
     rows: int
     id_col: str
     nk_col: str
+    dated: bool = False
 
 
 def natural_key_stats(source: DataFrame, key: str) -> dict[str, int]:
@@ -181,17 +185,50 @@ def lookup(
     # The dimension side has the same columns in every role, so a dimension
     # looked up twice (start and end, start and stop) is broadcast once.
     side = dim.select(F.col(dim_key).alias("__tm_key"), F.col(dim_value).alias("__tm_value"))
-    if fits_broadcast(df.sparkSession, dim_rows):
-        joined = df.join(F.broadcast(side), key == side["__tm_key"], "left")
-        return joined.drop(side["__tm_key"]).withColumnRenamed("__tm_value", out_col)
+    return _left_join(df, key, side, F.lit(True), dim_rows).drop("__tm_key").withColumnRenamed("__tm_value", out_col)
+
+
+def _left_join(df: DataFrame, key: Column, side: DataFrame, also: Column, rows: int | None) -> DataFrame:
+    """``df`` with the columns of ``side`` whose ``__tm_key`` equals ``key`` and for which ``also`` holds."""
+    if fits_broadcast(df.sparkSession, rows):
+        return df.join(F.broadcast(side), (key == side["__tm_key"]) & also, "left")
     # A NULL key matches nothing but would hash every such row to one task.
     # A second join column spreads them: 0 for present keys, and for NULL
     # keys one of NULL_KEY_SPREAD values hashed from the row (the same for a
     # re-run task, whatever the order of its rows); the dimension side is 0.
-    salt = f"__tm_salt_{out_col}"
     spread = F.pmod(F.xxhash64(*df.columns), F.lit(NULL_KEY_SPREAD)).cast("bigint")
-    keyed = df.withColumn(salt, F.when(key.isNull(), spread).otherwise(F.lit(0)))
+    keyed = df.withColumn("__tm_spread", F.when(key.isNull(), spread).otherwise(F.lit(0)))
     salted = side.withColumn("__tm_salt", F.lit(0).cast("bigint"))
-    cond = (key == salted["__tm_key"]) & (F.col(salt) == salted["__tm_salt"])
-    joined = keyed.join(salted, cond, "left")
-    return joined.drop(salt, "__tm_salt", "__tm_key").withColumnRenamed("__tm_value", out_col)
+    cond = (key == salted["__tm_key"]) & (F.col("__tm_spread") == salted["__tm_salt"]) & also
+    return keyed.join(salted, cond, "left").drop("__tm_spread", "__tm_salt")
+
+
+def lookup_as_of(
+    df: DataFrame, key: Column, date_id: Column, history: DataFrame, nk_col: str, columns: Mapping[str, str], rows: int | None
+) -> DataFrame:
+    """Left-join ``df`` to the row of ``history`` that was valid for ``key`` on a day, and add its ``columns`` under new names.
+
+    ``date_id`` is the day as yyyymmdd. A history row is valid from ``valid_from`` until the day
+    before ``valid_to``, or on if that is NULL; rows of one key don't overlap (``check_history``).
+    Every row of ``df`` is kept; without a valid row, key or day it gets NULLs. Sizes and skew are
+    handled as in ``lookup``: only a history of known, small size is broadcast.
+    """
+    def day(column: str) -> Column:
+        return F.year(column) * 10_000 + F.month(column) * 100 + F.day(column)
+
+    side = history.select(
+        F.col(nk_col).alias("__tm_key"), day("valid_from").alias("__tm_from"), day("valid_to").alias("__tm_to"),
+        *[F.col(c).alias(f"__tm_{c}") for c in columns],
+    )
+    valid = (F.col("__tm_from") <= date_id) & (F.col("__tm_to").isNull() | (date_id < F.col("__tm_to")))
+    joined = _left_join(df, key, side, valid, rows).drop("__tm_key", "__tm_from", "__tm_to")
+    return joined.withColumnsRenamed({f"__tm_{c}": name for c, name in columns.items()})
+
+
+def check_history(history: DataFrame, nk_col: str) -> None:
+    """Raise ``KeyViolation`` if two rows of a key are valid on the same day, which would double its facts."""
+    following = F.lead("valid_from").over(Window.partitionBy(nk_col).orderBy("valid_from"))
+    twice = history.where("valid_to IS NULL OR valid_to > valid_from").select(nk_col, "valid_to", following.alias("next"))
+    found = twice.where("next IS NOT NULL AND (valid_to IS NULL OR valid_to > next)").limit(5).collect()
+    if found:
+        raise KeyViolation(f"{nk_col}: rows valid at the same time, e.g. {[tuple(r) for r in found]}")

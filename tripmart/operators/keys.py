@@ -12,7 +12,8 @@
 4. id = offset of the partition + position within the partition + 1.
 
 A frame known to be small (``rows`` at most ``SMALL_ROWS``) is numbered with
-one ``row_number`` window instead, which avoids the checkpoint.
+one ``row_number`` window instead, and rows of Parquet files get theirs from file
+and position; both avoid the checkpoint.
 """
 
 from __future__ import annotations
@@ -37,6 +38,20 @@ def _as_cols(order_by: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
 
+def with_file_row_ids(df: DataFrame, id_col: str) -> DataFrame:
+    """Prepend ``id_col`` numbering the rows 1..N of a frame read from Parquet files, without a copy of them.
+
+    Ids go by file name and by position in the file, so they stay the same as long as
+    the files do. ``df`` must be the plain read, unfiltered. One small row per file is broadcast.
+    """
+    tagged = df.select("*", F.col("_metadata.file_path").alias(_PID), F.col("_metadata.row_index").alias(_POS))
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias(_CNT)).select(
+        _PID, F.coalesce(F.sum(_CNT).over(before), F.lit(0)).alias(_OFF)
+    )
+    return tagged.join(F.broadcast(offsets), _PID).select((F.col(_OFF) + F.col(_POS) + 1).alias(id_col), *df.columns)
+
+
 def with_dense_ids(
     df: DataFrame,
     id_col: str,

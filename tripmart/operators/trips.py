@@ -1,9 +1,9 @@
 """From raw trip extracts to the trip fact and the per-bike usage fact.
 
 The trip fact is one lazy plan: filter each file (pushed into the scan),
-take the distinct union, parse text keys and times, look up five dimensions
-for eight keys, and project eleven columns. Small dimensions are broadcast,
-so the only shuffle before any report is the de-duplication.
+parse text keys and times, look up five dimensions for eight keys, project
+eleven columns, and remove trips that a file repeats. Small dimensions are broadcast,
+so the only shuffle before any report is the de-duplication, of narrow rows.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.parsing import int32_from_text, local_timestamp_from_text, minute_code
@@ -24,6 +24,7 @@ from tripmart.operators.dimensions import (
     build_loaded_dimensions,
     date_dimension,
     lookup,
+    lookup_as_of,
     time_dimension,
 )
 from tripmart.operators.keys import with_dense_ids
@@ -88,10 +89,15 @@ def combine_trips(stamped: Sequence[DataFrame], **filter_args) -> DataFrame:
     twice, while repeats within a file collapse. Partial aggregation removes
     repeats before the shuffle.
     """
+    return _tagged_trips(stamped, **filter_args).distinct().drop("__tm_file")
+
+
+def _tagged_trips(stamped: Sequence[DataFrame], **filter_args) -> DataFrame:
+    """Qualifying rows of all files in one layout, repeats included, with the number of their file."""
     parts = [
         _with_trip_layout(filter_trips(df, **filter_args)).withColumn("__tm_file", F.lit(i)) for i, df in enumerate(stamped)
     ]
-    return reduce(DataFrame.unionByName, parts).distinct().drop("__tm_file")
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _with_trip_layout(df: DataFrame) -> DataFrame:
@@ -154,8 +160,17 @@ def lookup_times(df: DataFrame, times: DataFrame, columns: Sequence[str] = ("sta
 def lookup_stations(df: DataFrame, stations: Dimension, roles: Sequence[str] = ("start", "end")) -> DataFrame:
     """Add ``start_station_id`` and ``end_station_id`` from the one station
     dimension in two roles, matching the trimmed integer text of the
-    ``*_station_nk`` columns to ``station_nk``."""
+    ``*_station_nk`` columns to ``station_nk``.
+
+    From a dated dimension both roles get the row that was valid on ``start_date``, with its name."""
     for role in roles:
+        if stations.dated:
+            columns = {"station_id": f"{role}_station_id", "station_name": f"{role}_station_name"}
+            df = lookup_as_of(
+                df.drop(f"{role}_station_name"), int32_from_text(f"{role}_station_nk"), F.col("start_date"), stations.frame,
+                "station_nk", columns, stations.rows,
+            )
+            continue
         df = lookup(
             df, int32_from_text(f"{role}_station_nk"), stations.frame, "station_nk", "station_id",
             f"{role}_station_id", stations.rows,
@@ -227,6 +242,28 @@ def trip_fact_rows(combined: DataFrame, dims: StarDimensions, columns: Sequence[
     return looked_up_trips(combined, dims, columns).select(*columns)
 
 
+def row_digest(columns: Sequence[str]) -> dict[str, Column]:
+    """Two 64-bit hashes that together tell rows apart, also where only the places of NULLs differ."""
+    nulls = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in columns])
+    values = [F.col(c) for c in columns]
+    return {"__tm_digest_a": F.xxhash64(nulls, *values), "__tm_digest_b": F.xxhash64(F.lit(1), *values, nulls)}
+
+
+def unique_trip_facts(
+    stamped: Sequence[DataFrame], dims: StarDimensions, columns: Sequence[str] = FACT_COLUMNS, **filter_args
+) -> DataFrame:
+    """The rows of ``trip_fact_rows(combine_trips(stamped), dims, columns)``, for a fraction of the shuffled bytes.
+
+    A trip's 18 texts are reduced to a 128-bit digest and its keys are looked up before
+    repeats are removed, so only the digest and the wanted columns are shuffled. The digest
+    covers the whole row: distinct trips stay apart even if all wanted columns agree.
+    """
+    rows = _tagged_trips(stamped, **filter_args)
+    digest = row_digest(rows.columns)
+    kept = dict.fromkeys([*columns, "user_type_id"])
+    return looked_up_trips(rows.withColumns(digest), dims, columns).select(*kept, *digest).distinct().select(*columns)
+
+
 def number_trip_fact(rows: DataFrame, load_time: datetime) -> DataFrame:
     """Add ``trip_id`` 1..N (order open) and the ``created_at`` load stamp."""
     numbered = with_dense_ids(rows, "trip_id")

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators.dimensions import KeyViolation, natural_key_stats
+from tripmart.operators.dimensions import Dimension, KeyViolation, check_history, natural_key_stats
 from tripmart.operators.keys import with_dense_ids
+from tripmart.operators.trips import FACT_COLUMNS, unique_trip_facts
 from tripmart.plans.incremental import STATION_ATTRIBUTES
+from tripmart.plans.star import star_dimensions
 from tripmart.sources.snapshots import Tables
+from tripmart.sources.tables import read_trip_files
 
 
 def apply_delivery(
@@ -52,3 +56,20 @@ def update_station_history(tables: Tables, name: str, station: DataFrame, day: d
     with tables.load() as load:
         load.replace(apply_delivery(tables.read(name), delivered, "station_nk", "station_id", STATION_ATTRIBUTES, day), name)
     return tables.read(name)
+
+
+#: The trip fact's columns with the station names of the day.
+DATED_COLUMNS = tuple(
+    name for c in FACT_COLUMNS for name in ((c, c.replace("_id", "_name")) if c.endswith("_station_id") else (c,))
+)
+
+
+def trip_fact_as_of(spark: SparkSession, source_dir: str, history: DataFrame) -> DataFrame:
+    """The trips of the fact with ids and names of the station rows that were valid when each trip started.
+
+    Renaming or moving a station later changes no earlier trip. ``history`` is as ``update_station_history`` leaves it.
+    """
+    check_history(history, "station_nk")
+    stations = Dimension(history, history.count(), "station_id", "station_nk", dated=True)
+    dims = replace(star_dimensions(spark, source_dir), station=stations)
+    return unique_trip_facts(list(read_trip_files(spark, source_dir).values()), dims, DATED_COLUMNS)

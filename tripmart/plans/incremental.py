@@ -16,7 +16,7 @@ from tripmart.operators.dimensions import KeyViolation, natural_key_stats
 from tripmart.operators.keys import with_dense_ids
 from tripmart.operators.schema import stamp_ingest_time, timestamp_literal
 from tripmart.operators.trips import (
-    StarDimensions, combine_trips, number_trip_fact, trip_fact_rows, FACT_COLUMNS,
+    FACT_COLUMNS, StarDimensions, number_trip_fact, unique_trip_facts,
 )
 from tripmart.plans.refresh import START_MONTH, Clock, WarehouseLayout, publish, source_label, staging_table
 from tripmart.plans.upkeep import stored_dimensions
@@ -118,8 +118,8 @@ def trip_differences(previous: DataFrame, delivered: DataFrame, dims: StarDimens
     Both deliveries turn into fact rows the way the full build does: qualifying
     rows, distinct within the file, looked up.
     """
-    old = _content_counts(trip_fact_rows(combine_trips([previous]), dims), "__old")
-    new = _content_counts(trip_fact_rows(combine_trips([delivered]), dims), "__new")
+    old = _content_counts(unique_trip_facts([previous], dims), "__old")
+    new = _content_counts(unique_trip_facts([delivered], dims), "__new")
     cond = [old[c].eqNullSafe(new[c]) for c in FACT_COLUMNS]
     return old.join(new, cond, "full").select(
         *[F.coalesce(old[c], new[c]).alias(c) for c in FACT_COLUMNS],

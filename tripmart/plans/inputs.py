@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators import profiling, quality
 from tripmart.operators.schema import ColumnSpec, apply_column_defaults, conform_schema, stamp_ingest_time
-from tripmart.operators.keys import with_dense_ids
+from tripmart.operators.keys import with_file_row_ids
 from tripmart.operators.trips import filter_trips, normalize_trips, split_timestamps
 from tripmart.plans.star import Clock, combined_trips as _combined, star_dimensions
 from tripmart.session import new_work_dir, now
@@ -88,7 +88,7 @@ def stamp_ingest_time_2019(spark: SparkSession, source_dir: str, load_time: date
 def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every trips_2020 row with a dense, repeatable ``row_id``, ids appended last."""
     trips = read_table(spark, source_dir, "trips_2020")
-    numbered = with_dense_ids(trips, "row_id")
+    numbered = with_file_row_ids(trips, "row_id")
     return numbered.select(*trips.columns, "row_id")
 
 

@@ -26,8 +26,7 @@ from tripmart.operators.dimensions import (
 )
 from tripmart.operators.schema import stamp_ingest_time
 from tripmart.operators.trips import (
-    StarDimensions, combine_trips, bike_usage_rows, number_bike_usage, number_trip_fact,
-    trip_fact_rows,
+    StarDimensions, bike_usage_rows, number_bike_usage, number_trip_fact, unique_trip_facts,
 )
 from tripmart.session import materialize, new_work_dir, now
 from tripmart.sources.audit import AuditLog
@@ -272,7 +271,7 @@ def _rebuild_warehouse(
         with audit.step("warehouse", "extraction", "staging", name):
             src[name] = tables.read(f"staging/{name}")
     with audit.step("warehouse", "extraction", "staging", "combined_trip_data"):
-        combined = combine_trips([tables.read(f"staging/{staging_table(f)}") for f in trip_files])
+        trips = [tables.read(f"staging/{staging_table(f)}") for f in trip_files]
     load_time = clock()
     stats = natural_key_stats_many({n: (src[n], LOADED_DIMENSIONS[n][0]) for n in src})
     dims = {}
@@ -286,7 +285,7 @@ def _rebuild_warehouse(
             dims[name] = Dimension(load.read(f"warehouse/dim_{name}"), built.rows, id_col, nk)
     star = StarDimensions(dims["user_type"], dims["station"], dims["bike"], dates, times)
     with audit.step("warehouse", "transform", "staging", "fact_trip_data"):
-        load.replace(number_trip_fact(trip_fact_rows(combined, star), load_time), "warehouse/fact_trip_data", START_MONTH)
+        load.replace(number_trip_fact(unique_trip_facts(trips, star), load_time), "warehouse/fact_trip_data", START_MONTH)
         fact = load.read("warehouse/fact_trip_data")
         _raise_on_orphans(orphan_ids(fact_foreign_keys(fact, None, star)))
     with audit.step("warehouse", "transform", "warehouse", "fact_bike_usage"):

@@ -22,6 +22,7 @@ from tripmart.operators.trips import (
     number_trip_fact,
     stamped_trip_files,
     trip_fact_rows,
+    unique_trip_facts,
 )
 from tripmart.session import new_work_dir, now
 from tripmart.sources.partitioned import read_month, write_partitioned
@@ -55,7 +56,7 @@ def fact_and_dimensions(
     A report names the ``columns`` it uses, so that no other key is looked up.
     """
     dims = star_dimensions(spark, source_dir)
-    return trip_fact_rows(combined_trips(spark, source_dir, clock), dims, columns), dims
+    return unique_trip_facts(stamped_trip_files(read_trip_files(spark, source_dir), clock), dims, columns), dims
 
 
 def trip_fact(spark: SparkSession, source_dir: str, clock: Clock = now) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.dimensions import LOADED_DIMENSIONS, Dimension
 from tripmart.operators.trips import (
-    FACT_COLUMNS, StarDimensions, bike_usage_rows, combine_trips, number_bike_usage, trip_fact_rows,
+    FACT_COLUMNS, StarDimensions, bike_usage_rows, number_bike_usage, unique_trip_facts,
 )
 from tripmart.plans.refresh import START_MONTH, WAREHOUSE_TABLES, Clock, WarehouseLayout, publish, staging_table
 from tripmart.session import now
@@ -93,7 +93,7 @@ def reconcile_months(
     """
     tables = layout.open(spark)
     staged = [with_plain_headers(tables.read(f"staging/{staging_table(f)}")) for f in trip_files]
-    expected = trip_fact_rows(combine_trips(staged), stored_dimensions(tables))
+    expected = unique_trip_facts(staged, stored_dimensions(tables))
     stored = tables.read("warehouse/fact_trip_data").select(*FACT_COLUMNS)
     sides = expected.withColumn("__tm_side", F.lit(1)).unionByName(stored.withColumn("__tm_side", F.lit(-1)))
     counts = sides.groupBy(*FACT_COLUMNS).agg(
