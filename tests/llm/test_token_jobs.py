@@ -106,6 +106,12 @@ def test_id_files_round_trip(spark):
     assert id_files.round_trip(documents(spark).limit(0), WORD, 1).count() == 0
 
 
+def test_id_files_are_complete(spark, tmp_path):
+    id_files.write_id_files(documents(spark), WORD, 70_000, str(tmp_path / "ids"))
+    back = id_files.read_id_files(spark, str(tmp_path / "ids")).collect()
+    assert len(back) == documents(spark).count() and all(r.ids[-4:] == (70_000).to_bytes(4, "little") for r in back)
+
+
 @pytest.mark.parametrize("weights", [[5], [1, 1], [2**i for i in range(40)], [0, 3, 0, 9, 9, 1], [1] * 5000])
 def test_codes_are_prefix_free_and_decode(weights):
     counts = np.array(weights, dtype=np.int64)

@@ -8,14 +8,14 @@ table look-up per id.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tripmart.llm.common import batches, partitions, stored
 from tripmart.llm.tokens import encoder
@@ -27,6 +27,8 @@ BLOCK = (
     "part int, first_id long, doc_ids array<long>, lengths array<long>, n_ids long, checkpoints binary, payload binary"
 )
 
+CODES = "code_lengths binary"
+
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:
     """Optimal prefix-code lengths of at most ``longest`` bits (package-merge); 0 where a count is 0."""
@@ -110,41 +112,37 @@ def decode_ids(n: int, checkpoints: np.ndarray, payload: bytes, table: tuple[np.
     return out.reshape(-1)[:n]
 
 
-def _encoded(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """Each document's ids with its end id, as little-endian 16-bit integers where they fit."""
+def _encoded(documents: DataFrame, tokenizer: str, end_id: int) -> tuple[DataFrame, str]:
+    """Each document's ids with its end id, and their type. Every task adds a row with the ``counts`` of all its ids."""
+    highest = max(end_id, *Tokenizer.from_str(tokenizer).get_vocab().values())
+    kind = "<u2" if highest < 1 << 16 else "<u4"
 
     def run(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, stop = encoder(tokenizer).encode, int(end_id).to_bytes(4, "little")
+        encode, stop = encoder(tokenizer, kind == "<u2").encode, np.array([end_id], kind).tobytes()
+        counts, names = np.zeros(highest + 1, np.int64), ["doc_id", "ids", "counts"]
         for batch in batches(rows, 8 << 20):
             codes = [c + stop for c in encode([t or "" for t in batch.column("text").to_pylist()])]
-            narrow = []
-            for code in codes:
-                ids = np.frombuffer(code, "<u4")
-                narrow.append((b"\2" + ids.astype("<u2").tobytes()) if ids.max() < 1 << 16 else b"\4" + code)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(narrow, pa.binary())], ["doc_id", "ids"])
-
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
-
+            counts += np.bincount(np.frombuffer(b"".join(codes), kind), minlength=len(counts))
+            nothing = pa.nulls(len(codes), pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(codes, pa.binary()), nothing], names)
+        last = [pa.array([None], pa.int64()), pa.array([None], pa.binary()), pa.array([counts.tobytes()], pa.binary())]
+        yield pa.RecordBatch.from_arrays(last, names)
 
-def _ids(code: bytes) -> np.ndarray:
-    return np.frombuffer(code, f"<u{code[0]}", offset=1)
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary, counts binary"), kind
 
 
 def _counts(encoded: DataFrame) -> np.ndarray:
-    """How often each id occurs; as long as the vocabulary."""
+    """How often each id occurs in all documents; as long as the vocabulary."""
 
     def run(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, dtype=np.int64)
-        for batch in batches(rows):
-            for code in batch.column("ids").to_pylist():
-                new = np.bincount(_ids(code))
-                if len(new) > len(total):
-                    new, total = total, new
-                total[: len(new)] += new
+        for code in (code for batch in rows for code in batch.column("counts").to_pylist()):
+            total = total + np.frombuffer(code, np.int64)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
-    found = encoded.select("ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    counted = encoded.select("counts").where("counts IS NOT NULL").mapInArrow(run, "id long, n long")
+    found = counted.groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(int(found["id"].max()) + 1 if len(found) else 1, dtype=np.int64)
     counts[found["id"].to_numpy(dtype=np.int64)] = found["n"].to_numpy()
     return counts
@@ -152,15 +150,18 @@ def _counts(encoded: DataFrame) -> np.ndarray:
 
 def write_id_files(
     documents: DataFrame, tokenizer: str, end_id: int, path: str, block_ids: int = 1 << 20
-) -> np.ndarray:
+) -> None:
     """Write the ids of ``documents`` (doc_id, text) to ``path`` in ascending doc_id order.
 
     ``tokenizer`` is the JSON definition of the tokenizer; a null text is only
     ``end_id``, null doc_ids come first, and repeated rows are written each.
-    Returns the code lengths by id, which readers need.
+    The code lengths by id, from which readers derive the codes, lie beside the blocks.
     """
-    encoded = stored(_encoded(documents, tokenizer, end_id), "token-ids")
+    spark = documents.sparkSession
+    encoded, kind = _encoded(documents, tokenizer, end_id)
+    encoded = stored(encoded, "token-ids")
     lengths = code_lengths(_counts(encoded))
+    spark.createDataFrame([(lengths.astype("u1").tobytes(),)], CODES).coalesce(1).write.parquet(f"{path}/codes")
     codes = canonical_codes(lengths)
 
     def run(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +181,7 @@ def write_id_files(
         for batch in batches(rows):
             for doc_id, code in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist()):
                 doc_ids.append(doc_id)
-                parts.append(_ids(code))
+                parts.append(np.frombuffer(code, kind))
                 held += len(parts[-1])
                 if held >= block_ids:
                     yield block(doc_ids, parts)
@@ -189,18 +190,20 @@ def write_id_files(
         if parts:
             yield block(doc_ids, parts)
 
-    ordered = encoded.repartitionByRange(partitions(encoded), F.asc_nulls_first("doc_id")).sortWithinPartitions(
+    ids = encoded.select("doc_id", "ids").where("ids IS NOT NULL")
+    ordered = ids.repartitionByRange(partitions(encoded), F.asc_nulls_first("doc_id")).sortWithinPartitions(
         F.asc_nulls_first("doc_id")
     )
-    ordered.mapInArrow(run, BLOCK).write.option("compression", "none").parquet(path)
-    return lengths
+    ordered.mapInArrow(run, BLOCK).write.option("compression", "none").parquet(f"{path}/blocks")
 
 
-def read_id_files(files: DataFrame, lengths: np.ndarray) -> DataFrame:
-    """Documents of the blocks in ``files``: doc_id, start, n_tokens and ids as little-endian 32-bit integers.
+def read_id_files(spark: SparkSession, path: str) -> DataFrame:
+    """The documents that ``write_id_files`` wrote to ``path``: doc_id, start, n_tokens and ids as little-endian 32-bit integers.
 
     ``start`` counts the ids of all documents before it.
     """
+    lengths = np.frombuffer(spark.read.schema(CODES).parquet(f"{path}/codes").first()[0], "u1").astype(np.int64)
+    files = spark.read.schema(BLOCK).parquet(f"{path}/blocks")
     totals = files.groupBy("part").agg(F.sum("n_ids").alias("n")).orderBy("part").collect()  # a row per file
     before, total = {}, 0
     for row in totals:
@@ -229,5 +232,5 @@ def read_id_files(files: DataFrame, lengths: np.ndarray) -> DataFrame:
 def round_trip(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """Write the id files of ``documents`` to the shared folder and read them back."""
     path = new_work_dir(documents.sparkSession, "id-files")
-    lengths = write_id_files(documents, tokenizer, end_id, path)
-    return read_id_files(documents.sparkSession.read.schema(BLOCK).parquet(path), lengths)
+    write_id_files(documents, tokenizer, end_id, path)
+    return read_id_files(documents.sparkSession, path)

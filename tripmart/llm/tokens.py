@@ -33,13 +33,14 @@ ODD = (*ASCII_ODD, *(c for c in map(chr, range(128, 0x3001)) if c.isspace()))
 
 
 class ChunkEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids.
+    """Encodes texts to little-endian unsigned ids of 32 bits, or of 16 if ``short``.
 
     As in the tokenizer itself, a special token's marker in a text becomes that token.
     Each memo is emptied when it holds ``most`` chunks, which bounds its memory.
     """
 
-    def __init__(self, definition: str, most: int = 1_500_000):
+    def __init__(self, definition: str, most: int = 1_500_000, short: bool = False):
+        self.kind = "H" if short else "I"
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         # A text with a marker that reaches over white space is not cut; other markers lie within a chunk. One that
@@ -55,7 +56,7 @@ class ChunkEncoder:
         new = list(parts)
         texts = new if memo is self.chunks else [p if p[:1] == "\n" else " " + p for p in new]
         for part, code in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            memo[part] = array("I", code.ids).tobytes()
+            memo[part] = array(self.kind, code.ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text. Single blanks and line breaks, the common case, need no pattern search."""
@@ -68,7 +69,7 @@ class ChunkEncoder:
         words: set[str] = set()
         for i, text in enumerate(texts):
             if self.uncut and any(m in text for m in self.uncut):
-                out[i] = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+                out[i] = array(self.kind, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
                 continue
             if any(c in text for c in (ASCII_ODD if text.isascii() else ODD)):
                 first, rest = CHUNK.findall(text), []
@@ -88,6 +89,6 @@ class ChunkEncoder:
         return out
 
 
-def encoder(definition: str) -> ChunkEncoder:
+def encoder(definition: str, short: bool = False) -> ChunkEncoder:
     """This worker's encoder for a tokenizer definition, kept between tasks."""
-    return kept(("encoder", hash(definition)), lambda: ChunkEncoder(definition))
+    return kept(("encoder", hash(definition), short), lambda: ChunkEncoder(definition, short=short))
