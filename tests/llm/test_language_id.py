@@ -65,9 +65,19 @@ def test_characters_after_a_context_sum_to_one(labelled):
     assert np.all(np.abs(total - 1) < 0.02)
 
 
-def test_nothing_to_learn_from(labelled):
-    with pytest.raises(ValueError):
-        fit_language_models(labelled.limit(0))
+def test_nothing_to_learn_from(labelled, spark):
+    signs = spark.createDataFrame([(1, "½ ² 12", "en"), (2, None, None)], "doc_id long, text string, lang string")
+    for nothing in (labelled.limit(0), signs):
+        models = fit_language_models(nothing)
+        assert models.languages == [] and identify_languages(labelled.limit(0), models).count() == 0
+        rows = identify_languages(signs.union(spark.createDataFrame([(3, "word", None)], signs.schema)), models).collect()
+        assert [(r.doc_id, r.lang_pred, r.rejected) for r in rows] == [(1, "und", True), (2, "und", True), (3, "und", False)]
+
+
+def test_signs_are_no_letters(spark, labelled):
+    docs = spark.createDataFrame([(1, "½ ² ① Ⅷ 12 _"), (2, "x²")], "doc_id long, text string")
+    rows = identify_languages(docs, fit_language_models(labelled)).collect()
+    assert rows[0].lang_pred == "und" != rows[1].lang_pred
 
 
 def test_languages_with_a_single_document(spark):

@@ -67,3 +67,18 @@ def test_near_copies_without_ids_or_with_shared_ones(spark):
     kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     got = {(r.doc_id, r.text.removesuffix(" end")) for r in kept}
     assert len(kept) == 4 and got == {(1, a), (1, b), (None, c), (3, d)}
+
+
+def test_stages_leave_other_columns_and_characters_alone(spark):
+    rng = random.Random(9)
+    names = ("score", "kept", "rejected", "hash_of_text", "batch_of_texts", "rest")
+    passage, parts = words(rng, 60), [words(rng, 90) for _ in range(8)]
+    # Made up for the test: texts that hold replacement characters, share a passage and half of a character
+    # after it, and have no label but one without letters.
+    texts = [f"{parts[0]} \ufffd {parts[1]}", f"\ufffd{parts[2]} x{passage}è {parts[3]}", f"{parts[4]} y{passage}ê {parts[5]}"]
+    want = [texts[0], f"\ufffd{parts[2]} x {parts[3]}", f"{parts[4]} y {parts[5]}"]
+    rows = [(i, t, None, *[f"{c}{i}" for c in names]) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, (9, "½ ² 12", "en", *names)], "doc_id long, text string, lang string, " + ", ".join(f"{c} string" for c in names))
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = spark.createDataFrame(stage(spark, docs, "").collect(), docs.schema)
+    assert sorted(map(tuple, docs.collect())) == [(r[0], t, *r[2:]) for r, t in zip(rows, want)]

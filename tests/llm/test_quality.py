@@ -39,5 +39,6 @@ def test_held_out_grades(rated):
 
 
 def test_nothing_rated(rated):
-    with pytest.raises(ValueError):
-        fit_quality(rated.where("grade IS NULL"), n_grades=3)
+    assert fit_quality(rated.limit(0), n_grades=3) is None
+    rows = rate_documents(rated, fit_quality(rated.where("grade IS NULL"), n_grades=3), wanted=2).collect()
+    assert len(rows) == 1503 and all(r.expected_grade is r.tail_probability is r.selected is None for r in rows)

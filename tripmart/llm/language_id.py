@@ -29,6 +29,14 @@ SOME_WORDS = 20_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
+def runs_of_letters(text: str) -> list[str]:
+    """The words of ``text``; signs such as ``½`` or ``²``, which patterns take for letters, belong to none."""
+    found = LETTERS.findall(text)
+    if all(map(str.isalpha, found)):
+        return found
+    return "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
+
+
 def gram_hashes(columns: list[np.ndarray]) -> np.ndarray:
     """64-bit hashes of n-grams given as one array of code points per place."""
     h = np.full(len(columns[0]) if columns else 1, len(columns), dtype=np.uint64)
@@ -61,6 +69,8 @@ class CharacterModels:
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log2 probability of each word in each language; some words at a time, which bounds the memory."""
+        if not self.languages:
+            return np.zeros((len(words), 0))
         if len(words) > SOME_WORDS:
             parts = range(0, len(words), SOME_WORDS)
             return np.concatenate([self.word_scores(words[i : i + SOME_WORDS]) for i in parts])
@@ -141,7 +151,7 @@ class _Reader:
         numbers = self.memo.numbers([w for t in tokens for w in t])
         if new := self.memo.new:
             self.memo.new = []
-            runs = [LETTERS.findall(w.lower()) for w in new]
+            runs = [runs_of_letters(w.lower()) for w in new]
             words = [w for r in runs for w in r]
             scores = self.models.word_scores(words) if words else np.zeros((0, len(self.models.languages)))
             lengths = np.fromiter(map(len, words), np.float64, len(words)) + 1
@@ -179,12 +189,13 @@ def fit_language_models(
     confidence and the limits of rejection, which lie ``slack_bits`` above the
     cross-entropy that 99.9 % of those texts keep to. A language of fewer than
     ``FEW`` documents needs all of them for its counts. Rows with a null text or
-    language are not used.
+    language are not used. If no labelled text has a letter, the models know no language.
     """
     usable = labelled.select("doc_id", "text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
+    nothing = CharacterModels([], order, [], [], np.zeros(0))
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
+        return nothing
     languages = sorted(sizes)
     place = F.pmod(F.xxhash64(F.coalesce("doc_id", F.length("text")), F.lit(3)), F.lit(1 << 20)) / (1 << 20)
     share: Column = F.lit(1.0)
@@ -210,7 +221,7 @@ def fit_language_models(
         for language, tokens in words.items():
             plain = Counter()
             for token, n in tokens.items():
-                for word in LETTERS.findall(token.lower()):
+                for word in runs_of_letters(token.lower()):
                     plain[word] += n
             distinct, times = list(plain), np.fromiter(plain.values(), np.float64, len(plain))
             for at in range(0, len(distinct), SOME_WORDS):
@@ -225,7 +236,7 @@ def fit_language_models(
     grams = np.frombuffer("".join(found.column("gram").to_pylist()).encode("utf-32-le"), "<u4").reshape(-1, order)
     counts = np.column_stack([np.nan_to_num(found.column(i + 1).to_numpy().astype(float)) for i in range(len(languages))])
     if not len(grams):
-        raise ValueError("no labelled text with letters to learn languages from")
+        return nothing
     models = _model(languages, order, grams, counts)
 
     def calibrate(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,11 +265,24 @@ def fit_language_models(
     return models
 
 
+def _answers(reader: _Reader, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of the language (the one after the last: unknown), confidence and rejection of each text."""
+    models = reader.models
+    entropy, n = reader.read([t or "" for t in batch.column("text").to_pylist()])
+    if not models.languages:
+        return np.zeros(len(n), np.int64), np.zeros(len(n)), n == 0
+    best = np.where(n > 0, entropy.argmin(axis=1), len(models.languages))
+    score = np.where(n > 0, _posterior(entropy, n, models.scale).max(axis=1), 0.0)
+    limits = np.array(models.limits or [np.inf])
+    limit = limits[np.minimum(_length_class(n), len(limits) - 1)]
+    return best, score, (n == 0) | (entropy.min(axis=1) > limit)
+
+
 def identify_languages(documents: DataFrame, models: CharacterModels) -> DataFrame:
     """Every row of ``documents`` (any columns, with ``text``) and its predicted language.
 
     Adds ``lang_pred`` (a language of the models, or ``und`` if the text is null
-    or has no letter), ``score`` (confidence from 0 to 1) and ``rejected`` (no
+    or has no letter, or if the models know no language), ``score`` (confidence from 0 to 1) and ``rejected`` (no
     letter, or a cross-entropy above the calibrated limit); columns of these
     names are replaced. Equal texts get equal answers.
     """
@@ -267,18 +291,25 @@ def identify_languages(documents: DataFrame, models: CharacterModels) -> DataFra
     schema = StructType(list(rest.schema.fields)).add("lang_pred", "string").add("score", "double").add("rejected", "boolean")
 
     def run(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = shared.value
         kept("languages", dict)  # lets go of what other jobs kept
-        reader = _Reader(models)
-        names = np.array([*models.languages, UNKNOWN], dtype=object)
-        limits = np.array(models.limits or [np.inf])
+        reader = _Reader(shared.value)
+        names = np.array([*shared.value.languages, UNKNOWN], dtype=object)
         for batch in batches(rows, 8 << 20):
-            entropy, n = reader.read([t or "" for t in batch.column("text").to_pylist()])
-            best = np.where(n > 0, entropy.argmin(axis=1), len(models.languages))
-            score = np.where(n > 0, _posterior(entropy, n, models.scale).max(axis=1), 0.0)
-            limit = limits[np.minimum(_length_class(n), len(limits) - 1)]
-            rejected = (n == 0) | (entropy.min(axis=1) > limit)
+            best, score, rejected = _answers(reader, batch)
             new = [pa.array(names[best].tolist(), pa.string()), pa.array(score), pa.array(rejected)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *new], schema.names)
 
     return rest.mapInArrow(run, schema)
+
+
+def in_known_languages(documents: DataFrame, models: CharacterModels) -> DataFrame:
+    """The rows of ``documents`` that ``identify_languages`` doesn't reject, with all their columns as they were."""
+    shared = documents.sparkSession.sparkContext.broadcast(models)
+
+    def run(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept("languages", dict)
+        reader = _Reader(shared.value)
+        for batch in batches(rows, 8 << 20):
+            yield batch.filter(pa.array(~_answers(reader, batch)[2]))
+
+    return documents.mapInArrow(run, documents.schema)

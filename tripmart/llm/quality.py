@@ -93,16 +93,16 @@ def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, n_grades: int, b
     return OrdinalModel(weights.astype(np.float32), thresholds, bits)
 
 
-def fit_quality(rated: DataFrame, n_grades: int, most_texts: int = 20_000, bits: int = 18) -> OrdinalModel:
+def fit_quality(rated: DataFrame, n_grades: int, most_texts: int = 20_000, bits: int = 18) -> OrdinalModel | None:
     """Fit on ``rated`` (doc_id, text, grade from 0 to ``n_grades`` - 1).
 
     At most about ``most_texts`` rows are used, chosen by a hash of text and id;
-    rows without a valid grade are not.
+    rows without a valid grade are not. Without any there is no model.
     """
     usable = rated.select("doc_id", "text", F.col("grade").cast("long").alias("grade")).where(F.col("grade").between(0, n_grades - 1))
     total = usable.count()
     if not total:
-        raise ValueError("no rated text to learn from")
+        return None
     chosen = usable.where(F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(1 << 20)) < most_texts / total * (1 << 20))
 
     def run(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,16 +116,18 @@ def fit_quality(rated: DataFrame, n_grades: int, most_texts: int = 20_000, bits:
     return fit_ordinal(features, found.column("grade").to_numpy(), n_grades, bits)
 
 
-def rate_documents(documents: DataFrame, model: OrdinalModel, wanted: int, least: float = 0.5) -> DataFrame:
+def rate_documents(documents: DataFrame, model: OrdinalModel | None, wanted: int, least: float = 0.5) -> DataFrame:
     """Every row of ``documents`` (any columns, with ``text``) with its predicted quality.
 
     Adds ``expected_grade``, ``tail_probability`` (of grade ``wanted`` or better) and
     ``selected`` (that is at least ``least``); columns of these names are replaced.
-    A null text is rated like an empty one, and equal texts alike.
+    A null text is rated like an empty one, and equal texts alike. Without a model they are null.
     """
     kept = documents.drop("expected_grade", "tail_probability", "selected")
     schema = StructType(list(kept.schema.fields))
     schema = schema.add("expected_grade", "double").add("tail_probability", "double").add("selected", "boolean")
+    if model is None:
+        return kept.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields[-3:]])
     shared = documents.sparkSession.sparkContext.broadcast(model)  # 2^bits weights
 
     def run(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

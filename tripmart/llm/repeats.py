@@ -121,14 +121,17 @@ def _spread(first: np.ndarray, last: np.ndarray) -> np.ndarray:
     return np.unique(np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum()))
 
 
-def remove_repeats(documents: DataFrame, length: int = 200, batch_bytes: int = 16 << 20) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, length: int = 200, batch_bytes: int = 16 << 20, whole_characters: bool = False
+) -> DataFrame:
     """Take every byte out of ``documents`` that lies in a repeated string of ``length`` bytes.
 
     A string is repeated if it also starts anywhere else in the input, in the same
     or another row; all copies go, and strings never cross rows. Texts are judged
     as UTF-8 bytes, a null text as empty. All columns stay; added are ``kept`` (the
     remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` (removed runs), which
-    replace columns of these names.
+    replace columns of these names, and a column ``batch_of_texts`` is dropped. With
+    ``whole_characters``, a character that would lose some of its bytes goes altogether.
     """
     if length < 16:
         raise ValueError("length must be 16 or more")
@@ -231,6 +234,9 @@ def remove_repeats(documents: DataFrame, length: int = 200, batch_bytes: int = 1
         np.add.at(depth, np.concatenate([first, starts]), 1)
         np.add.at(depth, np.concatenate([end, starts]) + length, -1)
         gone = np.cumsum(depth[:-1]) > 0
+        if whole_characters and gone.any():
+            heads = np.flatnonzero((batch.text & 0xC0) != 0x80)
+            gone = np.repeat(np.logical_or.reduceat(gone, heads), np.diff(heads, append=len(gone)))
         begins = batch.ends - batch.sizes
         parts = [gone[a:b] for a, b in zip(begins.tolist(), batch.ends.tolist())]
         new = [
