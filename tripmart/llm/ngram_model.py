@@ -183,7 +183,7 @@ def _send_shorter(encoded: DataFrame, answers: DataFrame, n: int, order: int, sh
 
 
 def score_texts(
-    documents: DataFrame, learn: Column, batch_bytes: int = 8 << 20, order: int = 3, model: str | None = None
+    documents: DataFrame, learn: Column, batch_bytes: int = 16 << 20, order: int = 3, model: str | None = None
 ) -> DataFrame:
     """Score every row of ``documents`` (doc_id, text) by a model learned from the rows where ``learn`` holds.
 
@@ -213,7 +213,7 @@ def score_texts(
     return _score(encoded, answers, summaries)
 
 
-def score_by_model(documents: DataFrame, model: str, batch_bytes: int = 8 << 20) -> DataFrame:
+def score_by_model(documents: DataFrame, model: str, batch_bytes: int = 16 << 20) -> DataFrame:
     """Score ``documents`` like ``score_texts``, by the model that it left in the folder ``model``."""
     shards, summaries = documents.sparkSession.read.schema(ABOUT).parquet(f"{model}/about").first()
     encoded, order = bucketed(_encode(documents, F.lit(False), batch_bytes), "batch", "encoded-texts"), len(summaries)

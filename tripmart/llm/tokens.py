@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from bisect import bisect_left
 
 from tokenizers import Tokenizer
 
@@ -32,6 +33,10 @@ ASCII_ODD = ("  ", "\n\n", "\n ", " \n", *(c for c in map(chr, range(128)) if c.
 ODD = (*ASCII_ODD, *(c for c in map(chr, range(128, 0x3001)) if c.isspace()))
 
 
+#: Words that are encoded in one call.
+GROUP = 200
+
+
 class ChunkEncoder:
     """Encodes texts to little-endian unsigned ids of 32 bits, or of 16 if ``short``.
 
@@ -53,9 +58,20 @@ class ChunkEncoder:
         self.chunks: dict[str, bytes] = {}
 
     def _learn(self, memo: dict[str, bytes], parts: set[str]) -> None:
-        new = list(parts)
-        texts = new if memo is self.chunks else [p if p[:1] == "\n" else " " + p for p in new]
-        for part, code in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+        # Words are encoded many at a time, which is faster, and told apart by where their tokens begin.
+        words = [p for p in parts if p and p[0] != "\n"] if memo is self.words else []
+        groups = [words[i : i + GROUP] for i in range(0, len(words), GROUP)]
+        texts = [" " + " ".join(group) for group in groups]
+        for group, code in zip(groups, self.tokenizer.encode_batch(texts, add_special_tokens=False)):
+            ids, begins = array(self.kind, code.ids), [first for first, _ in code.offsets]
+            at = end = 0
+            for word in group:
+                start, end = at, end + 1 + len(word)
+                at = bisect_left(begins, end, start)
+                memo[word] = ids[start:at].tobytes()
+        single = list(parts.difference(words))
+        texts = [p if memo is self.chunks or p[:1] == "\n" else " " + p for p in single]
+        for part, code in zip(single, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             memo[part] = array(self.kind, code.ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
