@@ -48,3 +48,10 @@ def test_no_pages_and_no_rules(spark):
     rules = spark.createDataFrame(RULES, RULE_SCHEMA)
     assert judge_urls(pages.limit(0), rules).count() == 0
     assert judge_urls(pages, rules.limit(0), "block").first().verdict == "block"
+
+
+def test_urls_with_very_many_folders_and_labels(spark):
+    urls = ["http://x.org/a/b" + "/c" * 50_000, "http://" + "a." * 50_000 + "example.com/en/x", "http://y.net" + "/" * 50_000]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = judge_urls(pages, spark.createDataFrame(RULES, RULE_SCHEMA)).orderBy("page_id").collect()
+    assert [tuple(r) for r in got] == [(i, *expected(u)) for i, u in enumerate(urls)]

@@ -93,7 +93,8 @@ def nearest_neighbours(
     Nearness is Euclidean distance in double precision, ties go to the smaller
     vec_id, and a query is not its own neighbour. A query is compared with
     ``least`` vectors, or with ``share`` times the table's rows if that is more,
-    counting a vector once for each of the ``trees`` in which it is met. The default
+    counting a vector once for each of the ``trees`` in which it is met; in a table of up
+    to ``least / trees`` rows it meets them all. The default
     share finds over nine in ten true neighbours even where the vectors have no
     structure; clustered vectors need far less. Trees are fitted on about
     ``most_sample`` rows. Rows without id take no part, nor do vectors that are null,
@@ -116,8 +117,6 @@ def nearest_neighbours(
     chosen = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < most_sample / total * (1 << 20)
     sample = _matrix(candidates.where(chosen).toArrow().column("embedding"))
     depth = min(most_depth, int(np.log2(max(len(sample) / 8, 1))))
-    if total <= enough:  # one leaf: every vector is compared
-        depth, trees = 0, 1
     shared = vectors.sparkSession.sparkContext.broadcast(fit_forest(sample.reshape(-1, width), trees, depth))
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

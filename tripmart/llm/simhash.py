@@ -179,7 +179,8 @@ def similar_links(distinct: DataFrame, most: int, block: int = 20_000) -> DataFr
             rest_keys, rest_bits = keys[done:], bits[done:]
         yield out(rest_keys, rest_bits)
 
-    keyed = stored(distinct.select("bits").mapInArrow(expand, "key long, bits long"), "fingerprint-keys")
+    # Fingerprints are small but have dozens of keys each, so many tasks share the expansion.
+    keyed = stored(distinct.select("bits").repartition(parts).mapInArrow(expand, "key long, bits long"), "fingerprint-keys")
     large = keyed.groupBy("key").count().where(F.col("count") > block)
     large = large.select("key", F.ceil(F.col("count") / block).cast("int").alias("blocks"))
     if large.isEmpty():

@@ -49,20 +49,26 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     A rule fits its host and all subdomains when the URL's path starts with the
     rule's path. The longest rule (host and path together) wins, then the one
-    with the longer host, then ``block``. Pages without a fitting rule get
+    with the longer host, then ``block``. A URL is expanded only as far as the rules
+    reach, so its own length hardly matters. Pages without a fitting rule get
     ``default`` and a null ``rule``. Repeated pages keep a row each; other
     columns of ``pages`` are not carried. Returns page_id, host, path, rule,
     verdict.
     """
     parts = host_and_path(pages.select("page_id", "url"))
     places = parts.select("host", "path").where("host <> ''").distinct()
+    # No rule has more labels or folders than these, so longer expressions can't match.
+    most_labels, most_folders = rules.agg(
+        F.coalesce(F.max(F.size(F.split("host", r"\.", -1))), F.lit(1)),
+        F.coalesce(F.max(F.size(F.split("path", "/", -1)) - 1), F.lit(0)),
+    ).first()
     labels = F.split("host", r"\.", -1)
     suffixes = F.transform(
-        F.sequence(F.lit(1), F.size(labels)),
+        F.sequence(F.greatest(F.lit(1), F.size(labels) - max(most_labels, 1) + 1), F.size(labels)),
         lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."),
     )
     # A path has one folder prefix per slash, and the empty one for rules without a path.
-    pieces = F.split("path", "/", -1)
+    pieces = F.split("path", "/", max(most_folders, 0) + 1)
     folders = F.transform(
         F.sequence(F.lit(0), F.size(pieces) - 1),
         lambda i: F.when(i == 0, "").otherwise(F.concat(F.array_join(F.slice(pieces, 1, i), "/"), F.lit("/"))),
