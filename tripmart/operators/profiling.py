@@ -2,6 +2,8 @@
 
 Each table is profiled in one aggregate (one scan), which yields a single
 wide row; that row is turned into one row per column with ``inline``.
+Summaries of single files can be stored and merged, so that a growing table
+is profiled by reading its new files alone.
 Percentages divide before multiplying by 100 and are NULL for an empty table.
 """
 
@@ -88,6 +90,52 @@ def profile_tables(tables: Mapping[str, DataFrame], validators=DEFAULT_VALIDATOR
     return out
 
 
+def file_summaries(df: DataFrame, files: DataFrame, validators: Mapping[str, Validator] | None = None) -> DataFrame:
+    """Per file and column of ``df``, what ``merged_profile`` needs: counts and a sketch of the distinct values.
+
+    ``files`` (file_path, modified) lists the files of ``df``; those without rows get counts of zero.
+    """
+    validators = validators or {}
+    fields = df.schema.fields
+    aggs, entries, zero = [F.count(F.lit(1)).alias("__rows")], [], F.lit(0).cast("bigint")
+    for i, f in enumerate(fields):
+        c = F.col(f"`{f.name}`")
+        aggs += [F.count(c).alias(f"__p{i}"), F.hll_sketch_agg(c.cast("string")).alias(f"__d{i}")]
+        if f.name in validators:
+            aggs.append(F.count_if(validators[f.name](c, f.dataType)).alias(f"__v{i}"))
+        valid = F.coalesce(f"__v{i}", zero) if f.name in validators else F.lit(None).cast("bigint")
+        entries.append(F.struct(
+            F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("ordinal"), F.lit(f.dataType.simpleString()).alias("data_type"),
+            F.coalesce(f"__p{i}", zero).alias("present"), valid.alias("valid"), F.col(f"__d{i}").alias("distinct_values"),
+        ))
+    wide = df.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(*aggs)
+    return files.join(wide, "file_path", "left").select(
+        "file_path", "modified", F.coalesce("__rows", zero).alias("row_count"), F.inline(F.array(*entries))
+    )
+
+
+def merged_profile(summaries: DataFrame, table_name: str) -> DataFrame:
+    """The profile of a whole table from the summaries of its files, with an estimate of each column's distinct values.
+
+    A column that some files lack counts as NULL there; position and type are those of the newest file that has it.
+    """
+    rows = summaries.select("file_path", "row_count").distinct().agg(F.sum("row_count")).first()[0] or 0
+    total = F.lit(rows).cast("bigint")
+    columns = summaries.groupBy("column_name").agg(
+        F.max_by(F.struct("ordinal", "data_type"), F.struct("modified", "file_path")).alias("newest"),
+        F.sum("present").alias("present"),
+        F.sum("valid").alias("valid"),
+        F.hll_sketch_estimate(F.hll_union_agg("distinct_values")).alias("distinct_estimate"),
+    )
+    return columns.select(
+        F.lit(table_name).alias("table_name"), "column_name", total.alias("row_count"),
+        F.lit(summaries.select("column_name").distinct().count()).alias("column_count"), "newest.data_type",
+        _pct(total - F.col("present"), total).alias("null_pct"),
+        _pct(F.col("valid"), total).alias("valid_pct"),
+        F.coalesce("distinct_estimate", F.lit(0)).cast("bigint").alias("distinct_estimate"),
+    )
+
+
 def preview(df: DataFrame, n: int = 20, order_by: list[str] | None = None) -> DataFrame:
     """The first ``n`` rows of a table, values untouched.
 

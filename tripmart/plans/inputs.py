@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from tripmart.operators.trips import filter_trips, normalize_trips, split_timest
 from tripmart.plans.star import Clock, combined_trips as _combined, star_dimensions
 from tripmart.session import new_work_dir, now
 from tripmart.sources.snapshots import Tables
-from tripmart.sources.tables import INPUT_TABLES, read_table, read_trip_files
+from tripmart.sources.tables import INPUT_TABLES, read_table, read_trip_files, table_path
 
 
 def _inputs(spark: SparkSession, source_dir: str, names=INPUT_TABLES) -> dict[str, DataFrame]:
@@ -26,6 +28,38 @@ def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.profile_tables(_inputs(spark, source_dir)).select(*profiling.PROFILE_COLUMNS)
 
 
+def update_profile(tables: Tables, name: str, path: str, validators: Mapping[str, profiling.Validator] | None = None) -> DataFrame:
+    """The profile of the Parquet table at ``path``, reading only files that are new or changed since the last call.
+
+    The summaries of all files are kept in ``tables`` as ``profiles/<name>``; those of removed files go.
+    """
+    spark, stored, same = tables.spark, f"profiles/{name}", ["file_path", "modified"]
+    there = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file_path"), F.col("modificationTime").alias("modified"))
+    known = tables.read(stored) if tables.exists(stored) else None
+    new = there if known is None else there.join(known, same, "left_anti")
+    files = new.collect()
+    if files:
+        rows = spark.read.schema(spark.read.parquet(path).schema).parquet(*[f.file_path for f in files])
+        summaries = profiling.file_summaries(rows, spark.createDataFrame(files, there.schema), validators)
+    else:
+        summaries = known.limit(0)
+    if known is not None:
+        summaries = known.join(there, same, "left_semi").unionByName(summaries)
+    with tables.load() as load:
+        load.replace(summaries, stored)
+    return profiling.merged_profile(tables.read(stored), name)
+
+
+def stored_profile(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The profile of every input with estimates of distinct values, kept up to date from summaries per file.
+
+    ``root``, the folder of the summaries, defaults to a fresh one under the checkpoint root."""
+    tables = Tables(spark, root or new_work_dir(spark, "profiles"))
+    return reduce(DataFrame.unionByName, [
+        update_profile(tables, name, table_path(source_dir, name), profiling.DEFAULT_VALIDATORS.get(name)) for name in INPUT_TABLES
+    ])
+
+
 def profile_shape(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row count, column count and each column's position and type, per input."""
     return profiling.profile_tables(_inputs(spark, source_dir), {}).select(

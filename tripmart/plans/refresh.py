@@ -30,6 +30,7 @@ from tripmart.operators.trips import (
 )
 from tripmart.session import materialize, new_work_dir, now
 from tripmart.sources.audit import AuditLog
+from tripmart.sources.csv import read_large_csv
 from tripmart.sources.jdbc import read_jdbc, write_jdbc
 from tripmart.sources.snapshots import Load, Tables
 from tripmart.sources.tables import INPUT_TABLES, TRIP_FILES, align_trip_columns, read_table
@@ -200,11 +201,14 @@ def jdbc_extractors(
     }
 
 
-def csv_extractors(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, Extractor]:
-    """Readers of trip extracts delivered as CSV files, e.g. ``{"trips_2019": "/in/2019/*.csv"}``."""
-    from tripmart.sources.csv import read_csv_text
+def csv_extractors(
+    spark: SparkSession, paths: Mapping[str, str], read: Callable[[SparkSession, str], DataFrame] = read_large_csv
+) -> dict[str, Extractor]:
+    """Readers of trip extracts delivered as CSV files, e.g. ``{"trips_2019": "/in/2019/*.csv"}``.
 
-    return {name: (lambda p=path: read_csv_text(spark, p)) for name, path in paths.items()}
+    ``read_csv_text`` suits files that aren't UTF-8 or hold single quotation marks in unquoted values.
+    """
+    return {name: (lambda p=path: read(spark, p)) for name, path in paths.items()}
 
 
 def staging_refresh(

@@ -2,7 +2,8 @@
 
 Each job takes the folder of input tables and returns a lazy DataFrame.
 Dimensions are validated and numbered by ascending natural key; the trip
-fact is the combined subscriber trips with eight looked-up keys.
+fact is the combined subscriber trips with eight looked-up keys. Reports also
+take ``StoredTrips``: they then read a built warehouse and no raw file.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from tripmart.operators.trips import (
     trip_fact_rows,
     unique_trip_facts,
 )
+from tripmart.plans.upkeep import StoredTrips
 from tripmart.session import new_work_dir, now
 from tripmart.sources.partitioned import read_month, write_partitioned
 from tripmart.sources.tables import read_table, read_trip_files
@@ -49,12 +51,14 @@ def combined_trips(spark: SparkSession, source_dir: str, clock: Clock = now) ->
 
 
 def fact_and_dimensions(
-    spark: SparkSession, source_dir: str, clock: Clock = now, columns: Sequence[str] = trip_ops.FACT_COLUMNS
+    spark: SparkSession, source_dir: str | StoredTrips, clock: Clock = now, columns: Sequence[str] = trip_ops.FACT_COLUMNS
 ) -> tuple[DataFrame, StarDimensions]:
     """The trip-fact columns (without ids) and the dimensions they refer to.
 
     A report names the ``columns`` it uses, so that no other key is looked up.
     """
+    if isinstance(source_dir, StoredTrips):
+        return source_dir.read(spark, columns)
     dims = star_dimensions(spark, source_dir)
     return unique_trip_facts(stamped_trip_files(read_trip_files(spark, source_dir), clock), dims, columns), dims
 
@@ -65,103 +69,103 @@ def trip_fact(spark: SparkSession, source_dir: str, clock: Clock = now) -> DataF
     return number_trip_fact(rows, clock())
 
 
-def bike_usage(spark: SparkSession, source_dir: str, clock: Clock = now) -> DataFrame:
+def bike_usage(spark: SparkSession, source_dir: str | StoredTrips, clock: Clock = now) -> DataFrame:
     """Per-bike trips and seconds ridden over the trip fact, with ``usage_id`` and stamp."""
     rows, _ = fact_and_dimensions(spark, source_dir, clock, columns=("bike_id", "trip_duration"))
     return number_bike_usage(reports.bike_usage(rows), clock())
 
 
-def trips_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+def trips_by_weekday(spark: SparkSession, source_dir: str | StoredTrips) -> DataFrame:
     """Trips, total and mean duration per weekday of the start date."""
     fact, dims = fact_and_dimensions(spark, source_dir, columns=("start_date", "trip_duration"))
     return reports.trips_by_weekday(fact, dims.dates)
 
 
-def trips_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+def trips_by_hour(spark: SparkSession, source_dir: str | StoredTrips) -> DataFrame:
     """Trips and mean duration per written hour of the start time."""
     fact, dims = fact_and_dimensions(spark, source_dir, columns=("start_time", "trip_duration"))
     return reports.trips_by_hour(fact, dims.times)
 
 
-def weekend_weekday_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+def weekend_weekday_usage(spark: SparkSession, source_dir: str | StoredTrips) -> DataFrame:
     """Trips, total and mean duration per start year, weekend against weekday."""
     fact, dims = fact_and_dimensions(spark, source_dir, columns=("start_date", "trip_duration"))
     return reports.weekend_weekday_usage(fact, dims.dates)
 
 
-def monthly_trip_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_trip_summary(spark: SparkSession, source_dir: str | StoredTrips) -> DataFrame:
     """Trips, distinct bikes, total and mean duration per calendar month of the start."""
     fact, dims = fact_and_dimensions(spark, source_dir, columns=("start_date", "bike_id", "trip_duration"))
     return reports.monthly_trip_summary(fact, dims.dates)
 
 
-def quarterly_duration_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+def quarterly_duration_stats(spark: SparkSession, source_dir: str | StoredTrips) -> DataFrame:
     """Trips and minimum, maximum, total and mean duration per start year and quarter."""
     fact, dims = fact_and_dimensions(spark, source_dir, columns=("start_date", "trip_duration"))
     return reports.quarterly_duration_stats(fact, dims.dates)
 
 
-def day_night_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+def day_night_usage(spark: SparkSession, source_dir: str | StoredTrips) -> DataFrame:
     """Trips and mean duration per day/night and AM/PM of the start time."""
     fact, dims = fact_and_dimensions(spark, source_dir, columns=("start_time", "trip_duration"))
     return reports.day_night_usage(fact, dims.times)
 
 
-def station_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+def station_flows(spark: SparkSession, source_dir: str | StoredTrips) -> DataFrame:
     """Departures, arrivals and net inflow for every station of the dimension."""
     fact, dims = fact_and_dimensions(spark, source_dir, columns=("start_station_id", "end_station_id"))
     return reports.station_flows(fact, dims.station)
 
 
-def station_hourly_net_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+def station_hourly_net_flow(spark: SparkSession, source_dir: str | StoredTrips) -> DataFrame:
     """Departures, arrivals and net inflow per station and hour of day."""
     fact, _ = fact_and_dimensions(spark, source_dir, columns=("start_station_id", "end_station_id", "start_time", "stop_time"))
     return reports.station_hourly_net_flow(fact)
 
 
-def top_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_routes(spark: SparkSession, source_dir: str | StoredTrips) -> DataFrame:
     """The ten most frequent start-to-end station pairs with their mean duration."""
     fact, dims = fact_and_dimensions(spark, source_dir, columns=("start_station_id", "end_station_id", "trip_duration"))
     return reports.top_routes(fact, dims.station)
 
 
-def top_bikes(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_bikes(spark: SparkSession, source_dir: str | StoredTrips) -> DataFrame:
     """The ten bikes with the most riding time, as maintenance candidates."""
     fact, dims = fact_and_dimensions(spark, source_dir, columns=("bike_id", "trip_duration"))
     return reports.top_bikes(fact, dims.bike)
 
 
-def overnight_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+def overnight_trips(spark: SparkSession, source_dir: str | StoredTrips) -> DataFrame:
     """Per start date, trips ending on a later date and the longest span in days."""
     fact, _ = fact_and_dimensions(spark, source_dir, columns=("start_date", "stop_date"))
     return reports.overnight_trips(fact)
 
 
-def daily_active_bikes(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_active_bikes(spark: SparkSession, source_dir: str | StoredTrips) -> DataFrame:
     """Per start date, trips and the exact number of distinct bikes used."""
     fact, _ = fact_and_dimensions(spark, source_dir, columns=("start_date", "bike_id"))
     return reports.daily_active_bikes(fact)
 
 
-def idle_bikes(spark: SparkSession, source_dir: str) -> DataFrame:
+def idle_bikes(spark: SparkSession, source_dir: str | StoredTrips) -> DataFrame:
     """Bikes of the dimension that made no qualifying trip."""
     fact, dims = fact_and_dimensions(spark, source_dir, columns=("bike_id",))
     return reports.idle_bikes(fact, dims.bike)
 
 
-def station_rolling_7d(spark: SparkSession, source_dir: str) -> DataFrame:
+def station_rolling_7d(spark: SparkSession, source_dir: str | StoredTrips) -> DataFrame:
     """Per start station and day, that day's trips and those of the 7 days ending on it."""
     fact, _ = fact_and_dimensions(spark, source_dir, columns=("start_station_id", "start_date"))
     return reports.station_rolling_7d(fact)
 
 
-def duration_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+def duration_quantiles_approx(spark: SparkSession, source_dir: str | StoredTrips) -> DataFrame:
     """Median and 90th percentile duration per start station from a mergeable sketch."""
     fact, _ = fact_and_dimensions(spark, source_dir, columns=("start_station_id", "trip_duration"))
     return reports.duration_quantiles_approx(fact)
 
 
-def distinct_bikes_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+def distinct_bikes_approx(spark: SparkSession, source_dir: str | StoredTrips) -> DataFrame:
     """Estimated distinct bikes per start station from a bounded-size sketch."""
     fact, _ = fact_and_dimensions(spark, source_dir, columns=("start_station_id", "bike_id"))
     return reports.distinct_bikes_approx(fact)
@@ -268,13 +272,13 @@ def month_slice_read(spark: SparkSession, source_dir: str, year: str = "2020", m
     return read_month(spark, path, FACT_SCHEMA_DDL, {"year": year, "month": month})
 
 
-def bike_monthly_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+def bike_monthly_usage(spark: SparkSession, source_dir: str | StoredTrips) -> DataFrame:
     """Trips and seconds ridden per bike and start month."""
     fact, _ = fact_and_dimensions(spark, source_dir, columns=("bike_id", "start_date", "trip_duration"))
     return reports.bike_monthly_usage(fact)
 
 
-def route_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def route_duration_quantiles(spark: SparkSession, source_dir: str | StoredTrips) -> DataFrame:
     """Median and 90th percentile duration per directed station pair, to spot slow routes."""
     fact, _ = fact_and_dimensions(spark, source_dir, columns=("start_station_id", "end_station_id", "trip_duration"))
     return reports.route_duration_quantiles(fact)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import ExitStack
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,19 @@ def stored_dimensions(tables: Tables) -> StarDimensions:
     return StarDimensions(*loaded, *[tables.read(f"warehouse/{t}") for t in ("dim_date", "dim_time")])
 
 
+@dataclass(frozen=True)
+class StoredTrips:
+    """The trip fact of a built warehouse as the source of a report: all of it, or the given start months (202007; 0: no date)."""
+
+    layout: WarehouseLayout
+    months: tuple[int, ...] | None = None
+
+    def read(self, spark: SparkSession, columns: Sequence[str]) -> tuple[DataFrame, StarDimensions]:
+        """The fact's ``columns``, from the folders of the months alone, and the stored dimensions."""
+        tables = self.layout.open(spark)
+        return tables.read("warehouse/fact_trip_data", self.months).select(*columns), stored_dimensions(tables)
+
+
 def purge_trips(
     spark: SparkSession, layout: WarehouseLayout, audit: AuditLog, first_kept: date, clock: Clock = now
 ) -> DataFrame:
