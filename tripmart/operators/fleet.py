@@ -12,8 +12,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.parsing import int32_from_text, local_timestamp_from_text
+from tripmart.functions.parsing import epoch_micros, int32_from_text, local_timestamp_from_text
 from tripmart.operators.dimensions import Dimension, lookup
+from tripmart.operators.trips import row_digest
 
 
 def station_daily_balance(fact: DataFrame, stations: Dimension) -> DataFrame:
@@ -113,6 +114,35 @@ def station_overnight_stock(trips: DataFrame, first: date, last: date) -> DataFr
     )
 
 
+def bike_trip_conflicts(trips: DataFrame) -> DataFrame:
+    """Trips during which the same bike was on another trip, with the number of those trips: a record must be wrong.
+
+    Equal rows count once. Trips without a readable bike, start and later stop are left out,
+    and a trip that starts when another stops doesn't conflict with it. No pairs are made: a
+    trip overlaps all trips that started before its stop, except those that stopped by its
+    start. Both are running totals, taken within a bike's hour and carried over from earlier hours.
+    """
+    rides = trips.select(
+        int32_from_text("bikeid").alias("bike_nk"), local_timestamp_from_text("starttime").alias("start_at"),
+        local_timestamp_from_text("stoptime").alias("stop_at"), "start_station_id", "end_station_id",
+        *[c.alias(n) for n, c in row_digest(trips.columns).items()],
+    ).where("bike_nk IS NOT NULL AND stop_at > start_at").distinct()
+    # At equal moments stops come before starts.
+    ends = rides.selectExpr("*", "inline(array(struct(start_at AS moment, 1 AS starts), struct(stop_at AS moment, 0 AS starts)))")
+    ends = ends.withColumn("hour", F.floor(epoch_micros("moment") / 3_600_000_000))
+    is_start, is_stop = F.col("starts"), 1 - F.col("starts")
+    hours = ends.groupBy("bike_nk", "hour").agg(F.sum(is_start).alias("started"), F.sum(is_stop).alias("stopped"))
+    earlier = Window.partitionBy("bike_nk").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("bike_nk", "hour", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("started", "stopped")])
+    so_far = Window.partitionBy("bike_nk", "hour").orderBy("moment", "starts")
+    totals = ends.withColumns({"s": F.sum(is_start).over(so_far), "t": F.sum(is_stop).over(so_far)}).join(hours, ["bike_nk", "hour"])
+    share = F.when(F.col("starts") == 1, -1 - F.col("t") - F.col("stopped")).otherwise(F.col("s") + F.col("started"))
+    return (
+        totals.groupBy(*rides.columns).agg(F.sum(share).alias("conflicts")).where("conflicts > 0")
+        .select("bike_nk", "start_at", "stop_at", "start_station_id", "end_station_id", "conflicts")
+    )
+
+
 def daily_departures(fact: DataFrame) -> DataFrame:
     """Trips that left each station on each day."""
     known = fact.where(F.col("start_station_id").isNotNull() & F.col("start_date").isNotNull())

@@ -10,6 +10,7 @@ Percentages divide before multiplying by 100 and are NULL for an empty table.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,17 +91,16 @@ def profile_tables(tables: Mapping[str, DataFrame], validators=DEFAULT_VALIDATOR
     return out
 
 
-def file_summaries(df: DataFrame, files: DataFrame, validators: Mapping[str, Validator] | None = None) -> DataFrame:
-    """Per file and column of ``df``, what ``merged_profile`` needs: counts and a sketch of the distinct values.
+def _column_summaries(df: DataFrame, validators: Mapping[str, Validator] | None, precision: int) -> tuple[list[Column], Column]:
+    """The aggregates that summarise each column of ``df``, and an array with one entry per column made from them.
 
-    ``files`` (file_path, modified) lists the files of ``df``; those without rows get counts of zero.
+    Distinct values are sketched in 2^``precision`` registers, for a standard error of about 1 / sqrt(2^``precision``).
     """
     validators = validators or {}
-    fields = df.schema.fields
     aggs, entries, zero = [F.count(F.lit(1)).alias("__rows")], [], F.lit(0).cast("bigint")
-    for i, f in enumerate(fields):
+    for i, f in enumerate(df.schema.fields):
         c = F.col(f"`{f.name}`")
-        aggs += [F.count(c).alias(f"__p{i}"), F.hll_sketch_agg(c.cast("string")).alias(f"__d{i}")]
+        aggs += [F.count(c).alias(f"__p{i}"), F.hll_sketch_agg(c.cast("string"), precision).alias(f"__d{i}")]
         if f.name in validators:
             aggs.append(F.count_if(validators[f.name](c, f.dataType)).alias(f"__v{i}"))
         valid = F.coalesce(f"__v{i}", zero) if f.name in validators else F.lit(None).cast("bigint")
@@ -108,9 +108,41 @@ def file_summaries(df: DataFrame, files: DataFrame, validators: Mapping[str, Val
             F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("ordinal"), F.lit(f.dataType.simpleString()).alias("data_type"),
             F.coalesce(f"__p{i}", zero).alias("present"), valid.alias("valid"), F.col(f"__d{i}").alias("distinct_values"),
         ))
+    return aggs, F.array(*entries)
+
+
+def file_summaries(df: DataFrame, files: DataFrame, validators: Mapping[str, Validator] | None = None) -> DataFrame:
+    """Per file and column of ``df``, what ``merged_profile`` needs: counts and a sketch of the distinct values.
+
+    ``files`` (file_path, modified) lists the files of ``df``; those without rows get counts of zero.
+    """
+    aggs, entries = _column_summaries(df, validators, precision=12)
     wide = df.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(*aggs)
     return files.join(wide, "file_path", "left").select(
-        "file_path", "modified", F.coalesce("__rows", zero).alias("row_count"), F.inline(F.array(*entries))
+        "file_path", "modified", F.coalesce("__rows", F.lit(0)).cast("bigint").alias("row_count"), F.inline(entries)
+    )
+
+
+def delivery_summary(df: DataFrame, validators: Mapping[str, Validator] | None = None) -> DataFrame:
+    """Per column of one delivery, counts and a sketch of the distinct values, from one scan."""
+    aggs, entries = _column_summaries(df, validators, precision=14)
+    return df.agg(*aggs).select(F.col("__rows").alias("row_count"), F.inline(entries))
+
+
+def compared_deliveries(summaries: Mapping[str, DataFrame]) -> DataFrame:
+    """The profile of each delivery and, as scope ``all``, of all together, from their stored summaries.
+
+    A delivery without a column doesn't count for it.
+    """
+    parts = [df.withColumn("scope", F.explode(F.array(F.lit(name), F.lit("all")))) for name, df in summaries.items()]
+    merged = reduce(DataFrame.unionByName, parts).groupBy("scope", "column_name").agg(
+        F.sum("row_count").alias("row_count"), F.sum("present").alias("present"), F.sum("valid").alias("valid"),
+        F.hll_sketch_estimate(F.hll_union_agg("distinct_values")).alias("distinct_values"),
+    )
+    rows = F.col("row_count")
+    return merged.select(
+        "scope", "column_name", "row_count", _pct(rows - F.col("present"), rows).alias("null_pct"),
+        _pct(F.col("valid"), rows).alias("valid_pct"), F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
     )
 
 

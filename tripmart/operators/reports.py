@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.operators.dimensions import Dimension, fits_broadcast
+from tripmart.operators.dimensions import Dimension, fits_broadcast, lookup
 
 
 def _duration_measures(total: bool = True, mean: bool = True) -> list:
@@ -309,3 +309,29 @@ def route_duration_quantiles(fact: DataFrame, accuracy: int = 10_000) -> DataFra
             F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90"),
         )
     )
+
+
+def trip_summary(fact: DataFrame, stations: Dimension, bikes: Dimension) -> DataFrame:
+    """Trips, riding time and distinct bikes by period, start station and bike type, with all subtotals.
+
+    There is one set of groups for each period (all, year, month), with and without the
+    station, and with and without the type. A missing month, station or type is a group of its own.
+    Trips are first counted per month, station and bike, so the twelve sets are made from fewer rows.
+    """
+    counted = fact.groupBy(F.expr("start_date div 100").alias("month"), "start_station_id", "bike_id").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum(F.col("trip_duration").cast("bigint")).alias("seconds")
+    )
+    named = lookup(counted, F.col("start_station_id"), stations.frame, "station_id", "station_nk", "station_nk", stations.rows)
+    named = lookup(named, F.col("bike_id"), bikes.frame.select(F.col("bike_id").alias("id"), "type"), "id", "type", "bike_type", bikes.rows)
+    named = named.withColumns({
+        "start_year": F.expr("int(month div 100)"), "start_month": F.expr("int(month % 100)"),
+    })
+    periods = ([], ["start_year"], ["start_year", "start_month"])
+    sets = [p + s + t for p in periods for s in ([], ["station_nk"]) for t in ([], ["bike_type"])]
+    without = lambda c: F.grouping(c) == 1
+    period = F.when(without("start_year"), "all").when(without("start_month"), "year").otherwise("month")
+    keys = ("start_year", "start_month", "station_nk", "bike_type")
+    return named.groupingSets(sets, *keys).agg(
+        period.alias("period"), (~without("station_nk")).alias("by_station"), (~without("bike_type")).alias("by_type"),
+        F.sum("trips").alias("trip_count"), F.sum("seconds").alias("total_duration"), F.count_distinct("bike_id").alias("bikes"),
+    ).select("period", "by_station", "by_type", *keys, "trip_count", "total_duration", "bikes")

@@ -8,7 +8,7 @@ so the only shuffle before any report is the de-duplication, of narrow rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.parsing import int32_from_text, local_timestamp_from_text, minute_code
+from tripmart.functions.parsing import epoch_micros, int32_from_text, local_timestamp_from_text, minute_code
 from tripmart.operators.dimensions import (
     CALENDAR_DAYS,
     CLOCK_MINUTES,
@@ -264,6 +264,44 @@ def unique_trip_facts(
     return looked_up_trips(rows.withColumns(digest), dims, columns).select(*kept, *digest).distinct().select(*columns)
 
 
+#: The columns that tell and make up the newer layout of trip files, which has ride ids but neither duration nor bike.
+RIDE_COLUMNS = ("ride_id", "started_at", "ended_at", "start_station_id", "end_station_id", "member_casual")
+
+
+def trips_of_rides(rides: DataFrame, **filter_args) -> DataFrame:
+    """Qualifying trips of a file in the newer layout, under the columns of the older one that the fact needs.
+
+    Members are subscribers. The duration is the time from start to stop in whole seconds, so a
+    ride without a readable start or stop doesn't qualify. Rows with the same ``ride_id`` count
+    once (of different ones the least); those without an id count once if all columns are equal.
+    """
+    start, stop = local_timestamp_from_text("started_at"), local_timestamp_from_text("ended_at")
+    seconds = F.floor((epoch_micros(stop) - epoch_micros(start)) / 1_000_000)
+    trips = rides.select(
+        "ride_id",
+        *[F.when(F.col("ride_id").isNull(), c).alias(n) for n, c in row_digest(rides.columns).items()],
+        seconds.cast("string").alias("tripduration"), F.col("started_at").alias("starttime"), F.col("ended_at").alias("stoptime"),
+        "start_station_id", "end_station_id", F.lit(None).cast("string").alias("bikeid"),
+        F.when(F.col("member_casual") == "member", QUALIFYING_USER_TYPE).otherwise("Customer").alias("usertype"),
+        F.year(start).cast("string").alias("year"), F.month(start).cast("string").alias("month"),
+    )
+    keys = trips.columns[:3]
+    trip = F.struct(*trips.columns[3:])
+    return filter_trips(trips, **filter_args).groupBy(*keys).agg(F.min(trip).alias("trip")).select("trip.*")
+
+
+def delivered_trip_facts(files: Mapping[str, DataFrame], dims: StarDimensions) -> DataFrame:
+    """The fact columns of trip files in either layout, told apart by their columns, with the name of their ``source_file``."""
+    parts = []
+    for name, df in files.items():
+        if set(RIDE_COLUMNS) <= set(df.columns):
+            rows = trip_fact_rows(trips_of_rides(df), dims)
+        else:
+            rows = unique_trip_facts([df], dims)
+        parts.append(rows.select(F.lit(name).alias("source_file"), *FACT_COLUMNS))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def number_trip_fact(rows: DataFrame, load_time: datetime) -> DataFrame:
     """Add ``trip_id`` 1..N (order open) and the ``created_at`` load stamp."""
     numbered = with_dense_ids(rows, "trip_id")

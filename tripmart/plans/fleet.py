@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators import fleet
+from tripmart.operators.rebalancing import rebalancing_plan
 from tripmart.plans import star
 from tripmart.session import materialize
-from tripmart.sources.tables import TRIP_COLUMNS, read_trip_files, tagged_trips
+from tripmart.sources.tables import SHARED_TRIP_COLUMNS, read_trip_files, tagged_trips
 
 # The dates that the two yearly trip files cover.
 FIRST_DAY, LAST_DAY = date(2019, 1, 1), date(2020, 12, 31)
@@ -30,8 +31,21 @@ def subscriber_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fleet_peak_use(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day, the most trips under way at once, to decide how many bikes the fleet needs."""
-    shared = [c for c in TRIP_COLUMNS if c != "postal_code"]
-    return fleet.fleet_peak_use(tagged_trips(read_trip_files(spark, source_dir)).select(*shared), FIRST_DAY, LAST_DAY)
+    trips = tagged_trips(read_trip_files(spark, source_dir)).select(*SHARED_TRIP_COLUMNS)
+    return fleet.fleet_peak_use(trips, FIRST_DAY, LAST_DAY)
+
+
+def bike_trip_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips that overlap another trip of the same bike."""
+    return fleet.bike_trip_conflicts(tagged_trips(read_trip_files(spark, source_dir)).select(*SHARED_TRIP_COLUMNS))
+
+
+def station_rebalancing_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day, how many bikes to move from which station to which, over the least distance, to undo the day's imbalance."""
+    fact, dims = star.fact_and_dimensions(
+        spark, source_dir, columns=("start_station_id", "end_station_id", "start_date", "stop_date")
+    )
+    return rebalancing_plan(fleet.station_daily_balance(fact, dims.station), dims.station)
 
 
 def station_overnight_stock(spark: SparkSession, source_dir: str) -> DataFrame:

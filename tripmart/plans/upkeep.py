@@ -1,4 +1,4 @@
-"""Upkeep of a stored warehouse: purge old trips, go back to an earlier load, compare the trip fact with the staged files.
+"""Upkeep of a stored warehouse: purge old trips, summarise the rest, go back to an earlier load, compare the trip fact with the staged files.
 
 All work on the tables as they are stored; the raw files are not needed.
 """
@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.operators import reports
 from tripmart.operators.dimensions import LOADED_DIMENSIONS, Dimension
 from tripmart.operators.trips import (
     FACT_COLUMNS, StarDimensions, bike_usage_rows, number_bike_usage, unique_trip_facts,
@@ -72,6 +73,18 @@ def purge_trips(
     return tables.read(usage).join(bikes, "bike_id", "left").select("bike_id", "bike_nk", "trip_count", "total_duration")
 
 
+def summarize_trips(spark: SparkSession, layout: WarehouseLayout, audit: AuditLog) -> DataFrame:
+    """Replace the summary table behind dashboards, ``trip_summary``, from the stored trip fact and dimensions alone."""
+    tables, summary = layout.open(spark), "warehouse/trip_summary"
+    dims, load = stored_dimensions(tables), tables.load()
+    try:
+        load.replace(reports.trip_summary(tables.read("warehouse/fact_trip_data"), dims.station, dims.bike), summary)
+        publish(load, audit, {"trip_summary": "warehouse"})
+    finally:
+        audit.flush()
+    return tables.read(summary)
+
+
 def restore_warehouse(spark: SparkSession, layout: WarehouseLayout, audit: AuditLog, load: int) -> DataFrame:
     """Put the loaded tables of the warehouse back to what they were after the given load, say before a bad delivery.
 
