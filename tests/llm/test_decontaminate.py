@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from tripmart.llm.decontaminate import drop_leaks, find_leaks, short_items
+from tripmart.llm.decontaminate import Matcher, build_index, drop_leaks, find_leaks, short_items
 
 SYLLABLES = "ka lo mi ne ru ta vo xi".split()
 
@@ -45,3 +45,20 @@ def test_short_items_are_listed_instead_of_searched(spark):
     assert [(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()] == [(2, 4)]
     assert [r.doc_id for r in drop_leaks(docs, benchmark).collect()] == [1]
     assert sorted(map(tuple, short_items(benchmark).collect())) == [(1, 1), (2, 3), (3, 0)]
+
+
+def test_items_of_common_words_have_few_candidates():
+    """An item of nothing but frequent words is found, but passages with one of its words aren't compared with it."""
+    rng = random.Random(4)
+    common = "was for with that from by on at".split()  # none of them is in sentence()
+    items = [(i, " ".join(common) + " " + sentence(rng, 9)) for i in range(100)]
+    items.append((900, "at for with by was from that on for at by"))
+    texts = [" ".join(f"{common[t % 8]} {sentence(rng, 2)}" for _ in range(200)) for t in range(20)]
+    texts.append(f"{texts[0]} {items[-1][1]} {texts[1]}")
+    matcher = Matcher(build_index(items, most_unlisted=0.45), 0.6, 0.8, 5)
+    compared = []
+    verified = matcher._verified
+    matcher._verified = lambda words, item: compared.append(item) or verified(words, item)
+    found = {(t, i) for t, i, *_ in matcher.find(texts)}
+    assert found == {(20, 900)}
+    assert sum(matcher.index.ids[item] == 900 for item in compared) < 10

@@ -51,7 +51,7 @@ class Block:
     items: np.ndarray
     weights: np.ndarray
     highest: np.ndarray
-    light: np.ndarray  # share of each item's own score that frequent terms make up
+    light: np.ndarray  # share of each item's own score that its unlisted terms make up
     steps: int  # passages are this many steps long, so that one holds the whole item
 
 
@@ -62,11 +62,22 @@ class Index:
     parts: list[tuple[set, set]]  # shingles of question and answer, as term numbers
     weights: list[dict[int, float]]
     blocks: list[tuple[int, Block]]
-    frequent: np.ndarray
+    listed: np.ndarray  # which terms have a posting list
 
 
-def build_index(items: list[tuple[int, str]], shingle: int = 5, block: int = 256) -> Index:
-    """BM25 index of (item_id, text); the last sentence of an item is its answer. Items of fewer than ``shingle`` words are left out."""
+def _unlisted(own: dict[int, float], frequent: np.ndarray, most: float) -> set[int]:
+    """The frequent terms of an item, or none if they weigh over ``most`` in all."""
+    common = {t for t in own if frequent[t]}
+    return common if sum(own[t] for t in common) <= most else set()
+
+
+def build_index(items: list[tuple[int, str]], shingle: int = 5, block: int = 256, most_unlisted: float = 0.45) -> Index:
+    """BM25 index of (item_id, text); the last sentence of an item is its answer. Items of fewer than ``shingle`` words are left out.
+
+    Frequent terms are left out of an item's postings, unless they make up more than the share
+    ``most_unlisted`` of its own score. That must be below the score searched for: a passage then needs
+    listed terms to be a candidate, and an item of common words is scored by all of them.
+    """
     read = []
     for item_id, text in items:
         sentences = [w for w in map(_words, SENTENCE.split(text or "")) if w]
@@ -89,21 +100,24 @@ def build_index(items: list[tuple[int, str]], shingle: int = 5, block: int = 256
         weights.append({t: x / total for t, x in own.items()})
     frequent = np.zeros(len(terms) + 1, dtype=bool)
     frequent[[terms[w] for w, n in having.items() if n > max(8, len(read) // 10)]] = True
+    unlisted = [_unlisted(own, frequent, most_unlisted) for own in weights]
+    listed = np.zeros(len(terms) + 1, dtype=bool)
     blocks = []
     for first in range(0, len(read), block):
-        part = weights[first : first + block]
-        rows = sorted((t, i, x) for i, own in enumerate(part) for t, x in own.items() if not frequent[t])
+        part, left_out = weights[first : first + block], unlisted[first : first + block]
+        rows = sorted((t, i, x) for i, own in enumerate(part) for t, x in own.items() if t not in left_out[i])
         term = np.array([r[0] for r in rows], dtype=np.int64)
         weight = np.array([r[2] for r in rows], dtype=np.float64)
+        listed[term] = True
         highest = np.zeros(len(terms) + 1)
         np.maximum.at(highest, term, weight)
         longest = max(len(q) + len(a) for _, q, a in read[first : first + block])
         blocks.append((first, Block(
             np.searchsorted(term, np.arange(len(terms) + 2)), np.array([r[1] for r in rows], dtype=np.int64), weight,
-            highest, np.array([sum(x for t, x in own.items() if frequent[t]) for own in part]), -(-longest // STEP) + 1,
+            highest, np.array([sum(own[t] for t in out) for own, out in zip(part, left_out)]), -(-longest // STEP) + 1,
         )))
     parts = [tuple(_shingles([terms[w] for w in x], shingle) for x in (q, a)) for _, q, a in read]
-    return Index(terms, [i for i, *_ in read], parts, weights, blocks, frequent)
+    return Index(terms, [i for i, *_ in read], parts, weights, blocks, listed)
 
 
 class Matcher:
@@ -131,7 +145,7 @@ class Matcher:
     def _candidates(self, numbers: np.ndarray, step: np.ndarray, steps: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
         """First steps of passages, items that may score enough there, and the passages' steps."""
         none = len(self.index.terms)
-        useful = (numbers < none) & ~self.index.frequent[numbers]
+        useful = self.index.listed[numbers]
         pairs = np.unique(step[useful] * (none + 1) + numbers[useful])  # a term counts once in a step
         at, term = pairs // (none + 1), pairs % (none + 1)
         for first, block in self.index.blocks:
@@ -202,14 +216,15 @@ class Matcher:
             yield t + offset, self.index.ids[i], *found
 
 
-def _indexes(benchmark: DataFrame, shingle: int, most_bytes: int) -> Iterator[Broadcast]:
-    """Indexes of ``benchmark`` (item_id, text), each of about ``most_bytes`` of text at most."""
+def _indexes(benchmark: DataFrame, threshold: float, shingle: int, most_bytes: int) -> Iterator[Broadcast]:
+    """Indexes for scores of ``threshold`` and more of ``benchmark`` (item_id, text), each of about ``most_bytes`` of text at most."""
     items = benchmark.select("item_id", "text").where("text IS NOT NULL")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = -(-size // most_bytes)
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
-        yield benchmark.sparkSession.sparkContext.broadcast(build_index([tuple(r) for r in rows], shingle))
+        index = build_index([tuple(r) for r in rows], shingle, most_unlisted=0.75 * threshold)
+        yield benchmark.sparkSession.sparkContext.broadcast(index)
 
 
 def short_items(benchmark: DataFrame, shingle: int = 5) -> DataFrame:
@@ -240,7 +255,7 @@ def find_leaks(
     """
     texts = documents.select("doc_id", "text")
     found = documents.sparkSession.createDataFrame([], SCHEMA)
-    for shared in _indexes(benchmark, shingle, most_bytes):
+    for shared in _indexes(benchmark, threshold, shingle, most_bytes):
 
         def run(rows: Iterable[pa.RecordBatch], shared: Broadcast = shared) -> Iterator[pa.RecordBatch]:
             matcher = Matcher(shared.value, threshold, overlap, shingle)
@@ -261,7 +276,7 @@ def drop_leaks(
     most_bytes: int = 16 << 20,
 ) -> DataFrame:
     """``documents`` (any columns, with ``text``) without the rows that ``find_leaks`` reports."""
-    for shared in _indexes(benchmark, shingle, most_bytes):
+    for shared in _indexes(benchmark, threshold, shingle, most_bytes):
 
         def run(rows: Iterable[pa.RecordBatch], shared: Broadcast = shared) -> Iterator[pa.RecordBatch]:
             matcher = Matcher(shared.value, threshold, overlap, shingle)
