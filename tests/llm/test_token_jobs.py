@@ -95,6 +95,18 @@ def test_cuts_are_cheapest():
         assert (packing.padded_length(sizes, 16) - sizes + price).sum() == cost[-1]
 
 
+def test_most_cuts_are_at_boundaries():
+    rng = np.random.default_rng(2)
+    sentence_end = np.array([False, True])
+    ids = (rng.random(400_000) < 1 / 20).astype(np.int64)
+    ends = np.append(np.sort(rng.choice(np.arange(1, len(ids)), 400, replace=False)), len(ids))
+    places, penalty = packing._allowed(ids, ends, sentence_end, 1024)
+    cuts = packing.cut_windows(places, penalty, 1024)
+    sizes = np.diff(cuts)
+    assert (penalty[np.searchsorted(places, cuts[1:])] < packing.OTHER_CUT).mean() > 0.8
+    assert (packing.padded_length(sizes, 1024) - sizes).sum() < 0.015 * len(ids)
+
+
 def test_id_files_round_trip(spark):
     back = id_files.round_trip(documents(spark), WORD, 1).collect()
     start = 0

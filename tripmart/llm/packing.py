@@ -26,8 +26,9 @@ SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long,"
     " padding long"
 )
-#: Costs in ids of padding: of each window, and of a cut at a sentence end or elsewhere.
-WINDOW_COST, SENTENCE_CUT, OTHER_CUT = 1, 1, 8
+#: Costs in ids of padding: of each window, and of a cut at a sentence end or elsewhere. With these, nine of ten cuts of
+#: prose with a sentence end every 15 to 25 ids lie at a boundary, for about 1 % of padding; at a cost of 8 elsewhere, three of ten.
+WINDOW_COST, SENTENCE_CUT, OTHER_CUT = 1, 1, 32
 #: Places to a full window at which a sentence may be cut.
 GRID = 4
 
