@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
-from bisect import bisect_left
+from itertools import chain, compress
 
+import numpy as np
 from tokenizers import Tokenizer
 
-from tripmart.llm.common import kept
+from tripmart.llm.common import Numbering, kept
 
 #: White space (if any), then text up to the next blank or line break; white
 #: space of other kinds in front of a blank is never cut from it.
@@ -41,11 +41,11 @@ class ChunkEncoder:
     """Encodes texts to little-endian unsigned ids of 32 bits, or of 16 if ``short``.
 
     As in the tokenizer itself, a special token's marker in a text becomes that token.
-    Each memo is emptied when it holds ``most`` chunks, which bounds its memory.
+    The memo is emptied when it holds ``most`` chunks, which bounds its memory.
     """
 
     def __init__(self, definition: str, most: int = 1_500_000, short: bool = False):
-        self.kind = "H" if short else "I"
+        self.kind = np.dtype("<u2" if short else "<u4")
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         # A text with a marker that reaches over white space is not cut; other markers lie within a chunk. One that
@@ -54,55 +54,66 @@ class ChunkEncoder:
         wide = [m for m in markers if m.rstrip or any(c.isspace() for c in m.content)]
         self.uncut = ["" if m.normalized else m.content for m in wide]
         self.most = most
-        self.words: dict[str, bytes] = {}  # by what follows a blank, or begins with a line break
-        self.chunks: dict[str, bytes] = {}
+        self._forget()
 
-    def _learn(self, memo: dict[str, bytes], parts: set[str]) -> None:
+    def _forget(self) -> None:
+        # Chunks are numbered. A word, which holds no blank, stands for itself after a blank unless it begins
+        # with a line break; any other chunk is kept with a blank in front, which isn't part of it.
+        self.memo = Numbering()
+        self.ids = np.zeros(0, self.kind)  # of all chunks in a row
+        self.starts = np.zeros(0, np.int64)
+        self.sizes = np.zeros(0, np.int64)
+
+    def _learn(self, new: list[str]) -> None:
         # Words are encoded many at a time, which is faster, and told apart by where their tokens begin.
-        words = [p for p in parts if p and p[0] != "\n"] if memo is self.words else []
-        groups = [words[i : i + GROUP] for i in range(0, len(words), GROUP)]
-        texts = [" " + " ".join(group) for group in groups]
-        for group, code in zip(groups, self.tokenizer.encode_batch(texts, add_special_tokens=False)):
-            ids, begins = array(self.kind, code.ids), [first for first, _ in code.offsets]
-            at = end = 0
-            for word in group:
-                start, end = at, end + 1 + len(word)
-                at = bisect_left(begins, end, start)
-                memo[word] = ids[start:at].tobytes()
-        single = list(parts.difference(words))
-        texts = [p if memo is self.chunks or p[:1] == "\n" else " " + p for p in single]
-        for part, code in zip(single, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            memo[part] = array(self.kind, code.ids).tobytes()
+        grouped = np.fromiter((c[:1] not in ("", " ", "\n") for c in new), bool, len(new))
+        words = list(compress(new, grouped))
+        texts = [" " + " ".join(words[i : i + GROUP]) for i in range(0, len(words), GROUP)]
+        codes = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        ids, begins, before = [], [], 0
+        for text, code in zip(texts, codes):
+            ids.append(np.array(code.ids, self.kind))
+            begins.append(np.fromiter(chain.from_iterable(code.offsets), np.int64, 2 * len(code))[::2] + before)
+            before += len(text)
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        sizes = np.zeros(len(new), np.int64)
+        sizes[grouped] = np.diff(np.searchsorted(np.concatenate([*begins, ends[:0]]), ends), prepend=0)
+        single = [c[1:] if c[:1] == " " else c or " " for c in compress(new, ~grouped)]
+        codes = self.tokenizer.encode_batch_fast(single, add_special_tokens=False)
+        sizes[~grouped] = np.fromiter(map(len, codes), np.int64, len(codes))
+        ids += [np.array(code.ids, self.kind) for code in codes]
+        order = np.concatenate([np.flatnonzero(grouped), np.flatnonzero(~grouped)])
+        starts = np.zeros(len(new), np.int64)
+        starts[order] = len(self.ids) + np.cumsum(sizes[order]) - sizes[order]
+        self.ids = np.concatenate([self.ids, *ids])
+        self.starts, self.sizes = np.concatenate([self.starts, starts]), np.concatenate([self.sizes, sizes])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text. Single blanks and line breaks, the common case, need no pattern search."""
-        for memo in (self.chunks, self.words):
-            if len(memo) > self.most:
-                memo.clear()
-        chunk, word = self.chunks.__getitem__, self.words.__getitem__
-        out, unread = [b""] * len(texts), []
-        chunks: set[str] = set()
-        words: set[str] = set()
+        if len(self.memo) > self.most:
+            self._forget()
+        number, numbers, ends, uncut = self.memo.__getitem__, [], [0], {}
         for i, text in enumerate(texts):
             if self.uncut and any(m in text for m in self.uncut):
-                out[i] = array(self.kind, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-                continue
-            if any(c in text for c in (ASCII_ODD if text.isascii() else ODD)):
-                first, rest = CHUNK.findall(text), []
-            else:
+                uncut[i] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
+            elif any(c in text for c in (ASCII_ODD if text.isascii() else ODD)):
+                numbers += [number(" " + chunk) for chunk in CHUNK.findall(text)]
+            elif text:
                 first, *rest = text.replace("\n", " \n").split(" ")
-                first = [first] if first else []
-            try:
-                out[i] = b"".join(map(chunk, first)) + b"".join(map(word, rest))
-            except KeyError:
-                unread.append((i, first, rest))
-                chunks.update(set(first).difference(self.chunks))
-                words.update(set(rest).difference(self.words))
-        self._learn(self.chunks, chunks)
-        self._learn(self.words, words)
-        for i, first, rest in unread:
-            out[i] = b"".join(map(chunk, first)) + b"".join(map(word, rest))
-        return out
+                if first:
+                    numbers.append(number(" " + first))
+                numbers += map(number, rest)
+            ends.append(len(numbers))
+        if self.memo.new:
+            self._learn(self.memo.new)
+            self.memo.new = []
+        found = np.fromiter(numbers, np.int64, len(numbers))
+        sizes = self.sizes[found]
+        after = np.concatenate([[0], np.cumsum(sizes)])
+        places = np.repeat(self.starts[found] - after[:-1], sizes)
+        places += np.arange(len(places))
+        data, cuts = self.ids[places].tobytes(), (after[ends] * self.kind.itemsize).tolist()
+        return [uncut[i] if i in uncut else data[a:b] for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
 
 
 def encoder(definition: str, short: bool = False) -> ChunkEncoder:
