@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tripmart.operators.trips import FACT_COLUMNS, bike_usage_rows, combine_trips, trip_fact_rows
-from tripmart.plans import incremental, refresh, upkeep
+from tripmart.operators.trips import FACT_COLUMNS, bike_usage_rows, combine_trips, filter_trips, trip_fact_rows
+from tripmart.plans import incremental, refresh, star, upkeep
 from tripmart.plans.incremental import _expand_copies, _first_copies
 from tripmart.sources.audit import AuditLog
 from tripmart.sources.snapshots import Tables
@@ -31,6 +31,21 @@ def test_first_copies_across_buckets(spark):
     assert {t for t in dropped if t >= 100} == {100, 101, 102, 103}
 
 
+def test_deliveries_are_compared_in_one_pass(spark):
+    src = data_dir("sf0.001")
+    dims = star.star_dimensions(spark, src)
+    trips = filter_trips(read_table(spark, src, "trips_2020")).distinct().limit(30)
+    rows = trips.collect()
+    # Made up for the test: two trips are withdrawn, one becomes longer, one is repeated, and one differs only in a rider's detail.
+    longer = rows[2].asDict() | {"tripduration": "99999"}
+    rider = rows[3].asDict() | {"birth_year": "1900"}
+    new = [longer, rider, *[r.asDict() for r in rows[4:]], rows[5].asDict()]
+    old, new = spark.createDataFrame(rows, trips.schema), spark.createDataFrame(new, trips.schema)
+    delta = incremental.trip_differences(old, new, dims)
+    assert sorted(r["__delta"] for r in delta.collect()) == [-1, -1, -1, 1]
+    assert "FullOuter" not in delta._jdf.queryExecution().toString()
+
+
 def usage_of(rows):
     return sorted(map(str, rows.select("bike_id", "trip_count", "total_duration").collect()))
 

@@ -29,7 +29,7 @@ from tripmart.operators.dimensions import (
 )
 from tripmart.operators.keys import with_dense_ids
 from tripmart.operators.schema import stamp_ingest_time, timestamp_literal
-from tripmart.sources.tables import align_trip_columns
+from tripmart.sources.tables import TRIP_COLUMNS, align_trip_columns
 
 # The rider category and the duration bound that qualify a trip for the fact.
 QUALIFYING_USER_TYPE = "Subscriber"
@@ -264,6 +264,21 @@ def unique_trip_facts(
     return looked_up_trips(rows.withColumns(digest), dims, columns).select(*kept, *digest).distinct().select(*columns)
 
 
+def changed_trip_facts(
+    previous: DataFrame, delivered: DataFrame, dims: StarDimensions, **filter_args
+) -> DataFrame:
+    """The rows of ``unique_trip_facts`` for the trips that only one of two deliveries of a file holds.
+
+    ``change`` is 1 for a trip that came and -1 for one that went. Trips are compared by
+    all their columns but the load time, side by side, so both deliveries are shuffled once.
+    """
+    rows = _tagged_trips([align_trip_columns(df) for df in (previous, delivered)], **filter_args)
+    digest = row_digest(TRIP_COLUMNS)
+    facts = looked_up_trips(rows.withColumns(digest), dims).groupBy(*FACT_COLUMNS, *digest)
+    found = facts.agg(F.min("__tm_file").alias("__tm_first"), F.max("__tm_file").alias("__tm_last"))
+    return found.where("__tm_first = __tm_last").select(*FACT_COLUMNS, (2 * F.col("__tm_last") - 1).alias("change"))
+
+
 #: The columns that tell and make up the newer layout of trip files, which has ride ids but neither duration nor bike.
 RIDE_COLUMNS = ("ride_id", "started_at", "ended_at", "start_station_id", "end_station_id", "member_casual")
 

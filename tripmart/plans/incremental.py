@@ -16,7 +16,7 @@ from tripmart.operators.dimensions import KeyViolation, natural_key_stats
 from tripmart.operators.keys import with_dense_ids
 from tripmart.operators.schema import stamp_ingest_time, timestamp_literal
 from tripmart.operators.trips import (
-    FACT_COLUMNS, StarDimensions, number_trip_fact, unique_trip_facts,
+    FACT_COLUMNS, StarDimensions, changed_trip_facts, number_trip_fact, row_digest,
 )
 from tripmart.plans.refresh import START_MONTH, Clock, WarehouseLayout, publish, source_label, staging_table
 from tripmart.plans.upkeep import stored_dimensions
@@ -74,10 +74,6 @@ def upsert_station_dimension(tables: Tables, name: str, station: DataFrame) -> D
     return tables.read(name)
 
 
-def _content_counts(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias(name))
-
-
 def _first_copies(touched: DataFrame, buckets: int) -> DataFrame:
     """Trip ids of the first ``__drop`` copies of each content in ``touched``.
 
@@ -118,13 +114,8 @@ def trip_differences(previous: DataFrame, delivered: DataFrame, dims: StarDimens
     Both deliveries turn into fact rows the way the full build does: qualifying
     rows, distinct within the file, looked up.
     """
-    old = _content_counts(unique_trip_facts([previous], dims), "__old")
-    new = _content_counts(unique_trip_facts([delivered], dims), "__new")
-    cond = [old[c].eqNullSafe(new[c]) for c in FACT_COLUMNS]
-    return old.join(new, cond, "full").select(
-        *[F.coalesce(old[c], new[c]).alias(c) for c in FACT_COLUMNS],
-        (F.coalesce(new["__new"], F.lit(0)) - F.coalesce(old["__old"], F.lit(0))).alias("__delta"),
-    ).where(F.col("__delta") != 0)
+    changed = changed_trip_facts(previous, delivered, dims)
+    return changed.groupBy(*FACT_COLUMNS).agg(F.sum("change").alias("__delta")).where(F.col("__delta") != 0)
 
 
 def apply_differences(fact: DataFrame, delta: DataFrame, top: int, load_time: datetime, buckets: int = 64) -> DataFrame:
@@ -132,11 +123,13 @@ def apply_differences(fact: DataFrame, delta: DataFrame, top: int, load_time: da
 
     New trips get ids after ``top``; the others keep their ids and stamps.
     """
-    removals = delta.where(F.col("__delta") < 0)
-    key = F.struct(*[F.col(c) for c in FACT_COLUMNS])
-    rem = removals.select(key.alias("__rkey"), (-F.col("__delta")).alias("__drop"))
-    touched = fact.select("trip_id", key.alias("__key")).join(
-        rem, F.col("__key").eqNullSafe(F.col("__rkey")), "inner"
+    digest = row_digest(FACT_COLUMNS)
+    removals = delta.where(F.col("__delta") < 0).withColumns({c: F.col(c).cast(fact.schema[c].dataType) for c in FACT_COLUMNS})
+    rem = removals.select(*[c.alias(n) for n, c in digest.items()], (-F.col("__delta")).alias("__drop"))
+    # Written once, as the copies are both ranked and counted.
+    touched = materialize(
+        fact.select("trip_id", *[c.alias(n) for n, c in digest.items()]).join(rem, list(digest))
+        .select("trip_id", F.struct(*digest).alias("__key"), "__drop")
     )
     dropped = _first_copies(touched, buckets)
     kept = fact.join(dropped, F.col("trip_id") == F.col("__tid"), "left_anti")
