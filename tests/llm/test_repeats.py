@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from tripmart.llm.repeats import remove_repeats
+from tripmart.llm.repeats import _Batch, remove_repeats
 
 
 def plain(texts, length):
@@ -54,3 +56,16 @@ def test_batches_without_a_long_text(spark, texts):
     for n in (1, len(texts)):  # all texts in one batch, and one in each
         got = sorted(remove_repeats(docs.repartitionByRange(n, "doc_id"), 200).collect())
         assert [(bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in got] == list(plain(texts, 200))
+
+
+def test_runs_of_whole_characters_take_little_memory():
+    batch = _Batch([b"", "é".encode() * 1_000_000, b"x" * 1_000_000], 200)
+    first = np.array([1_999_800, 101, 2_000_000, 301])
+    tracemalloc.start()
+    try:
+        document, begins, ends = batch.runs(first, first + [0, 10, 5, 0], whole_characters=True)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert list(zip(document, begins, ends)) == [(1, 100, 502), (1, 1_999_800, 2_000_000), (2, 0, 205)]
+    assert most < 4 * len(batch.text)

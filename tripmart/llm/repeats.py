@@ -35,7 +35,7 @@ def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _eights(text: np.ndarray) -> np.ndarray:
     """The eight bytes from each place as an integer."""
-    return np.ndarray(max(len(text) - 7, 0), "<u8", text.tobytes(), strides=(1,))
+    return np.ndarray(max(len(text) - 7, 0), "<u8", text, strides=(1,))
 
 
 def buckets(text: np.ndarray, length: int) -> np.ndarray:
@@ -110,15 +110,50 @@ class _Batch:
         both = _mix(_buckets_at(self.eights, first, self.length), _buckets_at(self.eights, last, self.length))
         return _mix(both, ((places - first) << 32 | (last - first)).astype(np.uint64))
 
+    def runs(self, first: np.ndarray, last: np.ndarray, whole_characters: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What the full strings from each ``first`` to its ``last`` start cover: document, and begin and end in it, of every run.
+
+        It works on ranges, so that each byte of the batch needs one flag at most.
+        """
+        order = np.argsort(first, kind="stable")
+        first, end = first[order], last[order] + self.length
+        begins = self.ends - self.sizes
+        if whole_characters:
+            inner = np.append((self.text & 0xC0) == 0x80, False)
+            inner[begins] = False
+            for _ in range(3):
+                first -= inner[first]
+                end += inner[end]
+        end = np.maximum.accumulate(end)
+        document = np.searchsorted(self.ends, first, side="right")
+        new = np.ones(len(first), dtype=bool)
+        new[1:] = (first[1:] > end[:-1]) | (document[1:] > document[:-1])
+        document = document[new]
+        return document, first[new] - begins[document], end[np.roll(new, -1)] - begins[document]
+
 
 def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     return np.unique(values, return_index=True, return_inverse=True, return_counts=True)
 
 
 def _spread(first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """All places from each ``first`` to its ``last``, once."""
+    """All places from each ``first`` to its ``last``, once; both ascend."""
+    first = np.concatenate([first[:1], np.maximum(first[1:], last[:-1] + 1)])
     n = np.maximum(last - first + 1, 0)
-    return np.unique(np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum()))
+    places = np.repeat(first - (np.cumsum(n) - n), n)
+    places += np.arange(len(places))
+    return places
+
+
+def _stretches(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last of each stretch of neighbours in ascending ``places``."""
+    new = np.ones(len(places), dtype=bool)
+    new[1:] = places[1:] > places[:-1] + 1
+    return places[new], places[np.roll(new, -1)]
+
+
+def _without(text: bytes, begins: np.ndarray, ends: np.ndarray) -> bytes:
+    return b"".join(text[a:b] for a, b in zip([0, *ends.tolist()], [*begins.tolist(), len(text)]))
 
 
 def remove_repeats(
@@ -225,24 +260,19 @@ def remove_repeats(
         batch = _Batch(data, length)
         known = right.column("places").is_valid()
         row = next(rows_of(right.filter(known)))
-        first, end = batch.reach(unpack(row["places"], np.int64)[unpack(row["repeated"], np.bool_)])
+        first, last = batch.reach(unpack(row["places"], np.int64)[unpack(row["repeated"], np.bool_)])
         starts = open_starts(batch, row)
         if len(starts):
             keys, group = np.unique(_buckets_at(batch.eights, starts, length), return_inverse=True)
             starts = starts[replies(right.filter(pa.compute.invert(known)), keys, 1)[group, 0] > 1]
-        depth = np.zeros(len(batch.text) + 1, dtype=np.int32)
-        np.add.at(depth, np.concatenate([first, starts]), 1)
-        np.add.at(depth, np.concatenate([end, starts]) + length, -1)
-        gone = np.cumsum(depth[:-1]) > 0
-        if whole_characters and gone.any():
-            heads = np.flatnonzero((batch.text & 0xC0) != 0x80)
-            gone = np.repeat(np.logical_or.reduceat(gone, heads), np.diff(heads, append=len(gone)))
-        begins = batch.ends - batch.sizes
-        parts = [gone[a:b] for a, b in zip(begins.tolist(), batch.ends.tolist())]
+        also = _stretches(starts)
+        document, begins, ends = batch.runs(np.concatenate([first, also[0]]), np.concatenate([last, also[1]]), whole_characters)
+        spans = np.bincount(document, minlength=len(data))
+        removed = np.bincount(document, ends - begins, minlength=len(data)).astype(np.int64)
+        parts = zip(data, np.cumsum(spans).tolist(), spans.tolist())
         new = [
-            pa.array([d if not g.any() else batch.text[a:b][~g].tobytes() for d, g, a, b in zip(data, parts, begins, batch.ends)], pa.binary()),
-            pa.array(batch.sizes), pa.array([int(g.sum()) for g in parts], pa.int64()),
-            pa.array([int(g[:1].sum() + (g[1:] & ~g[:-1]).sum()) for g in parts], pa.int64()),
+            pa.array([_without(d, begins[b - n : b], ends[b - n : b]) if n else d for d, b, n in parts], pa.binary()),
+            pa.array(batch.sizes), pa.array(removed), pa.array(spans, pa.int64()),
         ]
         columns = [c for c, name in zip(left.columns, left.schema.names) if name != "batch_of_texts"]
         return pa.table([*columns, *new], result.names)
