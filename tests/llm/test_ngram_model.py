@@ -7,10 +7,14 @@ from collections import Counter, defaultdict
 from functools import cache
 from math import log10
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tripmart.llm import ngram_model
+from tripmart.llm.common import ranking
+from tripmart.llm.exchange import pack
 
 
 def plain_scores(rows, order):
@@ -79,3 +83,34 @@ def test_every_score(spark, order, tmp_path):
             assert (r.learned, r.n_known, r.train_tokens) == (False, by[i].n_known, by[i].train_tokens)
             assert abs(r.score - by[i].score) < 1e-6 * r.n_tokens and abs(r.base_score - by[i].base_score) < 1e-6 * r.n_tokens
     assert ngram_model.score_texts(docs.limit(0), F.col("fit")).count() == 0
+
+
+def test_words_end_at_ascii_white_space_only():
+    texts = [" a\x0bB\x0cÉ\x1c\x85 c\r\n\td ", None, "", " \t", "x", "\x00 É\u2003e"]
+    words, sizes = ngram_model._split(pa.array(texts))
+    want = [(t or "").encode().lower().split() for t in texts]
+    assert [w.encode() for w in words.to_pylist()] == [w for text in want for w in text]
+    assert sizes.tolist() == [*map(len, want)]
+
+
+def test_sequences_of_a_batch_ascend_by_hash():
+    """Each length is sorted once, when its sequences are found; counts and answers follow that order."""
+    rng = np.random.default_rng(1)
+    tokens = np.append(rng.integers(1, 50, 999), 0)
+    tokens[[9, 10, 400]] = 0  # texts of 9, 0, 389 and 598 words
+    words = rng.integers(0, 1 << 63, 50).astype(np.uint64)
+    row = {"batch": 0, "doc_ids": [1, 2, 3, 4], "learn": [True] * 4, "sizes": [10, 1, 390, 599]}
+    batch = ngram_model._Batch(row | {"tokens": pack(tokens.astype(np.uint32)), "words": pack(words)}, 1, 3)
+    for n in (1, 2, 3):
+        assert (batch.grams[n].hashes[1:] > batch.grams[n].hashes[:-1]).all()
+        assert batch.counts(n).sum() == 1000 - 4 * (n == 3)
+
+
+def test_ranking_of_hashes_alike_in_upper_bits():
+    rng = np.random.default_rng(2)
+    for most in (3, 5000, 1 << 14, 1 << 63):
+        hashes = rng.integers(0, most, 3000).astype(np.uint64)
+        hashes[::7] |= np.uint64(1 << 63)
+        order, ranked = ranking(hashes)
+        assert (order == np.argsort(hashes, kind="stable")).all() and (ranked == hashes[order]).all()
+    assert len(ranking(hashes[:0])[0]) == 0

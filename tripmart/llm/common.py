@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable
 
 import numpy as np
@@ -96,6 +97,33 @@ def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return out
 
 
+def ranking(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts 64-bit hashes, equal ones by place, and the sorted hashes.
+
+    The upper bits are sorted with the place in the lower ones, which is several
+    times as fast as np.argsort; few different hashes share their upper bits.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+
+    def upper(h: np.uint64) -> np.uint64:
+        return h & ~low
+
+    both = upper(hashes)
+    both |= np.arange(len(hashes), dtype=np.uint64)
+    both.sort()
+    both &= low
+    order = both.view(np.int64)
+    ranked = hashes[order]
+    end = 0
+    for i in np.flatnonzero(ranked[1:] < ranked[:-1]).tolist():
+        if i >= end:
+            alike = upper(ranked[i])
+            start, end = bisect_left(ranked, alike, key=upper), bisect_right(ranked, alike, key=upper)
+            again = np.argsort(ranked[start:end], kind="stable")
+            order[start:end], ranked[start:end] = order[start:end][again], ranked[start:end][again]
+    return order, ranked
+
+
 def find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of ``keys`` in an ascending array, and whether they are there."""
     if not len(sorted_keys):

@@ -41,9 +41,8 @@ def rows_of(table: pa.Table | pa.RecordBatch) -> Iterator[dict]:
 
 
 def messages(number: int, hashes: np.ndarray, figures: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
-    """One message per shard: sorted hashes as steps, and a row of figures each."""
-    order = np.argsort(hashes)
-    hashes, figures = hashes[order], figures[order].astype(np.int64, copy=False)
+    """One message per shard: ascending ``hashes`` as steps, and a row of figures each."""
+    figures = figures.astype(np.int64, copy=False)
     width = (1 << 64) // shards + 1
     cuts = np.searchsorted(hashes, np.array([i * width for i in range(shards)], dtype=np.uint64)).tolist()
     for shard, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(hashes)])):
@@ -69,7 +68,11 @@ def exchange(sent: DataFrame, width: int, label: str, keep: str | None = None) -
         rows = sorted(rows_of(table), key=lambda r: r["batch"])
         keys = [np.cumsum(unpack(r["keys"], np.uint64), dtype=np.uint64) for r in rows]
         with tempfile.TemporaryFile() as file:  # the shard's arrays live outside the worker's heap
-            np.unique(np.concatenate(keys)).tofile(file)
+            entries = np.concatenate(keys)
+            entries.sort()
+            new = np.ones(len(entries), bool)
+            new[1:] = entries[1:] != entries[:-1]
+            entries[new].tofile(file)
             file.flush()
             entries = np.memmap(file, np.uint64, "r")
             totals, owned = np.zeros((len(entries), width), np.int64), np.zeros(len(entries), bool)
@@ -129,13 +132,12 @@ def schema_of(columns: str) -> pa.Schema:
 
 
 def replies(table: pa.Table, hashes: np.ndarray, width: int) -> np.ndarray:
-    """The answers to a batch's messages in the order of its ``hashes``."""
-    out = np.empty((len(hashes), width + 1), np.int64)
+    """The answers to a batch's messages in the order of its ascending ``hashes``."""
+    out, at = np.empty((len(hashes), width + 1), np.int64), 0
     if not len(hashes):  # such a batch sent no message
         return out
-    order, at = np.argsort(hashes), 0
     for row in sorted(rows_of(table), key=lambda r: r["shard"]):
         figures = unpack(row["figures"], np.int64).reshape(-1, width + 1)
-        out[order[at : at + len(figures)]] = figures
+        out[at : at + len(figures)] = figures
         at += len(figures)
     return out

@@ -18,12 +18,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.common import Numbering, batches, bucketed, partitions, sums, texts_of
+from tripmart.llm.common import batches, bucketed, partitions, ranking, sums
 from tripmart.llm.exchange import MESSAGE, exchange, look_up, messages, pack, replies, rows_of, schema_of, unpack
 from tripmart.session import new_work_dir
 
@@ -31,6 +32,15 @@ ABOUT = "shards int, summaries array<array<double>>"
 END = b"\n"  # no word holds white space; also stands for what precedes the first word
 
 
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of some texts in lower case, and how many each text has."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words = split.flatten()
+    real = pc.binary_length(words).to_numpy() > 0  # white space at an end of a text leaves an empty word there
+    before = np.concatenate([[0], np.cumsum(real)])
+    return words.filter(pa.array(real)), np.diff(before[split.offsets.to_numpy()])
+
+
 def _encode(documents: DataFrame, learn: Column, batch_bytes: int) -> DataFrame:
     """Batches of documents as numbers of the batch's own words, with the words' hashes."""
     schema = "batch long, doc_ids array<long>, learn array<boolean>, sizes array<long>, tokens binary, words binary"
@@ -40,23 +50,25 @@ def _encode(documents: DataFrame, learn: Column, batch_bytes: int) -> DataFrame:
         number = TaskContext.get().partitionId() << 32
 
         def row() -> pa.RecordBatch:
-            hashes = np.array([xxhash.xxh64_intdigest(w) for w in words], dtype=np.uint64)
-            columns = [[number], [doc_ids], [flags], [sizes], [pack(np.concatenate(tokens))], [pack(hashes)]]
+            coded = pa.chunked_array(words).dictionary_encode().chunks
+            distinct = [END, *coded[0].dictionary.cast(pa.binary()).to_pylist()]
+            hashes = np.array([xxhash.xxh64_intdigest(w) for w in distinct], dtype=np.uint64)
+            n_words = np.concatenate(sizes)
+            tokens = np.concatenate([c.indices.to_numpy() for c in coded]).astype(np.uint32) + np.uint32(1)
+            tokens = np.insert(tokens, np.cumsum(n_words), 0)
+            columns = [[number], [doc_ids], [flags], [n_words + 1], [pack(tokens)], [pack(hashes)]]
             types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
         held = 0
         for batch in batches(rows, 4 << 20):
             if not held:
-                words, doc_ids, flags, sizes, tokens = Numbering(), [], [], [], []
-                words.numbers([END])
-            split = [t.lower().split() for t in texts_of(batch.column("text"))]
+                words, doc_ids, flags, sizes = [], [], [], []
+            found, n_words = _split(batch.column("text"))
+            words.append(found)
+            sizes.append(n_words)
             doc_ids += batch.column("doc_id").to_pylist()
             flags += batch.column("learn").to_pylist()
-            for text in split:
-                text.append(END)
-            sizes += map(len, split)
-            tokens.append(words.numbers([w for text in split for w in text]).astype(np.uint32))
             held += batch.nbytes
             if held >= batch_bytes:
                 yield row()
@@ -70,7 +82,7 @@ def _encode(documents: DataFrame, learn: Column, batch_bytes: int) -> DataFrame:
 
 @dataclass
 class _Grams:
-    """The distinct sequences of one length in a batch."""
+    """The distinct sequences of one length in a batch, by ascending hash."""
 
     hashes: np.ndarray
     of: np.ndarray  # which of them ends at each token; -1 where the text has too few words before it
@@ -79,51 +91,57 @@ class _Grams:
     opening: np.ndarray  # whether it begins in front of a text, so that no longer one ends with it
 
 
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A place of each distinct key, and which of them stands at every place; takes less memory than np.unique."""
-    order = np.argsort(keys)
-    ranked, new = keys[order], np.ones(len(keys), dtype=bool)
+def _distinct(hashes: np.ndarray, place: np.ndarray, n: int, shorter: np.ndarray | None) -> _Grams:
+    """The sequences of ``n`` words by the hash of the one that ends at each token, which has a ``place`` in its text.
+
+    Without ``shorter``, the sequences one word shorter at each token, it is left open which of them they hold.
+    """
+    ends = np.flatnonzero(place >= n - 2).astype(np.int32)
+    order, ranked = ranking(hashes[ends] if len(ends) < len(place) else hashes)
+    new = np.ones(len(order), dtype=bool)
     new[1:] = ranked[1:] != ranked[:-1]
-    del ranked
-    group = np.empty(len(keys), dtype=np.int32)
-    group[order] = np.cumsum(new, dtype=np.int32) - 1
-    return order[new], group
+    if len(ends) < len(place):
+        order = ends[order]
+    of = np.full(len(place), -1, dtype=np.int32)
+    of[order] = np.cumsum(new, dtype=np.int32) - 1
+    distinct, first = ranked[new], order[new]
+    opening = np.zeros(len(distinct), dtype=bool)
+    opening[of[place == n - 2]] = True
+    none = np.zeros(0, dtype=np.int32)
+    context, ending = (none, none) if shorter is None else (shorter[first - 1], shorter[first])
+    return _Grams(distinct, of, context, ending, opening)
 
 
 class _Batch:
-    """An encoded batch and its distinct sequences of up to ``order`` words."""
+    """An encoded batch and its distinct sequences of ``least`` to ``most`` words, by their length."""
 
-    def __init__(self, row: dict, order: int):
+    def __init__(self, row: dict, least: int, most: int):
         self.doc_ids, self.number = row["doc_ids"], row["batch"]
         self.learn, self.sizes = np.array(row["learn"], dtype=bool), np.array(row["sizes"], dtype=np.int64)
-        words = unpack(row["words"], np.uint64)
-        self.tokens = unpack(row["tokens"], np.int32)
+        order, words = ranking(unpack(row["words"], np.uint64))
+        rank = np.empty(len(order), dtype=np.int32)
+        rank[order] = np.arange(len(order), dtype=np.int32)
+        self.tokens = rank[unpack(row["tokens"], np.int32)]
         self.learned = np.repeat(self.learn, self.sizes)
         place = np.arange(len(self.tokens), dtype=np.int32)
         place -= np.repeat((np.cumsum(self.sizes) - self.sizes).astype(np.int32), self.sizes)
         none = np.zeros(0, dtype=np.int32)
-        self.grams = [_Grams(words, self.tokens, none, none, np.zeros(len(words), dtype=bool))]
-        for n in range(2, order + 1):
-            last, has = self.grams[-1], place >= n - 2
-            # Each text ends with END, number 0, which also precedes the first word.
-            before = np.zeros(len(self.tokens), dtype=np.int32)
-            before[1:] = last.of[:-1]
-            keys = before[has].astype(np.int64)
-            keys *= len(words)
-            keys += self.tokens[has]
-            first, group = _distinct(keys)
-            del keys
-            of = np.full(len(self.tokens), -1, dtype=np.int32)
-            of[has] = group
-            first = np.flatnonzero(has)[first]
-            context = before[first]
-            mixed = (last.hashes[context] * np.uint64(0x9E3779B97F4A7C15)) ^ words[self.tokens[first]]
-            mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-            self.grams.append(_Grams(mixed ^ (mixed >> np.uint64(29)), of, context, last.of[first], place[first] == n - 2))
+        self.grams = {1: _Grams(words, self.tokens, none, none, np.zeros(len(words), dtype=bool))}
+        hashes = words[self.tokens]
+        for n in range(2, most + 1):
+            # Each text ends with END, which also precedes the first word; before the first text stands the last one's.
+            hashes = np.roll(hashes, 1)
+            hashes *= np.uint64(0x9E3779B97F4A7C15)
+            hashes ^= words[self.tokens]
+            hashes ^= hashes >> np.uint64(31)
+            hashes *= np.uint64(0xBF58476D1CE4E5B9)
+            hashes ^= hashes >> np.uint64(29)
+            if n >= least:
+                self.grams[n] = _distinct(hashes, place, n, self.grams[n - 1].of if n > least else None)
 
     def counts(self, n: int) -> np.ndarray:
         """How often each sequence of ``n`` words occurs in the texts to learn from."""
-        grams = self.grams[n - 1]
+        grams = self.grams[n]
         return np.bincount(grams.of[self.learned & (grams.of >= 0)], minlength=len(grams.hashes))
 
 
@@ -155,10 +173,11 @@ def _send(encoded: DataFrame, n: int, order: int, shards: int) -> DataFrame:
 
     def run(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in rows for r in rows_of(batch)):
-            batch = _Batch(row, n)
-            figures = np.zeros((len(batch.grams[-1].hashes), _width(n, order)), np.int64)
+            batch = _Batch(row, n, n)
+            hashes = batch.grams[n].hashes
+            figures = np.zeros((len(hashes), _width(n, order)), np.int64)
             figures[:, 0] = batch.counts(n)
-            yield from messages(batch.number, batch.grams[-1].hashes, figures, shards)
+            yield from messages(batch.number, hashes, figures, shards)
 
     return encoded.mapInArrow(run, MESSAGE)
 
@@ -167,8 +186,8 @@ def _send_shorter(encoded: DataFrame, answers: DataFrame, n: int, order: int, sh
     """Messages with the figures of all sequences of ``n`` words, from the answers for those of one word more."""
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        batch = _Batch(next(rows_of(left)), n + 1)
-        grams, longer = batch.grams[-2:]
+        batch = _Batch(next(rows_of(left)), n, n + 1)
+        grams, longer = batch.grams[n], batch.grams[n + 1]
         answer = replies(right, longer.hashes, _width(n + 1, order))
         own, size, counts = answer[:, -1] > 0, len(grams.hashes), batch.counts(n)
         seen, context = answer[own, min(1, answer.shape[1] - 2)], longer.context[own]
@@ -236,20 +255,23 @@ def _score(encoded: DataFrame, answers: dict[int, DataFrame], summaries: list[li
     )
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        batch = _Batch(next(rows_of(left)), order)
+        batch = _Batch(next(rows_of(left)), 1, order)
         size = right.column("size").to_numpy()
-        shorter = replies(right.filter(pa.array(size == 1)), batch.grams[0].hashes, _width(1, order))
+        shorter = replies(right.filter(pa.array(size == 1)), batch.grams[1].hashes, _width(1, order))
         count, before = shorter[:, 0], shorter[:, 1]
         likely = np.maximum(before - discounts[0][np.minimum(before, 3)], 0) / max(kinds, 1) + spare / (known_words + 1)
-        model = likely[batch.tokens]
+        model = np.empty(len(batch.tokens))
         for n in range(2, order + 1):
-            grams, discount = batch.grams[n - 1], discounts[n - 1]
+            grams, discount = batch.grams[n], discounts[n - 1]
             answer = replies(right.filter(pa.array(size == n)), grams.hashes, _width(n, order))
             own, followers = answer[:, min(1, answer.shape[1] - 2)], np.maximum(shorter[:, 5], 1)
             left_over = np.where(shorter[:, 5] > 0, (shorter[:, 2:5] @ discount[1:]) / followers, 1.0)
             own = np.maximum(own - discount[np.minimum(own, 3)], 0) / followers[grams.context]
             likely = own + left_over[grams.context] * likely[grams.ending]
-            model = np.where(grams.of >= 0, likely[grams.of], model) if len(likely) else model
+            longest = grams.of >= 0
+            if n < order:
+                longest &= batch.grams[n + 1].of < 0
+            model[longest] = likely[grams.of[longest]]
             shorter = answer
         base = np.log10((count + 1) / (train_tokens + known_words + 1))[batch.tokens]
         total = sums(np.column_stack([np.log10(model), base, count[batch.tokens] > 0]), batch.sizes)
